@@ -82,8 +82,9 @@ def _rule_rows(counters: DataFrame, rows: list[tuple[str, str, str]]) -> DataFra
     )
 
 
-def _passed(df: DataFrame, always=F.lit(False)) -> DataFrame:
-    return df.withColumn("passed", (F.col("violations") == 0) | always)
+def _passed(df: DataFrame, always=None) -> DataFrame:
+    ok = F.col("violations") == 0
+    return df.withColumn("passed", ok if always is None else ok | always)
 
 
 def dq_nulls(counters: DataFrame) -> DataFrame:

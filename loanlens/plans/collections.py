@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import ladder
-from ..functions.exact import mean, money_sum, pct, pct_decimal, ratio_double, round_money
+from ..functions.exact import mean, money_sum, money_sum_or_zero, pct, pct_decimal, ratio_double, round_money
 from ..operators.reference import with_branch
 
 # Labels by efficiency rank: top ranks and the rank from which a branch needs attention.
@@ -24,7 +24,7 @@ def _collection_aggs():
         money_sum("loan_amount").alias("_exposure"),
         money_sum("amount_paid").alias("_collected"),
         money_sum("emi_amount").alias("_emi"),
-        money_sum(F.when(d > 0, F.col("loan_amount"))).alias("_at_risk"),
+        money_sum_or_zero(F.when(d > 0, F.col("loan_amount"))).alias("_at_risk"),
         F.sum(F.when(d > 0, d)).alias("_overdue_dpd"),
     ]
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import ladder
-from ..functions.exact import money_sum, pct, pct_decimal
+from ..functions.exact import money_sum, money_sum_or_zero, pct, pct_decimal
 from ..functions.periods import month_name, year_month, year_quarter
 
 
@@ -21,7 +21,7 @@ def _cohorts(book: DataFrame, *period) -> DataFrame:
         F.count_if(ladder.is_delinquent("dpd")).cast("bigint").alias("delinquent_loans"),
         F.count_if(ladder.is_npa("dpd")).cast("bigint").alias("npa_loans"),
         money_sum("loan_amount").alias("_exposure"),
-        money_sum(F.when(ladder.is_delinquent("dpd"), F.col("loan_amount"))).alias("_at_risk"),
+        money_sum_or_zero(F.when(ladder.is_delinquent("dpd"), F.col("loan_amount"))).alias("_at_risk"),
     )
 
 

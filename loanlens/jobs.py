@@ -9,6 +9,7 @@ wrote, read back. Every job reads whole tables.
 from __future__ import annotations
 
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from . import workspace
@@ -50,7 +51,11 @@ def load_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build, audit and publish the star; return row counts of the published tables."""
     t = _tables(spark, data_dir)
     root = workspace.table_path(spark, data_dir, "star")
-    star.publish_star(spark, _star(spark, t), root)
+    book = t.book.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        star.publish_star(spark, star.build_star(spark, book, t.products, t.branches), root)
+    finally:
+        book.unpersist()
     return star.table_row_counts(star.published_star(spark, root))
 
 
@@ -63,6 +68,14 @@ def publish_loan_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history_ops.read_history(spark, path)
 
 
+def synthetic_loan_book(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A valid synthetic 21-column book with one loan per distinct loan_id of loan_book."""
+    from .operators.synthetic import synthetic_loans
+
+    t = _tables(spark, data_dir)
+    return synthetic_loans(t.loan_book.select("loan_id"), t.products, t.branches)
+
+
 # ---- star schema -------------------------------------------------------------
 
 def dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -200,7 +200,7 @@ def publish_star(spark: SparkSession, star: Star, root: str) -> str:
     readers switch to a complete refresh at once and a failed run publishes
     nothing. Returns the version folder.
     """
-    failures = star_integrity(star).filter(F.col("violations") > 0).limit(20).collect()
+    failures = star_integrity(star).filter(F.col("violations") > 0).limit(100).collect()
     if failures:
         detail = ", ".join(f"{r.table_name}.{r.rule}={r.violations}" for r in failures)
         raise StarAuditFailed(f"star audit failed: {detail}")

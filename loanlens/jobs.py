@@ -76,6 +76,17 @@ def synthetic_loan_book(spark: SparkSession, data_dir: str) -> DataFrame:
     return synthetic_loans(t.loan_book.select("loan_id"), t.products, t.branches)
 
 
+def refresh_dashboard_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the star, then refresh the dashboard's fifteen measures from it."""
+    from .plans.dashboard import dashboard_measures
+
+    root = workspace.table_path(spark, data_dir, "star")
+    load_star_schema(spark, data_dir).collect()
+    path = workspace.table_path(spark, data_dir, "dashboard_measures")
+    dashboard_measures(star.published_star(spark, root).fact_loan_payments).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 # ---- star schema -------------------------------------------------------------
 
 def dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -399,3 +410,14 @@ def vintage_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshots.vintage_curve(_tables(spark, data_dir).history)
 
 
+
+
+# ---- model -------------------------------------------------------------------
+
+def npa_entry_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score performing loans' chance of NPA entry; write held-out quality as a table."""
+    from .plans.model import npa_entry_model as fit
+
+    fitted = fit(_tables(spark, data_dir).history)
+    fitted.quality.write.mode("overwrite").parquet(workspace.table_path(spark, data_dir, "npa_entry_model_quality"))
+    return fitted.scores

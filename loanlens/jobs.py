@@ -59,6 +59,16 @@ def load_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return star.table_row_counts(star.published_star(spark, root))
 
 
+def merge_loan_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert the extract into the fact batch by batch; resumes after a stop."""
+    from .operators import merge
+
+    t = _tables(spark, data_dir)
+    root = workspace.table_path(spark, data_dir, "fact_merge")
+    merge.merge_in_batches(spark, t.loan_book, t.products, t.branches, root)
+    return merge.merged_fact(spark, root, t.products)
+
+
 def publish_loan_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the snapshots into the loan-by-month history, partitioned by month."""
     t = _tables(spark, data_dir)

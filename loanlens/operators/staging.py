@@ -78,21 +78,23 @@ def book_rules(cols: list[str]) -> list[tuple[str, Column]]:
     return checks
 
 
-def stage_book(loan_book: DataFrame, products: DataFrame, branches: DataFrame) -> StagedBook:
-    raw = without_nan(loan_book.select(*BOOK_COLUMNS))
-    versions = latest_versions(raw, ["loan_id"], "extract_ts")
+def judge_book_rows(rows: DataFrame, products: DataFrame, branches: DataFrame) -> DataFrame:
+    """`rows` with canonical labels and the first failed load rule as `reason` (NULL if valid).
 
+    The raw product and status text are kept as `_raw_product_type` and
+    `_raw_loan_status` for the quarantine.
+    """
     lookup = product_lookup(products).select(
         "_product_key", F.col("product_id").alias("_product_id"), "_canonical_product"
     )
     known_branches = bounded(branches.select("branch_id", F.lit(True).alias("_branch_known")).dropDuplicates(["branch_id"]))
     judged = (
-        versions.winners.withColumn("_product_key", label_key("product_type"))
+        rows.withColumn("_product_key", label_key("product_type"))
         .join(lookup, "_product_key", "left")
         .join(known_branches, "branch_id", "left")
         .withColumn("_status", canonical_status("loan_status"))
     )
-    judged = judged.withColumn("reason", _first_failure(book_rules(BOOK_COLUMNS))).select(
+    return judged.withColumn("reason", _first_failure(book_rules(BOOK_COLUMNS))).select(
         *[c for c in BOOK_COLUMNS if c not in ("product_type", "loan_status")],
         F.col("_canonical_product").alias("product_type"),
         F.col("_status").alias("loan_status"),
@@ -100,7 +102,12 @@ def stage_book(loan_book: DataFrame, products: DataFrame, branches: DataFrame) -
         F.col("loan_status").alias("_raw_loan_status"),
         "reason",
     )
-    return StagedBook(judged, versions.conflicts)
+
+
+def stage_book(loan_book: DataFrame, products: DataFrame, branches: DataFrame) -> StagedBook:
+    raw = without_nan(loan_book.select(*BOOK_COLUMNS))
+    versions = latest_versions(raw, ["loan_id"], "extract_ts")
+    return StagedBook(judge_book_rows(versions.winners, products, branches), versions.conflicts)
 
 
 def write_staged_book(staged: StagedBook, book_path: str, quarantine_path: str) -> None:

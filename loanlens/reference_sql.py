@@ -47,10 +47,12 @@ def query_sql(name: str) -> str:
     for folder in _FOLDERS:
         p = _HERE / folder / f"{name}.sql"
         if p.exists():
-            body = p.read_text()
-            break
-    else:
-        raise KeyError(name)
+            return compose(p.read_text(), name)
+    raise KeyError(name)
+
+
+def compose(body: str, name: str = "") -> str:
+    """`body` with the shared views it reads prepended as common table expressions."""
     needed = {v for v, _ in _SHARED if v != name and _uses(body, v)}
     for v in list(needed):
         needed.update(_DEPENDS.get(v, ()))

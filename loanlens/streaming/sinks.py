@@ -1,0 +1,62 @@
+"""Idempotent table writes for micro-batches.
+
+`upsert` replaces rows by key in a Parquet table partitioned by a column
+derived from the key. Only partitions that the batch touches are rewritten
+(dynamic partition overwrite). The merged partitions are first written to a
+staging folder named after the batch id, so the table is never read and
+overwritten by the same job, and a replayed batch rewrites the same files.
+"""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+
+def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
+def replace_partitions(rows: DataFrame, path: str, partition_col: str) -> None:
+    """Overwrite exactly the partitions present in `rows`."""
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(path)
+
+
+def upsert(
+    batch: DataFrame,
+    batch_id: int,
+    path: str,
+    keys: list[str],
+    partition_col: str,
+    schema: StructType,
+) -> None:
+    """Replace or insert `batch` rows by `keys` into the table at `path`.
+
+    `batch` must hold one row per key and carry `partition_col`, a function of
+    the keys. `schema` is the table schema including `partition_col`.
+    """
+    spark = batch.sparkSession
+    batch = batch.select(*schema.fieldNames()).persist()
+    try:
+        touched = [r[0] for r in batch.select(partition_col).distinct().collect()]
+        if not touched:
+            return
+        current = read_or_empty(spark, path, schema).filter(F.col(partition_col).isin(touched))
+        incoming = batch.select(*[F.col(k).alias(f"_new_{k}") for k in keys])
+        same_key = None
+        for k in keys:
+            cond = F.col(k).eqNullSafe(F.col(f"_new_{k}"))
+            same_key = cond if same_key is None else same_key & cond
+        merged = current.join(incoming, same_key, "left_anti").unionByName(batch)
+        staging = os.path.join(os.path.dirname(path.rstrip("/")), "_staging", os.path.basename(path.rstrip("/")), f"batch={batch_id}")
+        merged.write.mode("overwrite").partitionBy(partition_col).parquet(staging)
+        replace_partitions(spark.read.schema(schema).parquet(staging), path, partition_col)
+    finally:
+        batch.unpersist()

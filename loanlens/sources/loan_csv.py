@@ -13,13 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from .schemas import LOAN_CSV, LOAN_FIELDS
 
+NULL_MARKER = "\u0000"
 CSV_OPTIONS = {
     "header": "true",
     "sep": ",",
     "quote": '"',
     "escape": '"',
     "nullValue": "",
-    "emptyValue": '""',
     "dateFormat": "yyyy-MM-dd",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -30,7 +30,8 @@ CSV_OPTIONS = {
 
 def write_loans_csv(loans: DataFrame, path: str) -> None:
     """Write the 21 source columns; a second write to `path` replaces the first."""
-    loans.select(*LOAN_FIELDS).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    # an empty string is written as a quoted empty field, so it stays apart from NULL
+    loans.select(*LOAN_FIELDS).write.mode("overwrite").options(**CSV_OPTIONS).option("emptyValue", '""').csv(path)
 
 
 def read_loans_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -38,6 +39,9 @@ def read_loans_csv(spark: SparkSession, path: str) -> DataFrame:
     return (
         spark.read.schema(LOAN_CSV)
         .options(**{k: v for k, v in CSV_OPTIONS.items() if k != "lineSep"})
+        # an unquoted empty field becomes this marker and then NULL; a quoted one stays ""
+        .option("nullValue", NULL_MARKER)
+        .option("emptyValue", "")
         .option("multiLine", "true")
         .option("mode", "FAILFAST")
         .csv(path)

@@ -48,6 +48,8 @@ def scaled_quotient(num: Column | str, den: Column | str, decimals: int, factor:
     Both operands may be counts or sums of hundredths. The quotient is formed
     with integer arithmetic only; a zero or NULL denominator gives NULL.
     """
+    if isinstance(num, str) and isinstance(den, str):
+        return F.expr(_quotient_sql(f"`{num}`", f"`{den}`", decimals, factor))
     n = _whole_hundredths(_col(num))
     d = _whole_hundredths(_col(den))
     k = F.lit(2 * factor * 10**decimals).cast(_WIDE)
@@ -59,6 +61,18 @@ def scaled_quotient(num: Column | str, den: Column | str, decimals: int, factor:
     return F.when(d.isNull() | (d == 0), F.lit(None).cast(DecimalType(38, decimals))).otherwise(scaled)
 
 
+def _quotient_sql(num: str, den: str, decimals: int, factor: int) -> str:
+    n = f"CAST(CAST({num} AS DECIMAL(36,2)) * 100 AS DECIMAL(38,0))"
+    d = f"CAST(CAST({den} AS DECIMAL(36,2)) * 100 AS DECIMAL(38,0))"
+    k = 2 * factor * 10**decimals
+    top = f"(abs({n}) * CAST({k} AS DECIMAL(38,0)) + abs({d}))"
+    bottom = f"(abs({d}) * CAST(2 AS DECIMAL(38,0)))"
+    q = f"CAST(({top} - {top} % {bottom}) / {bottom} AS DECIMAL(38,0))"
+    signed = f"CASE WHEN ({n} < 0) <> ({d} < 0) THEN -{q} ELSE {q} END"
+    scaled = f"CAST({signed} / CAST({10**decimals} AS DECIMAL(38,0)) AS DECIMAL(38,{decimals}))"
+    return f"CASE WHEN {d} IS NULL OR {d} = 0 THEN CAST(NULL AS DECIMAL(38,{decimals})) ELSE {scaled} END"
+
+
 def pct(num: Column | str, den: Column | str, decimals: int = 2) -> Column:
     """100 x num / den, rounded half away from zero; NULL for a zero denominator."""
     return scaled_quotient(num, den, decimals, 100).cast("double")

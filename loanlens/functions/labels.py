@@ -20,6 +20,9 @@ def label_key(c: Column | str) -> Column:
 
 def canonical_status(c: Column | str) -> Column:
     """The canonical status for a matching label, else NULL."""
+    if isinstance(c, str):
+        arms = " ".join(f"WHEN '{s.lower()}' THEN '{s}'" for s in STATUSES)
+        return F.expr(f"CASE lower(trim(`{c}`)) {arms} END")
     key = label_key(c)
     expr = None
     for s in STATUSES:

@@ -40,7 +40,22 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _sql_literal(v) -> str:
+    if v is None:
+        return "NULL"
+    if isinstance(v, str):
+        return "'" + v.replace("'", "''") + "'"
+    return str(v)
+
+
 def _by_rung(dpd: Column | str, values, otherwise=None) -> Column:
+    if isinstance(dpd, str):
+        name = ".".join(f"`{p}`" for p in dpd.split("."))
+        arms = []
+        for (_, lo, hi), value in zip(LADDER, values):
+            cond = f"{name} >= {lo}" if hi is None else f"{name} BETWEEN {lo} AND {hi}"
+            arms.append(f"WHEN {cond} THEN {_sql_literal(value)}")
+        return F.expr(f"CASE {' '.join(arms)} ELSE {_sql_literal(otherwise)} END")
     d = _col(dpd)
     expr = None
     for (_, lo, hi), value in zip(LADDER, values):

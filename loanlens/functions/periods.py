@@ -11,8 +11,8 @@ def _col(c: Column | str) -> Column:
 
 
 def year_month(d: Column | str) -> Column:
-    """`2022-01`."""
-    return F.date_format(_col(d), "yyyy-MM")
+    """`2022-01`: the first seven characters of the ISO date (years 1000-9999)."""
+    return F.substring(_col(d).cast("string"), 1, 7)
 
 
 def year_quarter(d: Column | str) -> Column:

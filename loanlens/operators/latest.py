@@ -4,11 +4,12 @@ Both raw feeds resend rows: exact copies, and revised versions with a later
 timestamp. Per key the row with the latest timestamp wins; if distinct rows
 share that timestamp the key is in conflict and is not resolved silently.
 
-One hash exchange on the key does all of it: window aggregates over the key
-find the latest timestamp and the smallest and largest full row among the
-rows at that timestamp. The key is in conflict exactly when those two rows
-differ. Per-key state is constant, so even a key holding a third of all rows
-streams through its task without being collected.
+One hash exchange on the key does all of it. A window over the key finds the
+latest timestamp; the rows at it are deduplicated by a hash aggregate on all
+columns, which the key's partitioning already satisfies, so no second
+exchange is planned; a second window counts the distinct rows left per key.
+Everything is streamed per key, so even a key holding a third of all rows is
+never collected into memory as a list.
 """
 
 from __future__ import annotations
@@ -29,17 +30,14 @@ class Versions:
 
 def latest_versions(df: DataFrame, keys: list[str], ts: str) -> Versions:
     cols = df.columns
-    row = F.struct(*[F.col(c) for c in cols])
     by_key = Window.partitionBy(*keys)
-    newest_first = Window.partitionBy(*keys).orderBy(F.col(ts).desc())
-    top = (
+    latest = (
         df.withColumn("_latest", F.max(ts).over(by_key))
         .filter(F.col(ts) == F.col("_latest"))
-        .withColumn("_lo", F.min(row).over(by_key))
-        .withColumn("_hi", F.max(row).over(by_key))
-        .withColumn("_pick", F.row_number().over(newest_first))
-        .withColumn("_conflict", ~F.col("_lo").eqNullSafe(F.col("_hi")))
+        .drop("_latest")
+        .dropDuplicates(cols)
+        .withColumn("_versions", F.count(F.lit(1)).over(by_key))
     )
-    winners = top.filter(~F.col("_conflict") & (F.col("_pick") == 1)).select(*cols)
-    conflicts = top.filter(F.col("_conflict")).select(*cols).dropDuplicates(cols)
+    winners = latest.filter(F.col("_versions") == 1).select(*cols)
+    conflicts = latest.filter(F.col("_versions") > 1).select(*cols)
     return Versions(winners, conflicts)

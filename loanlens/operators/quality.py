@@ -38,38 +38,31 @@ GLOBAL_RULES = (
 )
 
 
-def _violation(rule: str):
-    """Violation condition of a global rule; NULL operands are no violation."""
-    status = canonical_status("loan_status")
-    dpd = F.col("dpd")
-    return {
-        "npa_dpd_below_91": (status == "NPA") & (dpd < 91),
-        "written_off_dpd_below_91": (status == "Written-Off") & (dpd < 91),
-        "closed_dpd_above_0": (status == "Closed") & (dpd > 0),
-        "unpaid_with_amount": F.col("payment_date").isNull() & (F.col("amount_paid") > 0),
-        "paid_without_amount": F.col("payment_date").isNotNull() & (F.col("amount_paid") == 0),
-        "disbursement_in_range": ~F.col("disbursement_date").between(
-            F.lit(DATE_LOW).cast("date"), F.lit(DATE_HIGH).cast("date")
-        ),
-        "dpd_negative": dpd < 0,
-        "dpd_above_365": dpd > DPD_HIGHEST,
-    }[rule]
-
-
-def _bucket_condition(lo: int, hi: int | None):
-    d = F.col("dpd")
-    return d >= lo if hi is None else d.between(lo, hi)
+# SQL condition of each global rule, over a `_status` column of canonical statuses;
+# a NULL operand is no violation.
+_VIOLATION_SQL = {
+    "npa_dpd_below_91": "_status = 'NPA' AND dpd < 91",
+    "written_off_dpd_below_91": "_status = 'Written-Off' AND dpd < 91",
+    "closed_dpd_above_0": "_status = 'Closed' AND dpd > 0",
+    "unpaid_with_amount": "payment_date IS NULL AND amount_paid > 0",
+    "paid_without_amount": "payment_date IS NOT NULL AND amount_paid = 0",
+    "disbursement_in_range": f"NOT (disbursement_date BETWEEN DATE'{DATE_LOW}' AND DATE'{DATE_HIGH}')",
+    "dpd_negative": "dpd < 0",
+    "dpd_above_365": f"dpd > {DPD_HIGHEST}",
+}
 
 
 def check_counters(loan_book: DataFrame) -> DataFrame:
     """One row with every global counter of the quality run."""
-    raw = without_nan(loan_book)
-    aggs = [F.count(F.lit(1)).alias("rows_read"), F.count_distinct("loan_id").alias("distinct_loans")]
-    aggs += [F.count_if(F.col(c).isNull()).alias(f"null_{c}") for c in SOURCE_COLUMNS]
-    aggs += [F.count_if(_violation(rule)).alias(rule) for _, rule in GLOBAL_RULES]
-    aggs += [F.min("disbursement_date").alias("earliest_date"), F.max("disbursement_date").alias("latest_date")]
-    aggs += [F.count_if(_bucket_condition(lo, hi)).alias(f"bucket_{i}") for i, (_, lo, hi) in enumerate(LADDER)]
-    return raw.agg(*aggs)
+    raw = without_nan(loan_book).withColumn("_status", canonical_status("loan_status"))
+    aggs = ["count(1) AS rows_read", "count(DISTINCT loan_id) AS distinct_loans"]
+    aggs += [f"count_if(`{c}` IS NULL) AS `null_{c}`" for c in SOURCE_COLUMNS]
+    aggs += [f"count_if({_VIOLATION_SQL[rule]}) AS `{rule}`" for _, rule in GLOBAL_RULES]
+    aggs += ["min(disbursement_date) AS earliest_date", "max(disbursement_date) AS latest_date"]
+    for i, (_, lo, hi) in enumerate(LADDER):
+        cond = f"dpd >= {lo}" if hi is None else f"dpd BETWEEN {lo} AND {hi}"
+        aggs.append(f"count_if({cond}) AS bucket_{i}")
+    return raw.agg(*[F.expr(a) for a in aggs])
 
 
 def _rule_rows(counters: DataFrame, rows: list[tuple[str, str, str]]) -> DataFrame:

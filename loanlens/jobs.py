@@ -35,6 +35,12 @@ def ingest_loan_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     return staging.read_staged_book(spark, book_path)
 
 
+def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected extract rows and loans per reason, as the ingest job would quarantine them."""
+    t = _tables(spark, data_dir)
+    return staging.quarantine_summary(staging.stage_book(t.loan_book, t.products, t.branches))
+
+
 def export_loan_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the staged book as CSV in the source layout and read it back."""
     t = _tables(spark, data_dir)
@@ -373,6 +379,14 @@ def cure_rate_by_branch(spark: SparkSession, data_dir: str) -> DataFrame:
     return rollrates.cure_rate_by_branch(t.history, t.branches)
 
 
+def branch_roll_rate_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rollrates.branch_roll_rate_matrix(_tables(spark, data_dir).history)
+
+
+def agent_monthly_collections(spark: SparkSession, data_dir: str) -> DataFrame:
+    return collections.agent_monthly_collections(_tables(spark, data_dir).history)
+
+
 def npa_flow_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
     return rollrates.npa_flow_by_product(_tables(spark, data_dir).history)
 

@@ -122,3 +122,11 @@ def write_staged_book(staged: StagedBook, book_path: str, quarantine_path: str)
 
 def read_staged_book(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.LOAN_BOOK).parquet(path)
+
+
+def quarantine_summary(staged: StagedBook) -> DataFrame:
+    """Rejected extract rows and loans per rejection reason."""
+    return staged.rejected.groupBy("reason").agg(
+        F.count(F.lit(1)).cast("bigint").alias("rejected_rows"),
+        F.count_distinct("loan_id").cast("bigint").alias("loans"),
+    )

@@ -129,3 +129,26 @@ def monthly_collection_trend(history: DataFrame, branches: DataFrame) -> DataFra
         )
         .orderBy("branch_id", "year_month")
     )
+
+
+def agent_monthly_collections(history: DataFrame) -> DataFrame:
+    """Per agent and history month: loan-months worked, EMIs due, amounts collected and rate.
+
+    Unassigned loan-months (NULL agent) form their own group.
+    """
+    return (
+        history.groupBy("agent_id", "year_month")
+        .agg(
+            F.count(F.lit(1)).cast("bigint").alias("loan_months"),
+            F.count_if(F.col("amount_paid") > 0).cast("bigint").alias("paying_loan_months"),
+            money_sum("emi_amount").alias("_due"),
+            money_sum("amount_paid").alias("_paid"),
+        )
+        .select(
+            "agent_id", "year_month", "loan_months", "paying_loan_months",
+            F.col("_due").cast("double").alias("emi_due"),
+            F.col("_paid").cast("double").alias("collected"),
+            pct("_paid", "_due", 2).alias("collection_rate_pct"),
+        )
+        .orderBy(F.col("agent_id").asc_nulls_last(), "year_month")
+    )

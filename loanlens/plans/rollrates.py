@@ -164,3 +164,10 @@ def roll_rate_steady_state(spark: SparkSession, history: DataFrame, book: DataFr
             break
         v = nxt
     return spark.createDataFrame([(b, float(v[i])) for i, b in enumerate(ladder.BUCKETS)], "dpd_bucket string, share double")
+
+
+def branch_roll_rate_matrix(history: DataFrame) -> DataFrame:
+    """The transition matrix per branch of the later month, to compare collection teams."""
+    return _matrix(bucket_transitions(history, keep=("branch_id",)), "branch_id").select(
+        "branch_id", "from_bucket", "to_bucket", "loan_count", "transition_pct"
+    ).orderBy(F.col("branch_id").asc_nulls_last(), "from_bucket", F.col("to_bucket").asc_nulls_first())

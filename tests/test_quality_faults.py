@@ -82,3 +82,12 @@ def test_latest_version_wins_and_ties_are_quarantined(spark, products):
     assert sorted((r.loan_id, r.reason) for r in staged.rejected.collect()) == [
         ("LN-00004", "conflicting_latest_versions"), ("LN-00004", "conflicting_latest_versions")
     ]
+
+
+def test_quarantine_summary_counts_reasons(spark, products):
+    branches = LoanTables(spark, data_dir("sf0.01")).branches
+    rows = books.boundary_rows({"LN-00001": {"product_type": "Boat Loan"}, "LN-00002": {"branch_id": "BR-99"},
+                                "LN-00003": {"city": None}})
+    staged = staging.stage_book(books.loan_book(spark, rows), products, branches)
+    got = {r.reason: (r.rejected_rows, r.loans) for r in staging.quarantine_summary(staged).collect()}
+    assert got == {"unknown_product": (1, 1), "unknown_branch": (1, 1), "null_city": (1, 1)}

@@ -50,6 +50,7 @@ EVENT_SCHEMA = StructType([
     StructField("dpd", IntegerType()),
     StructField("branch_id", StringType()),
 ])
+_EMITTED_SCHEMA = StructType([*EVENT_SCHEMA.fields, StructField("has_branch", BooleanType())])
 TABLE_SCHEMA = StructType([*EVENT_SCHEMA.fields, StructField("bucket", IntegerType())])
 
 
@@ -97,18 +98,31 @@ def _update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator
         [months[m][4] for m in order],
     ))
     valid = [m for m in order if months[m][1] == months[m][2] and months[m][3] is not None]
-    if valid and ladder.SMA2_LOW <= months[valid[-1]][3] <= ladder.SMA2_HIGH:
-        latest = valid[-1]
-        row = {"loan_id": loan_id, "on_list": True, "year_month": latest, "dpd": months[latest][3], "branch_id": months[latest][4]}
-    else:
-        row = {"loan_id": loan_id, "on_list": False, "year_month": None, "dpd": None, "branch_id": None}
-    yield pd.DataFrame([row], columns=[f.name for f in EVENT_SCHEMA.fields]).astype({"dpd": "Int32"})
+    on_list = bool(valid) and ladder.SMA2_LOW <= months[valid[-1]][3] <= ladder.SMA2_HIGH
+    latest = valid[-1] if on_list else None
+    # a removal carries empty placeholders, which `watchlist_events` turns into NULLs
+    yield pd.DataFrame({
+        "loan_id": [loan_id],
+        "on_list": [on_list],
+        "year_month": [latest if on_list else ""],
+        "dpd": pd.array([months[latest][3] if on_list else -1], dtype="int32"),
+        "branch_id": [(months[latest][4] or "") if on_list else ""],
+        "has_branch": [bool(on_list and months[latest][4] is not None)],
+    })
 
 
 def watchlist_events(snapshots: DataFrame) -> DataFrame:
     """Per loan touched by a micro-batch: whether it is on the SMA-2 list now, and where."""
-    return _fingerprinted(snapshots).groupBy("loan_id").applyInPandasWithState(
-        _update, EVENT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
+    emitted = _fingerprinted(snapshots).groupBy("loan_id").applyInPandasWithState(
+        _update, _EMITTED_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
+    )
+    on = F.col("on_list")
+    return emitted.select(
+        "loan_id",
+        "on_list",
+        F.when(on, F.col("year_month")).alias("year_month"),
+        F.when(on, F.col("dpd")).alias("dpd"),
+        F.when(on & F.col("has_branch"), F.col("branch_id")).alias("branch_id"),
     )
 
 

@@ -33,7 +33,7 @@ from .staging import BOOK_COLUMNS, judge_book_rows, without_nan
 from .star import fact_loan_payments
 
 DEFAULT_BUCKETS = 64
-DEFAULT_BATCH_DAYS = 7
+DEFAULT_BATCH_DAYS = 31
 _MARKER = StructType([StructField("batch", LongType(), False)])
 STATE_SCHEMA = StructType(
     [*schemas.LOAN_BOOK.fields, StructField("conflict", BooleanType(), True), StructField("bucket", IntegerType(), True)]
@@ -124,8 +124,16 @@ def merge_in_batches(
     call resumes where this one stopped.
     """
     state_path = os.path.join(root, "state")
+    # judged once per run; every batch filters this cached set (recomputed from files if a block is lost)
+    rows = accepted_rows(loan_book, products, branches).withColumn("_batch", batch_of("extract_ts", batch_days)).persist()
+    try:
+        return _apply_batches(spark, rows, root, state_path, buckets, max_batches)
+    finally:
+        rows.unpersist()
+
+
+def _apply_batches(spark: SparkSession, rows: DataFrame, root: str, state_path: str, buckets: int, max_batches: int | None) -> int:
     state_schema = STATE_SCHEMA
-    rows = accepted_rows(loan_book, products, branches).withColumn("_batch", batch_of("extract_ts", batch_days))
     batches = sorted(r["_batch"] for r in rows.select("_batch").distinct().collect())
     applied = _markers(spark, os.path.join(root, "_applied"))
     staged = _markers(spark, os.path.join(root, "_staged"))
@@ -139,13 +147,16 @@ def merge_in_batches(
         if k not in staged:
             latest = latest_per_loan(rows.filter(F.col("_batch") == k).drop("_batch")).withColumn(
                 "bucket", F.pmod(F.xxhash64("loan_id"), F.lit(buckets)).cast("int")
-            )
-            touched = [r["bucket"] for r in latest.select("bucket").distinct().collect()]
-            current = _read_or_empty(spark, state_path, state_schema).filter(F.col("bucket").isin(touched))
-            merged = merge_versions(current.drop("bucket"), latest.drop("bucket")).withColumn(
-                "bucket", F.pmod(F.xxhash64("loan_id"), F.lit(buckets)).cast("int")
-            )
-            merged.write.mode("overwrite").partitionBy("bucket").parquet(staging_path)
+            ).persist()
+            try:
+                touched = [r["bucket"] for r in latest.select("bucket").distinct().collect()]
+                current = _read_or_empty(spark, state_path, state_schema).filter(F.col("bucket").isin(touched))
+                merged = merge_versions(current.drop("bucket"), latest.drop("bucket")).withColumn(
+                    "bucket", F.pmod(F.xxhash64("loan_id"), F.lit(buckets)).cast("int")
+                )
+                merged.repartition(len(touched), "bucket").write.mode("overwrite").partitionBy("bucket").parquet(staging_path)
+            finally:
+                latest.unpersist()
             _mark(spark, os.path.join(root, "_staged"), k)
         redo = spark.read.schema(state_schema).parquet(staging_path)
         redo.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(state_path)

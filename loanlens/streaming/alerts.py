@@ -33,7 +33,7 @@ ARRIVAL_SCHEMA = StructType([
     StructField("branch_id", StringType()),
     StructField("rows", LongType()),
     StructField("late_rows", LongType()),
-    StructField("load_day", StringType()),
+    StructField("load_month", StringType()),
 ])
 
 
@@ -83,8 +83,8 @@ def start_arrivals_by_day(spark: SparkSession, source: str, root: str, files_per
     path = os.path.join(root, "arrivals_by_day")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("load_day", F.date_format("window_start", "yyyy-MM-dd"))
-        upsert(rows, batch_id, path, ["window_start", "branch_id"], "load_day", ARRIVAL_SCHEMA)
+        rows = batch.withColumn("load_month", F.date_format("window_start", "yyyy-MM"))
+        upsert(rows, batch_id, path, ["window_start", "branch_id"], "load_month", ARRIVAL_SCHEMA)
 
     q = arrivals_by_day(snapshot_stream(spark, source, files_per_batch)).writeStream.outputMode("update")
     q = q.foreachBatch(write).option("checkpointLocation", os.path.join(root, "_checkpoint_arrivals"))

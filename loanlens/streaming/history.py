@@ -79,7 +79,7 @@ def monthly_delinquency(history: DataFrame) -> DataFrame:
 def apply_batch(batch: DataFrame, batch_id: int, tables: HistoryTables, products: DataFrame) -> list[str]:
     """Land one micro-batch and restage the months it touches; returns those months."""
     spark = batch.sparkSession
-    landed = batch.withColumn("year_month", year_month("due_date")).withColumn("batch", F.lit(str(batch_id)))
+    landed = batch.withColumn("year_month", year_month("due_date")).withColumn("batch", F.lit(str(batch_id))).repartition("year_month")
     landed.write.mode("overwrite").partitionBy("year_month").parquet(os.path.join(tables.landing, f"batch={batch_id}"))
     months = [r[0] for r in spark.read.parquet(os.path.join(tables.landing, f"batch={batch_id}")).select("year_month").distinct().collect()]
     if not months:
@@ -87,7 +87,7 @@ def apply_batch(batch: DataFrame, batch_id: int, tables: HistoryTables, products
     rows = spark.read.schema(LANDING_SCHEMA).parquet(tables.landing).filter(F.col("year_month").isin(months))
     staged = stage_history(rows.select(*[f.name for f in schemas.LOAN_MONTHS.fields]), products)
     judged = staged.judged.unionByName(staged.conflicts.withColumn("reason", F.lit("conflicting_latest_versions")))
-    table = judged.select(*[f.name for f in HISTORY_TABLE_SCHEMA.fields])
+    table = judged.select(*[f.name for f in HISTORY_TABLE_SCHEMA.fields]).repartition(len(months), "year_month")
     table.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("year_month").parquet(tables.history)
     accepted = read_history_table(spark, tables.history).filter(F.col("year_month").isin(months))
     monthly_delinquency(accepted).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(

@@ -56,7 +56,8 @@ def upsert(
             same_key = cond if same_key is None else same_key & cond
         merged = current.join(incoming, same_key, "left_anti").unionByName(batch)
         staging = os.path.join(os.path.dirname(path.rstrip("/")), "_staging", os.path.basename(path.rstrip("/")), f"batch={batch_id}")
-        merged.write.mode("overwrite").partitionBy(partition_col).parquet(staging)
+        # one task (and file) per touched partition keeps the table free of small files
+        merged.repartition(len(touched), partition_col).write.mode("overwrite").partitionBy(partition_col).parquet(staging)
         replace_partitions(spark.read.schema(schema).parquet(staging), path, partition_col)
     finally:
         batch.unpersist()

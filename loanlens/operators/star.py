@@ -15,7 +15,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
 
 from ..functions.exact import money
 from ..functions.periods import date_id, month_name
@@ -220,5 +219,3 @@ def published_star(spark: SparkSession, root: str) -> Star:
     folder = latest["folder"]
     return Star(*[spark.read.parquet(os.path.join(folder, name)) for name in STAR_TABLES])
 
-
-MONEY_TYPE = DecimalType(18, 2)

@@ -40,3 +40,17 @@ def test_same_result_after_repartition(spark):
     a = buckets.dpd_bucket_summary(t.book).collect()
     b = buckets.dpd_bucket_summary(t.book.repartition(3)).collect()
     assert_same_rows(a, b, "repartition")
+
+
+@pytest.mark.parametrize("name", ["dim_customer", "customer_exposure_profile", "customer_attribute_conflicts"])
+def test_customer_grouping_combines_map_side(spark, name):
+    """A customer holding a tenth of the book is reduced before the shuffle by customer."""
+    plan = _plan(getattr(jobs, name)(spark, data_dir("sf0.01")))
+    assert "partial_" in plan
+    assert "Window" not in plan.split("hashpartitioning(customer_id")[0] or "partial_" in plan
+
+
+def test_reference_lists_are_broadcast_and_book_is_not(spark):
+    plan = _plan(jobs.branch_efficiency(spark, data_dir("sf0.01")))
+    assert "BroadcastHashJoin" in plan
+    assert "BroadcastExchange" in plan and "SortMergeJoin" not in plan

@@ -47,3 +47,15 @@ def months_between_labels(later: Column | str, earlier: Column | str) -> Column:
     a, b = _col(later), _col(earlier)
     return ((F.substring(a, 1, 4).cast("int") - F.substring(b, 1, 4).cast("int")) * 12
             + F.substring(a, 6, 2).cast("int") - F.substring(b, 6, 2).cast("int")).cast("int")
+
+
+def micros_since_epoch(ts: Column | str) -> Column:
+    """Microseconds from 1970-01-01 00:00 to a timestamp without zone.
+
+    Built from the calendar date and clock fields, so no session time zone
+    (and no daylight-saving gap) enters the arithmetic.
+    """
+    t = _col(ts)
+    days = F.datediff(t.cast("date"), F.lit("1970-01-01").cast("date")).cast("long")
+    seconds_in_minute = F.date_part(F.lit("SECOND"), t)
+    return (days * 86_400 + F.hour(t) * 3_600 + F.minute(t) * 60) * 1_000_000 + (seconds_in_minute * 1_000_000).cast("long")

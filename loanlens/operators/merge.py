@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, LongType, StructField, StructType
 
+from ..functions.periods import micros_since_epoch
 from ..sources import schemas
 from .staging import BOOK_COLUMNS, judge_book_rows, without_nan
 from .star import fact_loan_payments
@@ -58,7 +59,7 @@ def latest_per_loan(rows: DataFrame) -> DataFrame:
     latest time, so memory per loan is constant.
     """
     body = F.struct(*[F.col(c) for c in BOOK_COLUMNS if c not in ("loan_id", "extract_ts")])
-    ts_key = F.unix_micros(F.col("extract_ts").cast("timestamp"))
+    ts_key = micros_since_epoch("extract_ts")
     agg = rows.groupBy("loan_id").agg(
         F.max(F.struct(ts_key.alias("k"), body.alias("row"))).alias("_hi"),
         F.min(F.struct((-ts_key).alias("k"), body.alias("row"))).alias("_lo"),

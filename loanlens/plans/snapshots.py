@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ..functions import ladder
 from ..functions.exact import as_double, money_sum, pct
 from ..functions.labels import canonical_status, label_key
-from ..functions.periods import months_between_labels, year_month
+from ..functions.periods import micros_since_epoch, months_between_labels, year_month
 from ..operators.reference import bounded, product_lookup
 from ..operators.staging import without_nan
 
@@ -24,8 +24,9 @@ HISTORY_RULES = (
 
 
 def _delay_us(loan_months: DataFrame):
+    """Microseconds from the first day of the month after the due month to loading."""
     month_end = F.add_months(F.trunc("due_date", "month"), 1).cast("timestamp_ntz")
-    return F.timestamp_diff("MICROSECOND", month_end, F.col("loaded_at"))
+    return micros_since_epoch("loaded_at") - micros_since_epoch(month_end)
 
 
 def history_integrity(loan_months: DataFrame, loan_book: DataFrame, products: DataFrame, branches: DataFrame) -> DataFrame:

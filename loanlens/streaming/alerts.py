@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampNTZType
 
 from ..functions import ladder
-from ..functions.periods import year_month
+from ..functions.periods import micros_since_epoch, year_month
 from .history import snapshot_stream
 from .sinks import read_or_empty, upsert
 
@@ -49,7 +49,7 @@ def npa_alerts(snapshots: DataFrame) -> DataFrame:
 
 def late_flag(due_date: str = "due_date", loaded_at: str = "loaded_at", days: int = LATE_AFTER_DAYS):
     month_end = F.add_months(F.trunc(due_date, "month"), 1).cast("timestamp_ntz")
-    return F.timestamp_diff("MICROSECOND", month_end, F.col(loaded_at)) > days * 86_400_000_000
+    return micros_since_epoch(loaded_at) - micros_since_epoch(month_end) > days * 86_400_000_000
 
 
 def arrivals_by_day(snapshots: DataFrame) -> DataFrame:

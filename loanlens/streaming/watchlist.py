@@ -29,7 +29,7 @@ from pyspark.sql.types import (
 )
 
 from ..functions import ladder
-from ..functions.periods import year_month
+from ..functions.periods import micros_since_epoch, year_month
 from ..sources import schemas
 from .history import snapshot_stream
 from .sinks import read_or_empty, upsert
@@ -61,7 +61,7 @@ def _fingerprinted(snapshots: DataFrame) -> DataFrame:
     return snapshots.select(
         "loan_id",
         year_month("due_date").alias("year_month"),
-        F.unix_micros(F.col("loaded_at").cast("timestamp")).alias("loaded"),
+        micros_since_epoch("loaded_at").alias("loaded"),
         fp.alias("fp"),
         "dpd",
         "branch_id",

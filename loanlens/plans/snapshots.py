@@ -30,19 +30,29 @@ def _delay_us(loan_months: DataFrame):
 
 
 def history_integrity(loan_months: DataFrame, loan_book: DataFrame, products: DataFrame, branches: DataFrame) -> DataFrame:
-    """One violation count per audit rule of the raw snapshots, present at 0."""
+    """One violation count per audit rule of the raw snapshots, present at 0.
+
+    The snapshots are hash-partitioned once by loan and month; counting copies,
+    versions per load time and versions per month all group by supersets of
+    that key, so they run inside those partitions without another exchange.
+    """
     raw = without_nan(loan_months).withColumn("year_month", year_month("due_date"))
     cols = loan_months.columns
-    distinct_rows = raw.groupBy(*cols, "year_month").agg(F.count(F.lit(1)).alias("_copies"))
-    per_ts = distinct_rows.groupBy("loan_id", "year_month", "loaded_at").agg(F.count(F.lit(1)).alias("_at_ts"))
+    by_loan_month = raw.repartition("loan_id", "year_month")
+    distinct_rows = by_loan_month.groupBy("loan_id", "year_month", *[c for c in cols if c != "loan_id"]).agg(
+        F.count(F.lit(1)).alias("_copies")
+    )
+    per_ts = distinct_rows.groupBy("loan_id", "year_month", "loaded_at").agg(
+        F.count(F.lit(1)).alias("_at_ts"), F.sum(F.col("_copies") - 1).alias("_dups")
+    )
     per_month = per_ts.groupBy("loan_id", "year_month").agg(
-        F.sum("_at_ts").alias("_versions"), F.max_by("_at_ts", "loaded_at").alias("_at_latest")
+        F.sum("_at_ts").alias("_versions"), F.max_by("_at_ts", "loaded_at").alias("_at_latest"), F.sum("_dups").alias("_dups")
     )
     version_counts = per_month.agg(
+        F.coalesce(F.sum("_dups"), F.lit(0)).alias("exact_duplicates"),
         F.count_if(F.col("_versions") >= 2).alias("restated_loan_months"),
         F.count_if(F.col("_at_latest") >= 2).alias("tied_versions"),
     )
-    dup_counts = distinct_rows.agg(F.sum(F.col("_copies") - 1).alias("exact_duplicates"))
 
     keys = product_lookup(products).select("_product_key", F.lit(True).alias("_known_product"))
     known = bounded(branches.select("branch_id", F.lit(True).alias("_known_branch")).dropDuplicates(["branch_id"]))
@@ -62,7 +72,7 @@ def history_integrity(loan_months: DataFrame, loan_book: DataFrame, products: Da
         .join(loan_book.select("loan_id").distinct(), "loan_id", "left_anti")
         .agg(F.count(F.lit(1)).alias("orphan_loans"))
     )
-    one = dup_counts.crossJoin(version_counts).crossJoin(row_counts).crossJoin(orphans)
+    one = version_counts.crossJoin(row_counts).crossJoin(orphans)
     pairs = ", ".join(f"'{r}', `{r}`" for r in HISTORY_RULES)
     return one.selectExpr(f"stack({len(HISTORY_RULES)}, {pairs}) as (rule, violations)").select(
         "rule", F.coalesce(F.col("violations"), F.lit(0)).cast("bigint").alias("violations")
@@ -90,21 +100,26 @@ def late_snapshot_arrivals(loan_months: DataFrame, late_after_days: int = LATE_A
 
 
 def snapshot_restatements(loan_months: DataFrame) -> DataFrame:
-    """Per due month: restated loan-months, and how many changed DPD or amount paid."""
-    raw = without_nan(loan_months)
-    distinct_rows = raw.dropDuplicates(raw.columns).withColumn("year_month", year_month("due_date"))
+    """Per due month: restated loan-months, and how many changed DPD or amount paid.
+
+    One exchange by loan and month serves both the removal of exact copies and
+    the per-loan-month version counts.
+    """
+    raw = without_nan(loan_months).withColumn("year_month", year_month("due_date"))
+    distinct_rows = raw.repartition("loan_id", "year_month").dropDuplicates(raw.columns)
+    # two or more distinct non-NULL values exactly when the smallest and largest differ
     per_loan_month = distinct_rows.groupBy("loan_id", "year_month").agg(
         F.count(F.lit(1)).alias("_versions"),
-        F.count_distinct("dpd").alias("_dpds"),
-        F.count_distinct("amount_paid").alias("_paids"),
+        (F.min("dpd") != F.max("dpd")).alias("_dpd_changed"),
+        (F.min("amount_paid") != F.max("amount_paid")).alias("_paid_changed"),
     )
     return (
         per_loan_month.filter(F.col("_versions") >= 2)
         .groupBy("year_month")
         .agg(
             F.count(F.lit(1)).cast("bigint").alias("restated_loan_months"),
-            F.count_if(F.col("_dpds") >= 2).cast("bigint").alias("dpd_changed"),
-            F.count_if(F.col("_paids") >= 2).cast("bigint").alias("paid_changed"),
+            F.count_if(F.col("_dpd_changed")).cast("bigint").alias("dpd_changed"),
+            F.count_if(F.col("_paid_changed")).cast("bigint").alias("paid_changed"),
         )
         .orderBy("year_month")
     )

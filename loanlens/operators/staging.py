@@ -55,29 +55,31 @@ def without_nan(df: DataFrame, cols=DOUBLE_COLUMNS) -> DataFrame:
     return df.withColumns({c: nan_to_null(c) for c in cols if c in df.columns})
 
 
-def _first_failure(checks: list[tuple[str, Column]]) -> Column:
-    return F.coalesce(*[F.when(cond, F.lit(name)) for name, cond in checks])
+def book_rules(cols: list[str]) -> list[tuple[str, str]]:
+    """(reason, failing SQL condition) in the order reasons are reported.
 
-
-def book_rules(cols: list[str]) -> list[tuple[str, Column]]:
-    """(reason, failing condition) in the order reasons are reported."""
-    checks = []
-    for c in cols:
-        if c not in OPTIONAL_COLUMNS:
-            checks.append((f"null_{c}", F.col(c).isNull()))
+    Conditions read the raw text columns and the lookup flags `_product_id`,
+    `_status` and `_branch_known` added by `judge_book_rows`.
+    """
+    checks = [(f"null_{c}", f"`{c}` IS NULL") for c in cols if c not in OPTIONAL_COLUMNS]
+    calendar = f"BETWEEN DATE'{CALENDAR_START}' AND DATE'{CALENDAR_END}'"
     checks += [
-        ("unknown_product", F.col("_product_id").isNull()),
-        ("unknown_status", F.col("_status").isNull()),
-        ("unknown_branch", F.col("_branch_known").isNull()),
-        ("disbursement_date_out_of_range", ~F.col("disbursement_date").between(F.lit(CALENDAR_START).cast("date"), F.lit(CALENDAR_END).cast("date"))),
-        ("due_date_out_of_range", ~F.col("due_date").between(F.lit(CALENDAR_START).cast("date"), F.lit(CALENDAR_END).cast("date"))),
+        ("unknown_product", "_product_id IS NULL"),
+        ("unknown_status", "_status IS NULL"),
+        ("unknown_branch", "_branch_known IS NULL"),
+        ("disbursement_date_out_of_range", f"NOT (disbursement_date {calendar})"),
+        ("due_date_out_of_range", f"NOT (due_date {calendar})"),
     ]
-    for c, most in schemas.MAX_LENGTH.items():
-        if c in cols:
-            checks.append((f"too_long_{c}", F.length(c) > most))
+    checks += [(f"too_long_{c}", f"length(`{c}`) > {most}") for c, most in schemas.MAX_LENGTH.items() if c in cols]
     return checks
 
 
+def first_failure(checks: list[tuple[str, str]]) -> Column:
+    """The reason of the first failing check, or NULL; one SQL expression."""
+    arms = " ".join(f"WHEN {cond} THEN '{reason}'" for reason, cond in checks)
+    return F.expr(f"CASE {arms} END")
+
+
 def judge_book_rows(rows: DataFrame, products: DataFrame, branches: DataFrame) -> DataFrame:
     """`rows` with canonical labels and the first failed load rule as `reason` (NULL if valid).
 
@@ -94,7 +96,7 @@ def judge_book_rows(rows: DataFrame, products: DataFrame, branches: DataFrame) -
         .join(known_branches, "branch_id", "left")
         .withColumn("_status", canonical_status("loan_status"))
     )
-    return judged.withColumn("reason", _first_failure(book_rules(BOOK_COLUMNS))).select(
+    return judged.withColumn("reason", first_failure(book_rules(BOOK_COLUMNS))).select(
         *[c for c in BOOK_COLUMNS if c not in ("product_type", "loan_status")],
         F.col("_canonical_product").alias("product_type"),
         F.col("_status").alias("loan_status"),

@@ -66,12 +66,22 @@ def stage_history(loan_months: DataFrame, products: DataFrame) -> StagedHistory:
     return StagedHistory(judged.select(*HISTORY_COLUMNS, "reason"), versions.conflicts.select(*HISTORY_COLUMNS))
 
 
+def by_month(rows: DataFrame) -> DataFrame:
+    """Rows range-partitioned by month and loan before a write partitioned by month.
+
+    Each task then writes a few month folders, and a large month still spreads
+    over many tasks instead of landing in one.
+    """
+    n = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartitionByRange(n, "year_month", "loan_id")
+
+
 def write_history(staged: StagedHistory, history_path: str, quarantine_path: str) -> None:
     """Write the history partitioned by month, and its quarantine; reruns replace both."""
     judged = staged.judged.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         view = StagedHistory(judged, staged.conflicts)
-        view.accepted.write.mode("overwrite").partitionBy("year_month").parquet(history_path)
+        by_month(view.accepted).write.mode("overwrite").partitionBy("year_month").parquet(history_path)
         view.rejected.write.mode("overwrite").parquet(quarantine_path)
     finally:
         judged.unpersist()

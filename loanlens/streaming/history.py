@@ -23,7 +23,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from ..functions.exact import money_sum, money_sum_or_zero, pct
 from ..functions.periods import year_month
-from ..operators.history import HISTORY_COLUMNS, stage_history
+from ..operators.history import HISTORY_COLUMNS, by_month, stage_history
 from ..sources import schemas
 
 LANDING_SCHEMA = StructType([*schemas.LOAN_MONTHS.fields, StructField("batch", StringType()), StructField("year_month", StringType())])
@@ -87,7 +87,7 @@ def apply_batch(batch: DataFrame, batch_id: int, tables: HistoryTables, products
     rows = spark.read.schema(LANDING_SCHEMA).parquet(tables.landing).filter(F.col("year_month").isin(months))
     staged = stage_history(rows.select(*[f.name for f in schemas.LOAN_MONTHS.fields]), products)
     judged = staged.judged.unionByName(staged.conflicts.withColumn("reason", F.lit("conflicting_latest_versions")))
-    table = judged.select(*[f.name for f in HISTORY_TABLE_SCHEMA.fields]).repartition(len(months), "year_month")
+    table = by_month(judged.select(*[f.name for f in HISTORY_TABLE_SCHEMA.fields]))
     table.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("year_month").parquet(tables.history)
     accepted = read_history_table(spark, tables.history).filter(F.col("year_month").isin(months))
     monthly_delinquency(accepted).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(

@@ -1,147 +1,140 @@
 """The SMA-2 watchlist, kept current per loan as snapshots stream in.
 
-A custom stateful operator (`applyInPandasWithState`, keyed by loan) keeps,
-for each of the loan's due months, the latest load time seen and a pair of
-row fingerprints at that time, plus the winning row's DPD and branch. From
-that state it knows the loan's latest valid month (no conflicting versions,
-DPD present) and emits whether the loan belongs on the list. A restatement or
-a later month that moves the loan out of 61-90 DPD emits a removal. State per
-loan is bounded by its number of months.
+State lives in a table of loan-month versions partitioned by a hash bucket of
+loan_id: for each loan and due month, the latest load time seen, the smallest
+and largest row fingerprint at that time, and the winning row's DPD and
+branch. Each micro-batch is reduced to the same shape, merged into the buckets
+it touches (later load wins; equal load times widen the fingerprint range, so
+a conflict is never hidden), and the watchlist rows of those buckets are
+recomputed from the merged state: a loan is listed when its latest valid month
+(no conflicting versions, DPD present) is at 61-90 DPD. A restatement or a
+later month that takes a loan out of range removes it. All of it is Spark SQL;
+writes are idempotent per batch id, so a replayed batch changes nothing.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import (
-    ArrayType,
-    BooleanType,
-    IntegerType,
-    LongType,
-    StringType,
-    StructField,
-    StructType,
-)
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from ..functions import ladder
 from ..functions.periods import micros_since_epoch, year_month
 from ..sources import schemas
 from .history import snapshot_stream
-from .sinks import read_or_empty, upsert
+from .sinks import read_or_empty, replace_partitions
 
 WATCH_BUCKETS = 64
 STATE_SCHEMA = StructType([
-    StructField("months", ArrayType(StringType())),
-    StructField("loaded", ArrayType(LongType())),
-    StructField("fp_lo", ArrayType(StringType())),
-    StructField("fp_hi", ArrayType(StringType())),
-    StructField("dpd", ArrayType(IntegerType())),
-    StructField("branch", ArrayType(StringType())),
+    StructField("loan_id", StringType()),
+    StructField("year_month", StringType()),
+    StructField("loaded", LongType()),
+    StructField("fp_lo", StringType()),
+    StructField("fp_hi", StringType()),
+    StructField("dpd", IntegerType()),
+    StructField("branch_id", StringType()),
+    StructField("bucket", IntegerType()),
 ])
-EVENT_SCHEMA = StructType([
+TABLE_SCHEMA = StructType([
     StructField("loan_id", StringType()),
-    StructField("on_list", BooleanType()),
     StructField("year_month", StringType()),
     StructField("dpd", IntegerType()),
     StructField("branch_id", StringType()),
+    StructField("bucket", IntegerType()),
 ])
-_EMITTED_SCHEMA = StructType([*EVENT_SCHEMA.fields, StructField("has_branch", BooleanType())])
-TABLE_SCHEMA = StructType([*EVENT_SCHEMA.fields, StructField("bucket", IntegerType())])
 
 
-def _fingerprinted(snapshots: DataFrame) -> DataFrame:
+def _bucket(col: str = "loan_id"):
+    return F.pmod(F.xxhash64(col), F.lit(WATCH_BUCKETS)).cast("int")
+
+
+def loan_month_versions(snapshots: DataFrame) -> DataFrame:
+    """Per loan and due month of `snapshots`: latest load, fingerprint range there, winner's DPD and branch."""
     cols = [f.name for f in schemas.LOAN_MONTHS.fields]
     row = F.struct(*[F.col(c) for c in cols])
-    fp = F.concat_ws(":", F.xxhash64(row).cast("string"), F.hash(row).cast("string"), F.sha2(F.to_json(row), 256))
-    return snapshots.select(
-        "loan_id",
-        year_month("due_date").alias("year_month"),
-        micros_since_epoch("loaded_at").alias("loaded"),
-        fp.alias("fp"),
-        "dpd",
-        "branch_id",
+    fp = F.concat_ws(":", F.xxhash64(row).cast("string"), F.sha2(F.to_json(row), 256))
+    rows = snapshots.select(
+        "loan_id", year_month("due_date").alias("year_month"), micros_since_epoch("loaded_at").alias("loaded"),
+        fp.alias("fp"), "dpd", "branch_id",
+    )
+    w = Window.partitionBy("loan_id", "year_month")
+    latest = rows.withColumn("_max", F.max("loaded").over(w)).filter(F.col("loaded") == F.col("_max"))
+    return latest.groupBy("loan_id", "year_month").agg(
+        F.max("loaded").alias("loaded"),
+        F.min("fp").alias("fp_lo"),
+        F.max("fp").alias("fp_hi"),
+        F.min_by("dpd", "fp").alias("dpd"),
+        F.min_by("branch_id", "fp").alias("branch_id"),
     )
 
 
-def _update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    loan_id = key[0]
-    months: dict[str, list] = {}
-    if state.exists:
-        m, loaded, lo, hi, dpd, branch = state.get
-        for i, month in enumerate(m):
-            months[month] = [loaded[i], lo[i], hi[i], dpd[i], branch[i]]
-    for pdf in batches:
-        for r in pdf.itertuples(index=False):
-            cur = months.get(r.year_month)
-            d = None if pd.isna(r.dpd) else int(r.dpd)
-            b = None if r.branch_id is None or (isinstance(r.branch_id, float) and pd.isna(r.branch_id)) else r.branch_id
-            if cur is None or r.loaded > cur[0]:
-                months[r.year_month] = [int(r.loaded), r.fp, r.fp, d, b]
-            elif r.loaded == cur[0]:
-                if r.fp < cur[1]:
-                    cur[1] = r.fp
-                    cur[3], cur[4] = d, b
-                if r.fp > cur[2]:
-                    cur[2] = r.fp
-    order = sorted(months)
-    state.update((
-        order,
-        [months[m][0] for m in order],
-        [months[m][1] for m in order],
-        [months[m][2] for m in order],
-        [months[m][3] for m in order],
-        [months[m][4] for m in order],
-    ))
-    valid = [m for m in order if months[m][1] == months[m][2] and months[m][3] is not None]
-    on_list = bool(valid) and ladder.SMA2_LOW <= months[valid[-1]][3] <= ladder.SMA2_HIGH
-    latest = valid[-1] if on_list else None
-    # a removal carries empty placeholders, which `watchlist_events` turns into NULLs
-    yield pd.DataFrame({
-        "loan_id": [loan_id],
-        "on_list": [on_list],
-        "year_month": [latest if on_list else ""],
-        "dpd": pd.array([months[latest][3] if on_list else -1], dtype="int32"),
-        "branch_id": [(months[latest][4] or "") if on_list else ""],
-        "has_branch": [bool(on_list and months[latest][4] is not None)],
-    })
-
-
-def watchlist_events(snapshots: DataFrame) -> DataFrame:
-    """Per loan touched by a micro-batch: whether it is on the SMA-2 list now, and where."""
-    emitted = _fingerprinted(snapshots).groupBy("loan_id").applyInPandasWithState(
-        _update, _EMITTED_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
-    )
-    on = F.col("on_list")
-    return emitted.select(
-        "loan_id",
-        "on_list",
-        F.when(on, F.col("year_month")).alias("year_month"),
-        F.when(on, F.col("dpd")).alias("dpd"),
-        F.when(on & F.col("has_branch"), F.col("branch_id")).alias("branch_id"),
+def merge_versions(state: DataFrame, batch: DataFrame) -> DataFrame:
+    """Combine two version sets per loan and month: the later load wins, equal loads widen the range."""
+    s = state.select("loan_id", "year_month", *[F.col(c).alias(f"s_{c}") for c in ("loaded", "fp_lo", "fp_hi", "dpd", "branch_id")])
+    b = batch.select("loan_id", "year_month", *[F.col(c).alias(f"b_{c}") for c in ("loaded", "fp_lo", "fp_hi", "dpd", "branch_id")])
+    j = s.join(b, ["loan_id", "year_month"], "full_outer")
+    take_b = F.col("s_loaded").isNull() | (F.col("b_loaded") > F.col("s_loaded"))
+    same = F.col("b_loaded") == F.col("s_loaded")
+    lo = F.when(take_b, F.col("b_fp_lo")).when(same, F.least("s_fp_lo", "b_fp_lo")).otherwise(F.col("s_fp_lo"))
+    hi = F.when(take_b, F.col("b_fp_hi")).when(same, F.greatest("s_fp_hi", "b_fp_hi")).otherwise(F.col("s_fp_hi"))
+    b_wins_tie = same & (F.col("b_fp_lo") < F.col("s_fp_lo"))
+    pick = take_b | b_wins_tie
+    return j.select(
+        "loan_id", "year_month",
+        F.when(take_b, F.col("b_loaded")).otherwise(F.col("s_loaded")).alias("loaded"),
+        lo.alias("fp_lo"), hi.alias("fp_hi"),
+        F.when(pick, F.col("b_dpd")).otherwise(F.col("s_dpd")).alias("dpd"),
+        F.when(pick, F.col("b_branch_id")).otherwise(F.col("s_branch_id")).alias("branch_id"),
     )
 
 
-def start_sma2_watchlist(spark: SparkSession, source: str, root: str, files_per_batch: int | None = 1, available_now: bool = True):
-    path = os.path.join(root, "sma2_watchlist")
+def watchlist_from_state(state: DataFrame) -> DataFrame:
+    """Loans whose latest valid month is at 61-90 DPD, from loan-month versions."""
+    valid = state.filter((F.col("fp_lo") == F.col("fp_hi")) & F.col("dpd").isNotNull())
+    latest = valid.groupBy("loan_id").agg(F.max_by(F.struct("year_month", "dpd", "branch_id"), "year_month").alias("_l"))
+    return latest.select(
+        "loan_id", F.col("_l.year_month").alias("year_month"), F.col("_l.dpd").alias("dpd"), F.col("_l.branch_id").alias("branch_id")
+    ).filter(ladder.is_sma2("dpd"))
+
+
+def apply_batch(batch: DataFrame, batch_id: int, root: str) -> None:
+    spark = batch.sparkSession
+    state_path, list_path = os.path.join(root, "loan_month_versions"), os.path.join(root, "sma2_watchlist")
+    incoming = loan_month_versions(batch).withColumn("bucket", _bucket()).persist()
+    try:
+        touched = [r[0] for r in incoming.select("bucket").distinct().collect()]
+        if not touched:
+            return
+        current = read_or_empty(spark, state_path, STATE_SCHEMA).filter(F.col("bucket").isin(touched))
+        merged = merge_versions(current.drop("bucket"), incoming.drop("bucket")).withColumn("bucket", _bucket())
+        staging = os.path.join(root, "_staging", f"batch={batch_id}")
+        merged.repartition(len(touched), "bucket").write.mode("overwrite").partitionBy("bucket").parquet(staging)
+    finally:
+        incoming.unpersist()
+    staged = spark.read.schema(STATE_SCHEMA).parquet(staging)
+    replace_partitions(staged, state_path, "bucket")
+    listed = watchlist_from_state(staged.drop("bucket")).withColumn("bucket", _bucket())
+    # every touched bucket is rewritten, also when none of its loans is listed any more
+    empty_buckets = spark.createDataFrame([(b,) for b in touched], "bucket int").join(listed.select("bucket").distinct(), "bucket", "left_anti")
+    placeholders = empty_buckets.select(
+        F.lit(None).cast("string").alias("loan_id"), F.lit(None).cast("string").alias("year_month"),
+        F.lit(None).cast("int").alias("dpd"), F.lit(None).cast("string").alias("branch_id"), "bucket",
+    )
+    replace_partitions(listed.select(*TABLE_SCHEMA.fieldNames()).unionByName(placeholders), list_path, "bucket")
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("bucket", F.pmod(F.xxhash64("loan_id"), F.lit(WATCH_BUCKETS)).cast("int"))
-        upsert(rows, batch_id, path, ["loan_id"], "bucket", TABLE_SCHEMA)
 
-    q = watchlist_events(snapshot_stream(spark, source, files_per_batch)).writeStream.outputMode("update")
-    q = q.foreachBatch(write).option("checkpointLocation", os.path.join(root, "_checkpoint_watchlist"))
+def start_sma2_watchlist(spark: SparkSession, source: str, root: str, files_per_batch: int | None = 1, available_now: bool = True):
+    q = snapshot_stream(spark, source, files_per_batch).writeStream.foreachBatch(lambda df, bid: apply_batch(df, bid, root))
+    q = q.option("checkpointLocation", os.path.join(root, "_checkpoint_watchlist"))
     q = q.trigger(availableNow=True) if available_now else q.trigger(processingTime="1 minute")
     return q.start()
 
 
 def read_sma2_watchlist(spark: SparkSession, root: str) -> DataFrame:
     """Loans on the list: latest valid month at 61-90 DPD, with urgency."""
-    rows = read_or_empty(spark, os.path.join(root, "sma2_watchlist"), TABLE_SCHEMA).filter(F.col("on_list"))
+    rows = read_or_empty(spark, os.path.join(root, "sma2_watchlist"), TABLE_SCHEMA).filter(F.col("loan_id").isNotNull())
     days = ladder.days_to_npa("dpd")
     return rows.select(
         "loan_id", "year_month", "dpd", days.alias("days_to_npa"), ladder.urgency_tier(days).alias("urgency_tier"), "branch_id"

@@ -16,12 +16,12 @@ _FOLDERS = ("plans", "operators")
 _SHARED = (
     ("staged_book", "operators/staged_book.sql"),
     ("staged_history", "operators/staged_history.sql"),
-    ("transitions", "operators/bucket_transitions.sql"),
+    ("transitions", "operators/loan_month_transitions.sql"),
     ("validate_loan_book", "operators/validate_loan_book.sql"),
 )
 _DEPENDS = {"transitions": ("staged_history",)}
 # Files that only define a shared view, not a query of their own.
-_VIEW_ONLY = {"operators/staged_book.sql", "operators/staged_history.sql", "operators/bucket_transitions.sql"}
+_VIEW_ONLY = {"operators/staged_book.sql", "operators/staged_history.sql", "operators/loan_month_transitions.sql"}
 
 
 def _read(rel: str) -> str:

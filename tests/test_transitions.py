@@ -68,3 +68,18 @@ def test_steady_state_is_fixed_point(spark):
     m = m / m.sum(axis=1, keepdims=True)
     v = np.array([state[b] for b in order])
     assert abs(v.sum() - 1) < 1e-9 and np.allclose(v @ m, v, atol=1e-9)
+
+
+def test_loan_state_as_of_a_past_month(spark):
+    from loanlens.plans import snapshots
+
+    got = sorted(
+        (r.loan_id, r.year_month, r.dpd, r.dpd_bucket, r.months_since_update)
+        for r in snapshots.loan_state_as_of(books.history(spark), "2022-03").collect()
+    )
+    assert got == [
+        ("LN-A", "2022-03", 45, "SMA-1", 0),
+        ("LN-B", "2022-02", 20, "SMA-0", 1),
+        ("LN-C", "2022-03", 95, "NPA", 0),
+        ("LN-D", "2022-01", 30, "SMA-0", 2),
+    ]

@@ -59,3 +59,20 @@ def test_merge_does_not_depend_on_batch_size(spark):
         if stop_after:
             merge.merge_in_batches(spark, t.loan_book, t.products, t.branches, root, batch_days=days)
         assert_same_rows(merge.merged_fact(spark, root, t.products).collect(), expected, f"batch_days={days}")
+
+
+def test_repayment_fields_follow_the_rules(spark, tables):
+    from loanlens.plans import buckets
+
+    book = tables.book
+    derived = buckets.repayment_fields(book).join(book.select("loan_id", "disbursement_date", "dpd", "emi_amount"), "loan_id")
+    bad = derived.filter(
+        (F.col("derived_due_date") != F.date_add("disbursement_date", 30))
+        | ((F.col("dpd") == 0) & ~(
+            F.col("derived_payment_date").between(F.date_sub("derived_due_date", 2), F.col("derived_due_date"))
+            & F.col("derived_amount_paid").eqNullSafe(F.col("emi_amount"))
+        ))
+        | ((F.col("dpd") != 0) & (F.col("derived_payment_date").isNotNull() | (F.col("derived_amount_paid") != 0)))
+    )
+    assert derived.count() == book.count() and bad.count() == 0
+    assert derived.filter("dpd = 0").select("derived_payment_date", "derived_due_date").distinct().count() > 1

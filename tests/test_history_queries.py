@@ -76,3 +76,20 @@ def test_repayment_fields_follow_the_rules(spark, tables):
     )
     assert derived.count() == book.count() and bad.count() == 0
     assert derived.filter("dpd = 0").select("derived_payment_date", "derived_due_date").distinct().count() > 1
+
+
+def test_npa_entry_model_ranks_and_scores(spark, tables):
+    from pyspark.sql import Window
+
+    from loanlens.plans.model import npa_entry_model
+
+    history = tables.history
+    fitted = npa_entry_model(history)
+    q = fitted.quality.first()
+    assert q.auc >= q.prior_dpd_auc - 0.01
+    scores = fitted.scores
+    bounds = scores.agg(F.min("npa_probability"), F.max("npa_probability")).first()
+    assert 0 <= bounds[0] and bounds[1] <= 1
+    latest = history.withColumn("_r", F.row_number().over(Window.partitionBy("loan_id").orderBy(F.col("year_month").desc())))
+    performing = latest.filter((F.col("_r") == 1) & F.col("dpd").between(0, 90)).select("loan_id", "year_month")
+    assert_same_rows(scores.select("loan_id", "year_month").collect(), performing.collect(), "scored loans")

@@ -107,3 +107,13 @@ def test_synthetic_book_is_valid_and_stable(spark, ref):
     for bucket, target in zip(["Current", "SMA-0", "SMA-1", "SMA-2", "NPA"], [55, 20, 12, 8, 5]):
         assert abs(mix[bucket] - target) <= 2
     assert staging.stage_book(raw, products, branches).accepted.count() == 20000
+
+
+@pytest.mark.parametrize("name", ["ingest_loan_extract", "publish_loan_history", "export_loan_csv", "validate_loan_book"])
+def test_rerun_replaces_and_never_appends(spark, name):
+    from loanlens import jobs
+
+    folder = data_dir("odd")
+    first = getattr(jobs, name)(spark, folder).collect()
+    second = getattr(jobs, name)(spark, folder).collect()
+    assert_same_rows(second, first, name)

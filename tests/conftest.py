@@ -34,7 +34,7 @@ def spark():
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
-        .config("loanlens.work.dir", work)
+        .config("spark.loanlens.work.dir", work)
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -30,6 +30,10 @@ SEED = 42
 #: Fingerprints of one bucket compared in one block; larger buckets are split into pairs of blocks.
 BLOCK = 8192
 
+#: Votes are counted by byte value at each of the eight byte places, then turned into votes by bit.
+_BYTE_PLACES = np.arange(8, dtype=np.int64) * 256
+_BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(np.int64)
+
 
 def fingerprint(text: bytes | None, shingle_words: int = SHINGLE_WORDS) -> int:
     """64-bit SimHash of a text; a text without words gives zero."""
@@ -45,7 +49,8 @@ def fingerprint(text: bytes | None, shingle_words: int = SHINGLE_WORDS) -> int:
     stops = ends[last:].tolist()
     for at in range(0, count, 65536):
         hashes = np.array([one(joined[a:b], SEED) for a, b in zip(starts[at:at + 65536], stops[at:at + 65536])], np.uint64)
-        votes += np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little").sum(axis=0, dtype=np.int64)
+        bytes_ = hashes.view(np.uint8).reshape(-1, 8) + _BYTE_PLACES
+        votes += (np.bincount(bytes_.ravel(), minlength=2048).reshape(8, 256) @ _BITS_OF_BYTE).ravel()
     return int(np.packbits(votes * 2 > count, bitorder="little").view(np.uint64)[0])
 
 

@@ -20,15 +20,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .words import words_of
+
 WINDOW = 13
 #: A document is contaminated when at least one word in this many is inside a benchmark window.
 MIN_SHARE = 20
 #: Benchmark text broadcast at once; a larger benchmark is matched in slices of this size.
 SLICE_BYTES = 32 << 20
 
-#: Word characters: digits, letters and everything beyond ASCII. A-Z become a-z; other bytes separate words.
-WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or 48 <= b <= 57 or 97 <= b <= 122 else 32 for b in range(256))
-
 SPANS = "struct<n_words: bigint, spans: array<struct<at: bigint, words: bigint, item: string, item_at: bigint>>>"
 _SPAN = pa.struct([("at", pa.int64()), ("words", pa.int64()), ("item", pa.string()), ("item_at", pa.int64())])
 
@@ -36,10 +35,6 @@ _SPAN = pa.struct([("at", pa.int64()), ("words", pa.int64()), ("item", pa.string
 _BITS, _PER_KEY = 21, 3
 
 
-def words_of(text: bytes | None) -> list[bytes]:
-    return (text or b"").translate(WORD_BYTES).split()
-
-
 def _keys(ids: np.ndarray, at: np.ndarray, length: int) -> np.ndarray:
     """Sort keys of the suffixes starting at `at`: their first `length` words, packed in order."""
     keys = np.zeros((-(-length // _PER_KEY), len(at)), np.int64)

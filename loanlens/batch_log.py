@@ -1,0 +1,73 @@
+"""A table kept as a log of batches, combined when it is read.
+
+Each batch is written to a new folder and takes effect when its commit record
+is appended. Nothing is overwritten or deleted, so a job that stops at any
+point loses nothing: the batch is applied again, and its last commit counts.
+Compaction writes the combined rows as a new base; later reads start there.
+"""
+
+from __future__ import annotations
+
+import time
+import uuid
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+#: Batches after which a write first compacts the ones before it.
+COMPACT_AFTER = 32
+COMMITS = "batch long, folder string, note string, at long"
+
+
+def read_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """The table at `path`, or no rows while it does not exist."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+class BatchLog:
+    """`combine` reduces the rows of several batches to the table's rows.
+
+    It must give the same result whether it runs once over all batches or again
+    over its own output and later batches.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, combine: Callable[[DataFrame], DataFrame]):
+        self.spark, self.path, self.schema, self.combine = spark, path.rstrip("/"), schema, combine
+
+    def live(self) -> list:
+        """Commits that make up the table: the last base, and the last commit of each batch since."""
+        commits = sorted(read_or_empty(self.spark, f"{self.path}/commits", COMMITS).collect(), key=lambda c: c.at)
+        bases = [k for k, c in enumerate(commits) if c.batch is None]
+        return list({c.batch: c for c in commits[bases[-1] if bases else 0:]}.values())
+
+    def notes(self) -> dict[int, str]:
+        """The note left with the last commit of each batch."""
+        commits = read_or_empty(self.spark, f"{self.path}/commits", COMMITS).filter("batch IS NOT NULL").collect()
+        return {c.batch: c.note for c in sorted(commits, key=lambda c: c.at)}
+
+    def append(self, batch: int, rows: DataFrame, note: str = "") -> None:
+        """Apply a batch; applying it again replaces it."""
+        if len([c for c in self.live() if c.batch != batch]) > COMPACT_AFTER:
+            self.compact()
+        self._commit(batch, rows, note)
+
+    def compact(self) -> None:
+        self._commit(None, self.read(), "")
+
+    def _commit(self, batch: int | None, rows: DataFrame, note: str) -> None:
+        folder = f"{self.path}/rows/{uuid.uuid4().hex}"
+        rows.select(*self.schema.fieldNames()).write.parquet(folder)
+        record = self.spark.createDataFrame([(batch, folder, note, time.time_ns())], COMMITS)
+        record.coalesce(1).write.mode("append").parquet(f"{self.path}/commits")
+
+    def read(self) -> DataFrame:
+        folders = [c.folder for c in self.live()]
+        rows = self.spark.read.schema(self.schema).parquet(*folders) if folders else self.spark.createDataFrame([], self.schema)
+        return self.combine(rows)

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 # Loan statuses in their canonical spelling.
 STATUSES = ("Active", "Closed", "NPA", "Written-Off")
+# White space stripped around labels: ASCII, no-break and wide spaces.
+WHITE_SPACE = " \t\n\x0b\f\r\u0085\u00a0\u2002\u2003\u2007\u2009\u202f\u3000"
 
 
 def _col(c: Column | str) -> Column:
@@ -15,14 +17,11 @@ def _col(c: Column | str) -> Column:
 
 def label_key(c: Column | str) -> Column:
     """Matching key: case and surrounding white space are ignored."""
-    return F.lower(F.trim(_col(c)))
+    return F.lower(F.trim(_col(c), F.lit(WHITE_SPACE)))
 
 
 def canonical_status(c: Column | str) -> Column:
     """The canonical status for a matching label, else NULL."""
-    if isinstance(c, str):
-        arms = " ".join(f"WHEN '{s.lower()}' THEN '{s}'" for s in STATUSES)
-        return F.expr(f"CASE lower(trim(`{c}`)) {arms} END")
     key = label_key(c)
     expr = None
     for s in STATUSES:

@@ -9,12 +9,10 @@ wrote, read back. Every job reads whole tables.
 from __future__ import annotations
 
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from . import workspace
-from .operators import history as history_ops
-from .operators import quality, staging, star
+from .operators import published, quality, staging, star
 from .plans import agents, buckets, collections, customers, delinquency, early_warning, kpis, rollrates, snapshots
 from .sources import loan_csv
 from .sources.tables import LoanTables
@@ -29,16 +27,13 @@ def _tables(spark: SparkSession, data_dir: str) -> LoanTables:
 def ingest_loan_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the raw extract: latest valid version per loan; rejects go to quarantine."""
     t = _tables(spark, data_dir)
-    staged = staging.stage_book(t.loan_book, t.products, t.branches)
-    book_path = workspace.table_path(spark, data_dir, "staged_book")
-    staging.write_staged_book(staged, book_path, workspace.table_path(spark, data_dir, "book_quarantine"))
-    return staging.read_staged_book(spark, book_path)
+    return published.staged_book(t, refresh=True).accepted
 
 
 def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected extract rows and loans per reason, as the ingest job would quarantine them."""
     t = _tables(spark, data_dir)
-    return staging.quarantine_summary(staging.stage_book(t.loan_book, t.products, t.branches))
+    return staging.quarantine_summary(published.staged_book(t))
 
 
 def export_loan_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,11 +52,7 @@ def load_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build, audit and publish the star; return row counts of the published tables."""
     t = _tables(spark, data_dir)
     root = workspace.table_path(spark, data_dir, "star")
-    book = t.book.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        star.publish_star(spark, star.build_star(spark, book, t.products, t.branches), root)
-    finally:
-        book.unpersist()
+    star.publish_star(spark, _star(spark, t), root)
     return star.table_row_counts(star.published_star(spark, root))
 
 
@@ -78,10 +69,7 @@ def merge_loan_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_loan_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the snapshots into the loan-by-month history, partitioned by month."""
     t = _tables(spark, data_dir)
-    staged = history_ops.stage_history(t.loan_months, t.products)
-    path = workspace.table_path(spark, data_dir, "loan_history")
-    history_ops.write_history(staged, path, workspace.table_path(spark, data_dir, "history_quarantine"))
-    return history_ops.read_history(spark, path)
+    return published.staged_history(t, refresh=True).accepted
 
 
 def synthetic_loan_book(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,10 +12,9 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
 from ..functions.labels import label_key, status_or_as_read
 from ..functions.periods import year_month
@@ -26,13 +25,12 @@ from .staging import without_nan
 
 SNAPSHOT_COLUMNS = [f.name for f in schemas.LOAN_MONTHS.fields]
 HISTORY_COLUMNS = list(schemas.HISTORY_COLUMNS)
-HISTORY_SCHEMA = StructType([*schemas.LOAN_MONTHS.fields, StructField("year_month", StringType(), True)])
 
 
 @dataclass
 class StagedHistory:
     judged: DataFrame
-    conflicts: DataFrame
+    """The latest rows per loan and month with `reason` (NULL if accepted)."""
 
     @property
     def accepted(self) -> DataFrame:
@@ -41,29 +39,40 @@ class StagedHistory:
 
     @property
     def rejected(self) -> DataFrame:
-        failed = self.judged.filter(F.col("reason").isNotNull()).select(*HISTORY_COLUMNS, "reason")
-        return failed.unionByName(self.conflicts.withColumn("reason", F.lit("conflicting_latest_versions")))
+        return self.judged.filter(F.col("reason").isNotNull()).select(*HISTORY_COLUMNS, "reason")
+
+
+class PublishedHistory(StagedHistory):
+    """A staged history read from its table, where folders separate accepted rows and months."""
+
+    @property
+    def accepted(self) -> DataFrame:
+        return self.judged.filter("accepted").select(*HISTORY_COLUMNS)
 
 
 def conform_labels(df: DataFrame, products: DataFrame) -> DataFrame:
-    """Canonical product and status spelling; unmatched text stays as read."""
+    """Canonical product and status spelling; unmatched text, and text of rows in conflict, stays as read."""
     lookup = product_lookup(products).select("_product_key", "_canonical_product")
+    settled = ~F.col("_conflict")
     return (
         df.withColumn("_product_key", label_key("product_type"))
         .join(lookup, "_product_key", "left")
-        .withColumn("product_type", F.coalesce("_canonical_product", "product_type"))
-        .withColumn("loan_status", status_or_as_read("loan_status"))
+        .withColumn("product_type", F.coalesce(F.when(settled, F.col("_canonical_product")), "product_type"))
+        .withColumn("loan_status", F.when(settled, status_or_as_read("loan_status")).otherwise(F.col("loan_status")))
         .drop("_product_key", "_canonical_product")
     )
 
 
-def stage_history(loan_months: DataFrame, products: DataFrame) -> StagedHistory:
+def latest_snapshots(loan_months: DataFrame) -> DataFrame:
+    """The distinct rows loaded last for each loan and month, with year_month and `_conflict`."""
     raw = without_nan(loan_months.select(*SNAPSHOT_COLUMNS)).withColumn("year_month", year_month("due_date"))
-    versions = latest_versions(raw, ["loan_id", "year_month"], "loaded_at")
-    judged = conform_labels(versions.winners, products).withColumn(
-        "reason", F.when(F.col("dpd").isNull(), F.lit("null_dpd"))
-    )
-    return StagedHistory(judged.select(*HISTORY_COLUMNS, "reason"), versions.conflicts.select(*HISTORY_COLUMNS))
+    return latest_versions(raw, ["loan_id", "year_month"], "loaded_at").latest
+
+
+def stage_history(loan_months: DataFrame, products: DataFrame) -> StagedHistory:
+    reason = F.when(F.col("_conflict"), F.lit("conflicting_latest_versions")).when(F.col("dpd").isNull(), F.lit("null_dpd"))
+    judged = conform_labels(latest_snapshots(loan_months), products).withColumn("reason", reason)
+    return StagedHistory(judged.select(*HISTORY_COLUMNS, "reason"))
 
 
 def by_month(rows: DataFrame) -> DataFrame:
@@ -76,16 +85,13 @@ def by_month(rows: DataFrame) -> DataFrame:
     return rows.repartitionByRange(n, "year_month", "loan_id")
 
 
-def write_history(staged: StagedHistory, history_path: str, quarantine_path: str) -> None:
-    """Write the history partitioned by month, and its quarantine; reruns replace both."""
-    judged = staged.judged.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        view = StagedHistory(judged, staged.conflicts)
-        by_month(view.accepted).write.mode("overwrite").partitionBy("year_month").parquet(history_path)
-        view.rejected.write.mode("overwrite").parquet(quarantine_path)
-    finally:
-        judged.unpersist()
+def write_history(staged: StagedHistory, path: str) -> None:
+    """Write accepted and rejected rows in one pass, partitioned by outcome and month."""
+    rows = staged.judged.withColumn("accepted", F.col("reason").isNull())
+    by_month(rows).write.partitionBy("accepted", "year_month").parquet(path)
 
 
-def read_history(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(HISTORY_SCHEMA).parquet(path).select(*HISTORY_COLUMNS)
+def read_history(spark: SparkSession, path: str) -> StagedHistory:
+    schema = StructType([*schemas.LOAN_MONTHS.fields, StructField("reason", StringType()), StructField("accepted", BooleanType()),
+                         StructField("year_month", StringType())])
+    return PublishedHistory(spark.read.schema(schema).parquet(path))

@@ -26,6 +26,8 @@ class Versions:
     """One row per key whose latest rows all agree, with the input columns."""
     conflicts: DataFrame
     """Each distinct row at the latest timestamp of a key in conflict."""
+    latest: DataFrame
+    """Both together, with `_conflict` telling them apart."""
 
 
 def latest_versions(df: DataFrame, keys: list[str], ts: str) -> Versions:
@@ -40,4 +42,4 @@ def latest_versions(df: DataFrame, keys: list[str], ts: str) -> Versions:
     )
     winners = latest.filter(F.col("_versions") == 1).select(*cols)
     conflicts = latest.filter(F.col("_versions") > 1).select(*cols)
-    return Versions(winners, conflicts)
+    return Versions(winners, conflicts, latest.withColumn("_conflict", F.col("_versions") > 1).drop("_versions"))

@@ -1,44 +1,33 @@
 """Merge loan extract versions into the fact table, batch by batch.
 
 Each extract row is judged on its own (NaN is NULL, labels canonical, the
-load rules of the staged book); rejected rows never reach the fact. Within a
-batch the latest accepted version per loan is taken; it replaces the applied
-version when its extract time is later, and a loan seen for the first time is
-inserted. Distinct accepted versions that share a loan's latest extract time
-put the loan in conflict, and a conflicted loan is held out of the fact until
-a later version resolves it. The rule is associative, so the final table does
-not depend on batch size, and replaying a batch changes nothing.
-
-Layout under `root`:
-  state/bucket=N/   accepted rows with `conflict`, partitioned by a hash
-                    bucket of loan_id; a batch rewrites only the buckets it
-                    touches (dynamic partition overwrite)
-  staging/batch=K/  the merged buckets of batch K, written before the state
-                    is touched, so the overwrite can be redone after a crash
-  _staged, _applied one row per batch once staged / applied; a restart
-                    skips applied batches and finishes staged ones
+load rules of the staged book); rejected rows never reach the fact. A batch
+holds the rows of one extract period, reduced to the latest accepted version
+per loan. Batches are kept in a log and combined by the same rule when the
+fact is read: the latest version of a loan wins, and distinct versions that
+share its latest extract time hold the loan out of the fact until a later one
+resolves it. The result does not depend on the size of batches, and applying
+one again changes nothing.
+
+Every commit notes the number and a checksum of its period's rows. A later run
+applies new periods, and those whose rows have changed since.
 """
 
 from __future__ import annotations
 
-import os
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, IntegerType, LongType, StructField, StructType
+from pyspark.sql.types import BooleanType, StructField, StructType
 
+from ..batch_log import BatchLog
 from ..functions.periods import micros_since_epoch
 from ..sources import schemas
+from ..workspace import written
 from .staging import BOOK_COLUMNS, judge_book_rows, without_nan
 from .star import fact_loan_payments
 
-DEFAULT_BUCKETS = 64
 DEFAULT_BATCH_DAYS = 31
-_MARKER = StructType([StructField("batch", LongType(), False)])
-STATE_SCHEMA = StructType(
-    [*schemas.LOAN_BOOK.fields, StructField("conflict", BooleanType(), True), StructField("bucket", IntegerType(), True)]
-)
+STATE_SCHEMA = StructType([*schemas.LOAN_BOOK.fields, StructField("conflict", BooleanType(), True)])
 
 
 def batch_of(ts_col: str, batch_days: int):
@@ -55,58 +44,28 @@ def accepted_rows(loan_book: DataFrame, products: DataFrame, branches: DataFrame
 def latest_per_loan(rows: DataFrame) -> DataFrame:
     """One row per loan: its latest version, and whether distinct versions share that time.
 
-    A partial aggregate per loan keeps the smallest and largest full row at the
-    latest time, so memory per loan is constant.
+    `rows` are extract rows, or earlier results of this function with their
+    `conflict`. A partial aggregate per loan keeps the smallest and largest
+    full row at the latest time, so memory per loan is constant.
     """
-    body = F.struct(*[F.col(c) for c in BOOK_COLUMNS if c not in ("loan_id", "extract_ts")])
+    if "conflict" not in rows.columns:
+        rows = rows.withColumn("conflict", F.lit(False))
+    body = F.struct(*[F.col(c) for c in [*BOOK_COLUMNS, "conflict"] if c not in ("loan_id", "extract_ts")])
     ts_key = micros_since_epoch("extract_ts")
     agg = rows.groupBy("loan_id").agg(
         F.max(F.struct(ts_key.alias("k"), body.alias("row"))).alias("_hi"),
         F.min(F.struct((-ts_key).alias("k"), body.alias("row"))).alias("_lo"),
         F.max("extract_ts").alias("extract_ts"),
     )
-    conflict = ~F.col("_hi.row").eqNullSafe(F.col("_lo.row"))
+    conflict = ~F.col("_hi.row").eqNullSafe(F.col("_lo.row")) | F.col("_hi.row.conflict")
     return agg.select(
-        "loan_id",
-        *[F.col(f"_hi.row.{c}").alias(c) for c in BOOK_COLUMNS if c not in ("loan_id", "extract_ts")],
-        "extract_ts",
+        *[F.col(c) if c in ("loan_id", "extract_ts") else F.col(f"_hi.row.{c}").alias(c) for c in BOOK_COLUMNS],
         conflict.alias("conflict"),
-    ).select(*BOOK_COLUMNS, "conflict")
-
-
-def merge_versions(state: DataFrame, batch: DataFrame) -> DataFrame:
-    """Merge one batch's latest versions (with `conflict`) into the state rows."""
-    s = state.select(F.col("loan_id"), F.struct(*[c for c in BOOK_COLUMNS if c != "loan_id"]).alias("s"), F.col("conflict").alias("s_conflict"))
-    b = batch.select(F.col("loan_id"), F.struct(*[c for c in BOOK_COLUMNS if c != "loan_id"]).alias("b"), F.col("conflict").alias("b_conflict"))
-    j = s.join(b, "loan_id", "full_outer")
-    s_ts, b_ts = F.col("s.extract_ts"), F.col("b.extract_ts")
-    take_batch = F.col("s").isNull() | (F.col("b").isNotNull() & (b_ts > s_ts))
-    same_time = F.col("s").isNotNull() & F.col("b").isNotNull() & (b_ts == s_ts)
-    differs = ~F.col("s").eqNullSafe(F.col("b"))
-    row = F.when(take_batch, F.col("b")).otherwise(F.col("s"))
-    conflict = (
-        F.when(take_batch, F.col("b_conflict"))
-        .when(same_time, F.col("s_conflict") | F.col("b_conflict") | differs)
-        .otherwise(F.col("s_conflict"))
-    )
-    return j.select("loan_id", row.alias("_r"), conflict.alias("conflict")).select(
-        *[F.col("loan_id") if c == "loan_id" else F.col(f"_r.{c}").alias(c) for c in BOOK_COLUMNS], "conflict"
     )
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
-
-
-def _markers(spark: SparkSession, path: str) -> set[int]:
-    return {r["batch"] for r in _read_or_empty(spark, path, _MARKER).select("batch").distinct().collect()}
-
-
-def _mark(spark: SparkSession, path: str, batch: int) -> None:
-    spark.createDataFrame([(batch,)], _MARKER).coalesce(1).write.mode("append").parquet(path)
+def _log(spark: SparkSession, root: str) -> BatchLog:
+    return BatchLog(spark, root, STATE_SCHEMA, latest_per_loan)
 
 
 def merge_in_batches(
@@ -116,57 +75,25 @@ def merge_in_batches(
     branches: DataFrame,
     root: str,
     batch_days: int = DEFAULT_BATCH_DAYS,
-    buckets: int = DEFAULT_BUCKETS,
     max_batches: int | None = None,
 ) -> int:
-    """Apply every not-yet-applied batch in extract order; returns the batches applied now.
+    """Apply every new or changed batch in extract order; returns the batches applied now.
 
     `max_batches` stops early (as a crash or a scheduled window would); a later
-    call resumes where this one stopped.
+    call resumes where this one stopped. Batches of one log keep their length.
     """
-    state_path = os.path.join(root, "state")
-    # judged once per run; every batch filters this cached set (recomputed from files if a block is lost)
-    rows = accepted_rows(loan_book, products, branches).withColumn("_batch", batch_of("extract_ts", batch_days)).persist()
-    try:
-        return _apply_batches(spark, rows, root, state_path, buckets, max_batches)
-    finally:
-        rows.unpersist()
-
-
-def _apply_batches(spark: SparkSession, rows: DataFrame, root: str, state_path: str, buckets: int, max_batches: int | None) -> int:
-    state_schema = STATE_SCHEMA
-    batches = sorted(r["_batch"] for r in rows.select("_batch").distinct().collect())
-    applied = _markers(spark, os.path.join(root, "_applied"))
-    staged = _markers(spark, os.path.join(root, "_staged"))
-    done = 0
-    for k in batches:
-        if k in applied:
-            continue
-        if max_batches is not None and done >= max_batches:
-            break
-        staging_path = os.path.join(root, "staging", f"batch={k}")
-        if k not in staged:
-            latest = latest_per_loan(rows.filter(F.col("_batch") == k).drop("_batch")).withColumn(
-                "bucket", F.pmod(F.xxhash64("loan_id"), F.lit(buckets)).cast("int")
-            ).persist()
-            try:
-                touched = [r["bucket"] for r in latest.select("bucket").distinct().collect()]
-                current = _read_or_empty(spark, state_path, state_schema).filter(F.col("bucket").isin(touched))
-                merged = merge_versions(current.drop("bucket"), latest.drop("bucket")).withColumn(
-                    "bucket", F.pmod(F.xxhash64("loan_id"), F.lit(buckets)).cast("int")
-                )
-                merged.repartition(len(touched), "bucket").write.mode("overwrite").partitionBy("bucket").parquet(staging_path)
-            finally:
-                latest.unpersist()
-            _mark(spark, os.path.join(root, "_staged"), k)
-        redo = spark.read.schema(state_schema).parquet(staging_path)
-        redo.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(state_path)
-        _mark(spark, os.path.join(root, "_applied"), k)
-        done += 1
-    return done
+    rows = written(accepted_rows(loan_book, products, branches).withColumn("_batch", batch_of("extract_ts", batch_days)), "accepted_versions")
+    checksum = F.sum(F.xxhash64(*BOOK_COLUMNS).cast("decimal(38,0)"))
+    now = {r["_batch"]: f"{r.n}:{r.checksum}" for r in rows.groupBy("_batch").agg(F.count(F.lit(1)).alias("n"), checksum.alias("checksum")).collect()}
+    log = _log(spark, root)
+    applied = log.notes()
+    due = sorted(k for k, note in now.items() if applied.get(k) != note)[:max_batches]
+    for k in due:
+        log.append(k, latest_per_loan(rows.filter(F.col("_batch") == k)), now[k])
+    return len(due)
 
 
 def merged_fact(spark: SparkSession, root: str, products: DataFrame) -> DataFrame:
     """Fact rows of every loan with an accepted, unconflicted latest version."""
-    state = spark.read.parquet(os.path.join(root, "state")).filter(~F.col("conflict"))
+    state = _log(spark, root).read().filter(~F.col("conflict"))
     return fact_loan_payments(state.select(*BOOK_COLUMNS), products)

@@ -12,9 +12,9 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
 from ..functions.exact import nan_to_null
 from ..functions.labels import canonical_status, label_key
@@ -32,9 +32,7 @@ CALENDAR_START, CALENDAR_END = "2022-01-01", "2024-12-31"
 @dataclass
 class StagedBook:
     judged: DataFrame
-    """Each loan's winning row with canonical labels and `reason` (NULL if accepted)."""
-    conflicts: DataFrame
-    """Distinct rows of loans whose latest versions disagree."""
+    """The latest rows of each loan with canonical labels and `reason` (NULL if accepted)."""
 
     @property
     def accepted(self) -> DataFrame:
@@ -44,11 +42,10 @@ class StagedBook:
     @property
     def rejected(self) -> DataFrame:
         """Rejected rows with the source columns as read and a `reason`."""
-        failed = self.judged.filter(F.col("reason").isNotNull()).select(
+        return self.judged.filter(F.col("reason").isNotNull()).select(
             *[F.col(f"_raw_{c}").alias(c) if c in ("product_type", "loan_status") else F.col(c) for c in BOOK_COLUMNS],
             "reason",
         )
-        return failed.unionByName(self.conflicts.withColumn("reason", F.lit("conflicting_latest_versions")))
 
 
 def without_nan(df: DataFrame, cols=DOUBLE_COLUMNS) -> DataFrame:
@@ -96,7 +93,10 @@ def judge_book_rows(rows: DataFrame, products: DataFrame, branches: DataFrame) -
         .join(known_branches, "branch_id", "left")
         .withColumn("_status", canonical_status("loan_status"))
     )
-    return judged.withColumn("reason", first_failure(book_rules(BOOK_COLUMNS))).select(
+    rules = book_rules(BOOK_COLUMNS)
+    if "_conflict" in rows.columns:
+        rules = [("conflicting_latest_versions", "_conflict"), *rules]
+    return judged.withColumn("reason", first_failure(rules)).select(
         *[c for c in BOOK_COLUMNS if c not in ("product_type", "loan_status")],
         F.col("_canonical_product").alias("product_type"),
         F.col("_status").alias("loan_status"),
@@ -109,21 +109,28 @@ def judge_book_rows(rows: DataFrame, products: DataFrame, branches: DataFrame) -
 def stage_book(loan_book: DataFrame, products: DataFrame, branches: DataFrame) -> StagedBook:
     raw = without_nan(loan_book.select(*BOOK_COLUMNS))
     versions = latest_versions(raw, ["loan_id"], "extract_ts")
-    return StagedBook(judge_book_rows(versions.winners, products, branches), versions.conflicts)
+    return StagedBook(judge_book_rows(versions.latest, products, branches))
 
 
-def write_staged_book(staged: StagedBook, book_path: str, quarantine_path: str) -> None:
-    """Write the staged book and its quarantine from one pass; a rerun replaces both."""
-    judged = staged.judged.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        StagedBook(judged, staged.conflicts).accepted.write.mode("overwrite").parquet(book_path)
-        StagedBook(judged, staged.conflicts).rejected.write.mode("overwrite").parquet(quarantine_path)
-    finally:
-        judged.unpersist()
+def write_staged_book(staged: StagedBook, path: str) -> None:
+    """Write accepted and rejected rows in one pass, in a folder for each."""
+    staged.judged.withColumn("accepted", F.col("reason").isNull()).write.partitionBy("accepted").parquet(path)
 
 
-def read_staged_book(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(schemas.LOAN_BOOK).parquet(path)
+def read_staged_book(spark: SparkSession, path: str) -> StagedBook:
+    """The written book; reading accepted rows touches neither the rejected ones nor unused columns."""
+    schema = StructType([*schemas.LOAN_BOOK.fields, *(StructField(c, StringType()) for c in ("_raw_product_type", "_raw_loan_status", "reason")),
+                         StructField("accepted", BooleanType())])
+    rows = spark.read.schema(schema).parquet(path)
+    return PublishedBook(rows)
+
+
+class PublishedBook(StagedBook):
+    """A staged book read from its table, where a folder separates accepted rows."""
+
+    @property
+    def accepted(self) -> DataFrame:
+        return self.judged.filter("accepted").select(*BOOK_COLUMNS)
 
 
 def quarantine_summary(staged: StagedBook) -> DataFrame:

@@ -192,21 +192,21 @@ class StarAuditFailed(RuntimeError):
 
 
 def publish_star(spark: SparkSession, star: Star, root: str) -> str:
-    """Audit the star and, only if every count is 0, publish all five tables.
+    """Write the five tables, audit what was written and publish it only if every count is 0.
 
-    Each publication is a new version folder under `root`; a one-row entry
-    appended to `root/_versions` names it once all five tables are written, so
-    readers switch to a complete refresh at once and a failed run publishes
-    nothing. Returns the version folder.
+    Each attempt is a new version folder under `root`; a one-row entry appended
+    to `root/_versions` names it once the audit is clean, so readers switch to a
+    complete refresh at once and a failed run publishes nothing. Returns the
+    version folder.
     """
-    failures = star_integrity(star).filter(F.col("violations") > 0).limit(100).collect()
-    if failures:
-        detail = ", ".join(f"{r.table_name}.{r.rule}={r.violations}" for r in failures)
-        raise StarAuditFailed(f"star audit failed: {detail}")
     version = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ") + "-" + uuid.uuid4().hex[:8]
     folder = os.path.join(root, f"version={version}")
     for name, df in star.tables().items():
         df.write.mode("overwrite").parquet(os.path.join(folder, name))
+    failures = star_integrity(_read_star(spark, folder)).filter(F.col("violations") > 0).collect()
+    if failures:
+        detail = ", ".join(f"{r.table_name}.{r.rule}={r.violations}" for r in failures)
+        raise StarAuditFailed(f"star audit failed: {detail}")
     spark.createDataFrame([(version, folder)], "version string, folder string").coalesce(1).write.mode(
         "append"
     ).parquet(os.path.join(root, "_versions"))
@@ -216,6 +216,9 @@ def publish_star(spark: SparkSession, star: Star, root: str) -> str:
 def published_star(spark: SparkSession, root: str) -> Star:
     """The latest complete publication under `root`."""
     latest = spark.read.parquet(os.path.join(root, "_versions")).orderBy(F.col("version").desc()).first()
-    folder = latest["folder"]
+    return _read_star(spark, latest["folder"])
+
+
+def _read_star(spark: SparkSession, folder: str) -> Star:
     return Star(*[spark.read.parquet(os.path.join(folder, name)) for name in STAR_TABLES])
 

@@ -38,11 +38,12 @@ def emi_amount(book: DataFrame) -> DataFrame:
     return book.select("loan_id", annuity_emi("loan_amount", "interest_rate", "tenure_months").alias("emi_computed"))
 
 
-def emi_mismatch_check(book: DataFrame, tolerance: float = 0.01) -> DataFrame:
+def emi_mismatch_check(book: DataFrame, tolerance: str = "0.01") -> DataFrame:
     """Loans whose keyed EMI differs from the annuity by more than `tolerance`."""
     x = book.select("loan_id", "emi_amount", annuity_emi("loan_amount", "interest_rate", "tenure_months").alias("emi_computed"))
     diff = F.col("emi_amount") - F.col("emi_computed")
-    return x.filter(F.col("emi_computed").isNotNull() & (F.abs(diff) > tolerance)).select(
+    exact = F.col("emi_amount").cast("decimal(24,6)") - F.col("emi_computed").cast("decimal(24,6)")
+    return x.filter(F.col("emi_computed").isNotNull() & (F.abs(exact) > F.lit(tolerance).cast("decimal(24,6)"))).select(
         "loan_id", "emi_amount", "emi_computed", diff.alias("difference")
     )
 

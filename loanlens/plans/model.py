@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from ..functions import ladder
 from ..functions.periods import months_between_labels
+from ..workspace import written
 
 FEATURES = (
     "dpd", "dpd_sq", "is_current", "is_sma0", "is_sma1", "is_sma2", "days_to_npa_sma2",
@@ -73,7 +74,7 @@ def loan_month_features(history: DataFrame) -> DataFrame:
 
 
 def npa_entry_model(history: DataFrame, holdout_months: int = 3, max_iter: int = 100) -> EntryModel:
-    feats = loan_month_features(history)
+    feats = written(loan_month_features(history), "npa_entry_features")
     months = [r[0] for r in history.select("year_month").distinct().orderBy(F.col("year_month").desc()).limit(holdout_months).collect()]
     cutoff = min(months) if months else None
     examples = feats.filter(F.col("next_month").isNotNull() & (F.col("dpd") < ladder.NPA_DPD)).withColumn(

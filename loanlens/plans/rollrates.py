@@ -163,6 +163,8 @@ def roll_rate_steady_state(spark: SparkSession, history: DataFrame, book: DataFr
             v = nxt
             break
         v = nxt
+    else:
+        raise ArithmeticError(f"the bucket mix still changes after {max_steps} months")
     return spark.createDataFrame([(b, float(v[i])) for i, b in enumerate(ladder.BUCKETS)], "dpd_bucket string, share double")
 
 

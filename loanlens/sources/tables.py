@@ -43,6 +43,9 @@ class LoanTables:
         self.spark = spark
         self.folder = folder
 
+    def path(self, name: str) -> str:
+        return _path(self.folder, name)
+
     @property
     def loan_book(self) -> DataFrame:
         return read_loan_book(self.spark, _path(self.folder, "loan_book"))
@@ -61,14 +64,14 @@ class LoanTables:
 
     @property
     def book(self) -> DataFrame:
-        """The staged book: one accepted row per loan."""
-        from ..operators.staging import stage_book
+        """The staged book, one accepted row per loan, read from its published table."""
+        from ..operators.published import staged_book
 
-        return stage_book(self.loan_book, self.products, self.branches).accepted
+        return staged_book(self).accepted
 
     @property
     def history(self) -> DataFrame:
-        """The staged history: one row per loan and due month."""
-        from ..operators.history import stage_history
+        """The staged history, one row per loan and due month, read from its published table."""
+        from ..operators.published import staged_history
 
-        return stage_history(self.loan_months, self.products).accepted
+        return staged_history(self).accepted

@@ -1,10 +1,9 @@
-"""Streaming aggregates kept in Spark's state store: NPA alerts and arrivals.
+"""Streaming reports over arriving snapshots: NPA alerts, and arrivals per day.
 
-Both are plain streaming aggregations in update mode: each micro-batch emits
-the aggregates of keys it changed, and `foreachBatch` upserts them into a
-table. There is no watermark, because a late or restated row must still
-count; the state holds one entry per key (an NPA loan, or a load day and
-branch), which grows with keys rather than rows.
+Each micro-batch is aggregated on its own and kept in a batch log; reading the
+report combines the batches. A late or restated row counts whenever it
+arrives, there is no growing streaming state, and a replayed micro-batch
+replaces its first attempt.
 """
 
 from __future__ import annotations
@@ -13,27 +12,24 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
+from ..batch_log import BatchLog
 from ..functions import ladder
 from ..functions.periods import micros_since_epoch, year_month
-from .history import snapshot_stream
-from .sinks import read_or_empty, upsert
+from .history import snapshot_stream, start_batches
 
-ALERT_BUCKETS = 64
 LATE_AFTER_DAYS = 30
 ALERT_SCHEMA = StructType([
     StructField("loan_id", StringType()),
     StructField("first_npa_month", StringType()),
     StructField("alert_loaded_at", TimestampNTZType()),
-    StructField("bucket", IntegerType()),
 ])
 ARRIVAL_SCHEMA = StructType([
     StructField("window_start", TimestampNTZType()),
     StructField("branch_id", StringType()),
     StructField("rows", LongType()),
     StructField("late_rows", LongType()),
-    StructField("load_month", StringType()),
 ])
 
 
@@ -62,37 +58,35 @@ def arrivals_by_day(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def start_npa_alerts(spark: SparkSession, source: str, root: str, files_per_batch: int | None = 1, available_now: bool = True):
-    path = os.path.join(root, "npa_alerts")
+def _first_alerts(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("loan_id").agg(F.min("first_npa_month").alias("first_npa_month"), F.min("alert_loaded_at").alias("alert_loaded_at"))
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("bucket", F.pmod(F.xxhash64("loan_id"), F.lit(ALERT_BUCKETS)).cast("int"))
-        upsert(rows, batch_id, path, ["loan_id"], "bucket", ALERT_SCHEMA)
 
-    q = npa_alerts(snapshot_stream(spark, source, files_per_batch)).writeStream.outputMode("update")
-    q = q.foreachBatch(write).option("checkpointLocation", os.path.join(root, "_checkpoint_npa_alerts"))
-    q = q.trigger(availableNow=True) if available_now else q.trigger(processingTime="1 minute")
-    return q.start()
+def _summed_arrivals(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("window_start", "branch_id").agg(F.sum("rows").alias("rows"), F.sum("late_rows").alias("late_rows"))
 
 
-def read_npa_alerts(spark: SparkSession, root: str) -> DataFrame:
-    return read_or_empty(spark, os.path.join(root, "npa_alerts"), ALERT_SCHEMA).select("loan_id", "first_npa_month", "alert_loaded_at")
+def _alert_log(spark: SparkSession, root: str) -> BatchLog:
+    return BatchLog(spark, os.path.join(root, "npa_alerts"), ALERT_SCHEMA, _first_alerts)
 
 
-def start_arrivals_by_day(spark: SparkSession, source: str, root: str, files_per_batch: int | None = 1, available_now: bool = True):
-    path = os.path.join(root, "arrivals_by_day")
+def _arrival_log(spark: SparkSession, root: str) -> BatchLog:
+    return BatchLog(spark, os.path.join(root, "arrivals_by_day"), ARRIVAL_SCHEMA, _summed_arrivals)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("load_month", F.date_format("window_start", "yyyy-MM"))
-        upsert(rows, batch_id, path, ["window_start", "branch_id"], "load_month", ARRIVAL_SCHEMA)
 
-    q = arrivals_by_day(snapshot_stream(spark, source, files_per_batch)).writeStream.outputMode("update")
-    q = q.foreachBatch(write).option("checkpointLocation", os.path.join(root, "_checkpoint_arrivals"))
-    q = q.trigger(availableNow=True) if available_now else q.trigger(processingTime="1 minute")
-    return q.start()
+def start_npa_alerts(spark: SparkSession, source: str, root: str, files_per_batch: int | None = 1, available_now: bool = True):
+    return start_batches(snapshot_stream(spark, source, files_per_batch), os.path.join(root, "_checkpoint_npa_alerts"), available_now,
+                         lambda batch, batch_id: _alert_log(spark, root).append(batch_id, npa_alerts(batch)))
+
+
+def read_npa_alerts(spark: SparkSession, root: str) -> DataFrame:
+    return _alert_log(spark, root).read()
+
+
+def start_arrivals_by_day(spark: SparkSession, source: str, root: str, files_per_batch: int | None = 1, available_now: bool = True):
+    return start_batches(snapshot_stream(spark, source, files_per_batch), os.path.join(root, "_checkpoint_arrivals"), available_now,
+                         lambda batch, batch_id: _arrival_log(spark, root).append(batch_id, arrivals_by_day(batch)))
 
 
 def read_arrivals_by_day(spark: SparkSession, root: str) -> DataFrame:
-    return read_or_empty(spark, os.path.join(root, "arrivals_by_day"), ARRIVAL_SCHEMA).select(
-        "window_start", "branch_id", "rows", "late_rows"
-    )
+    return _arrival_log(spark, root).read()

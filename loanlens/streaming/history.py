@@ -1,57 +1,26 @@
 """The loan-by-month history, maintained continuously from arriving snapshots.
 
-Every micro-batch is first kept as delivered in a landing table partitioned by
-batch id and due month; then each due month the batch touches is staged again
-from all landed rows of that month (latest load wins, copies count once,
-conflicting or DPD-less months quarantined) and replaces that month in the
-history table. A late row therefore corrects its own month however late it
-arrives, no watermark drops anything, and replaying a batch rewrites the same
-files.
-
-Alongside the history, per-month delinquency is refreshed for the same
-months, so past months are corrected as late and restated rows arrive.
+Every micro-batch is reduced to the rows loaded last for each loan and month,
+ties included, and kept in a batch log. Reading the history applies the
+staging rules to the combined batches: the latest load wins, copies count
+once, conflicting or DPD-less months are quarantined. A late row therefore
+corrects its own month however late it arrives, and no watermark drops
+anything. Monthly delinquency is computed from the history as it stands.
 """
 
 from __future__ import annotations
 
 import os
-from dataclasses import dataclass
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
+from ..batch_log import BatchLog
 from ..functions.exact import money_sum, money_sum_or_zero, pct
-from ..functions.periods import year_month
-from ..operators.history import HISTORY_COLUMNS, by_month, stage_history
+from ..operators.history import SNAPSHOT_COLUMNS, latest_snapshots, stage_history
 from ..sources import schemas
 
-LANDING_SCHEMA = StructType([*schemas.LOAN_MONTHS.fields, StructField("batch", StringType()), StructField("year_month", StringType())])
-HISTORY_TABLE_SCHEMA = StructType(
-    [*[f for f in schemas.LOAN_MONTHS.fields], StructField("reason", StringType()), StructField("year_month", StringType())]
-)
-
-
-@dataclass
-class HistoryTables:
-    root: str
-
-    @property
-    def landing(self) -> str:
-        return os.path.join(self.root, "landing")
-
-    @property
-    def history(self) -> str:
-        return os.path.join(self.root, "history")
-
-    @property
-    def delinquency(self) -> str:
-        return os.path.join(self.root, "monthly_delinquency")
-
-    @property
-    def checkpoint(self) -> str:
-        return os.path.join(self.root, "_checkpoint")
-
 
 def snapshot_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
     """The snapshot files under `source` as a stream, read with the declared schema."""
@@ -61,6 +30,12 @@ def snapshot_stream(spark: SparkSession, source: str, files_per_batch: int | Non
     return reader.parquet(source)
 
 
+def start_batches(stream: DataFrame, checkpoint: str, available_now: bool, apply: Callable[[DataFrame, int], None]):
+    """Run `apply` on every micro-batch: all that have arrived, or one a minute from now on."""
+    writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")).start()
+
+
 def monthly_delinquency(history: DataFrame) -> DataFrame:
     """Per history month: loan-months, delinquent ones, delinquency rate and value-based PAR."""
     d = F.col("dpd")
@@ -76,55 +51,29 @@ def monthly_delinquency(history: DataFrame) -> DataFrame:
     )
 
 
-def apply_batch(batch: DataFrame, batch_id: int, tables: HistoryTables, products: DataFrame) -> list[str]:
-    """Land one micro-batch and restage the months it touches; returns those months."""
-    spark = batch.sparkSession
-    landed = batch.withColumn("year_month", year_month("due_date")).withColumn("batch", F.lit(str(batch_id))).repartition("year_month")
-    landed.write.mode("overwrite").partitionBy("year_month").parquet(os.path.join(tables.landing, f"batch={batch_id}"))
-    months = [r[0] for r in spark.read.parquet(os.path.join(tables.landing, f"batch={batch_id}")).select("year_month").distinct().collect()]
-    if not months:
-        return months
-    rows = spark.read.schema(LANDING_SCHEMA).parquet(tables.landing).filter(F.col("year_month").isin(months))
-    staged = stage_history(rows.select(*[f.name for f in schemas.LOAN_MONTHS.fields]), products)
-    judged = staged.judged.unionByName(staged.conflicts.withColumn("reason", F.lit("conflicting_latest_versions")))
-    table = by_month(judged.select(*[f.name for f in HISTORY_TABLE_SCHEMA.fields]))
-    table.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("year_month").parquet(tables.history)
-    accepted = read_history_table(spark, tables.history).filter(F.col("year_month").isin(months))
-    monthly_delinquency(accepted).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-        "year_month"
-    ).parquet(tables.delinquency)
-    return months
-
-
-def read_history_table(spark: SparkSession, path: str) -> DataFrame:
-    """Accepted loan-months of a maintained history, in history column order."""
-    return (
-        spark.read.schema(HISTORY_TABLE_SCHEMA).parquet(path)
-        .filter(F.col("reason").isNull())
-        .select(*HISTORY_COLUMNS)
-    )
+def _latest(rows: DataFrame) -> DataFrame:
+    return latest_snapshots(rows).select(*SNAPSHOT_COLUMNS)
 
 
-def start_history_stream(
-    spark: SparkSession,
-    source: str,
-    root: str,
-    products: DataFrame,
-    files_per_batch: int | None = 1,
-    available_now: bool = True,
-):
-    """Start the stream that maintains the history (and monthly delinquency) under `root`."""
-    tables = HistoryTables(root)
-    stream = snapshot_stream(spark, source, files_per_batch)
-    writer = stream.writeStream.foreachBatch(lambda df, bid: apply_batch(df, bid, tables, products)).option(
-        "checkpointLocation", tables.checkpoint
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+def _log(spark: SparkSession, root: str) -> BatchLog:
+    return BatchLog(spark, os.path.join(root, "snapshots"), schemas.LOAN_MONTHS, _latest)
 
 
-def read_monthly_delinquency(spark: SparkSession, root: str) -> DataFrame:
-    """Per-month delinquency maintained beside the history."""
-    return spark.read.parquet(HistoryTables(root).delinquency).select(
-        "year_month", "loan_months", "delinquent", "delinquency_rate_pct", "par_pct"
-    )
+def apply_batch(batch: DataFrame, batch_id: int, root: str) -> None:
+    _log(batch.sparkSession, root).append(batch_id, _latest(batch))
+
+
+def read_history(spark: SparkSession, root: str, products: DataFrame) -> DataFrame:
+    """Accepted loan-months of the maintained history, in history column order."""
+    return stage_history(_log(spark, root).read(), products).accepted
+
+
+def start_history_stream(spark: SparkSession, source: str, root: str, files_per_batch: int | None = 1, available_now: bool = True):
+    """Start the stream that maintains the history under `root`."""
+    return start_batches(snapshot_stream(spark, source, files_per_batch), os.path.join(root, "_checkpoint"), available_now,
+                         lambda batch, batch_id: apply_batch(batch, batch_id, root))
+
+
+def read_monthly_delinquency(spark: SparkSession, root: str, products: DataFrame) -> DataFrame:
+    """Per-month delinquency of the maintained history."""
+    return monthly_delinquency(read_history(spark, root, products))

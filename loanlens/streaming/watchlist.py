@@ -1,15 +1,12 @@
 """The SMA-2 watchlist, kept current per loan as snapshots stream in.
 
-State lives in a table of loan-month versions partitioned by a hash bucket of
-loan_id: for each loan and due month, the latest load time seen, the smallest
-and largest row fingerprint at that time, and the winning row's DPD and
-branch. Each micro-batch is reduced to the same shape, merged into the buckets
-it touches (later load wins; equal load times widen the fingerprint range, so
-a conflict is never hidden), and the watchlist rows of those buckets are
-recomputed from the merged state: a loan is listed when its latest valid month
-(no conflicting versions, DPD present) is at 61-90 DPD. A restatement or a
-later month that takes a loan out of range removes it. All of it is Spark SQL;
-writes are idempotent per batch id, so a replayed batch changes nothing.
+Each micro-batch is reduced to loan-month versions: per loan and due month the
+latest load time seen, the smallest and largest row fingerprint at that time,
+and the winning row's DPD and branch. Versions are kept in a batch log and
+combined when the list is read (the later load wins; equal load times widen
+the fingerprint range, so a conflict is never hidden). A loan is listed when
+its latest valid month (no conflicting versions, DPD present) is at 61-90 DPD,
+so a restatement or a later month out of that range removes it.
 """
 
 from __future__ import annotations
@@ -20,13 +17,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
+from ..batch_log import BatchLog
 from ..functions import ladder
 from ..functions.periods import micros_since_epoch, year_month
 from ..sources import schemas
-from .history import snapshot_stream
-from .sinks import read_or_empty, replace_partitions
+from .history import snapshot_stream, start_batches
 
-WATCH_BUCKETS = 64
 STATE_SCHEMA = StructType([
     StructField("loan_id", StringType()),
     StructField("year_month", StringType()),
@@ -35,19 +31,7 @@ STATE_SCHEMA = StructType([
     StructField("fp_hi", StringType()),
     StructField("dpd", IntegerType()),
     StructField("branch_id", StringType()),
-    StructField("bucket", IntegerType()),
 ])
-TABLE_SCHEMA = StructType([
-    StructField("loan_id", StringType()),
-    StructField("year_month", StringType()),
-    StructField("dpd", IntegerType()),
-    StructField("branch_id", StringType()),
-    StructField("bucket", IntegerType()),
-])
-
-
-def _bucket(col: str = "loan_id"):
-    return F.pmod(F.xxhash64(col), F.lit(WATCH_BUCKETS)).cast("int")
 
 
 def loan_month_versions(snapshots: DataFrame) -> DataFrame:
@@ -70,24 +54,11 @@ def loan_month_versions(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def merge_versions(state: DataFrame, batch: DataFrame) -> DataFrame:
-    """Combine two version sets per loan and month: the later load wins, equal loads widen the range."""
-    s = state.select("loan_id", "year_month", *[F.col(c).alias(f"s_{c}") for c in ("loaded", "fp_lo", "fp_hi", "dpd", "branch_id")])
-    b = batch.select("loan_id", "year_month", *[F.col(c).alias(f"b_{c}") for c in ("loaded", "fp_lo", "fp_hi", "dpd", "branch_id")])
-    j = s.join(b, ["loan_id", "year_month"], "full_outer")
-    take_b = F.col("s_loaded").isNull() | (F.col("b_loaded") > F.col("s_loaded"))
-    same = F.col("b_loaded") == F.col("s_loaded")
-    lo = F.when(take_b, F.col("b_fp_lo")).when(same, F.least("s_fp_lo", "b_fp_lo")).otherwise(F.col("s_fp_lo"))
-    hi = F.when(take_b, F.col("b_fp_hi")).when(same, F.greatest("s_fp_hi", "b_fp_hi")).otherwise(F.col("s_fp_hi"))
-    b_wins_tie = same & (F.col("b_fp_lo") < F.col("s_fp_lo"))
-    pick = take_b | b_wins_tie
-    return j.select(
-        "loan_id", "year_month",
-        F.when(take_b, F.col("b_loaded")).otherwise(F.col("s_loaded")).alias("loaded"),
-        lo.alias("fp_lo"), hi.alias("fp_hi"),
-        F.when(pick, F.col("b_dpd")).otherwise(F.col("s_dpd")).alias("dpd"),
-        F.when(pick, F.col("b_branch_id")).otherwise(F.col("s_branch_id")).alias("branch_id"),
-    )
+def combine_versions(rows: DataFrame) -> DataFrame:
+    """One version per loan and month from those of several batches."""
+    low = F.struct((-F.col("loaded")).alias("k"), "fp_lo", "dpd", "branch_id")
+    return rows.groupBy("loan_id", "year_month").agg(F.max(F.struct("loaded", "fp_hi")).alias("hi"), F.min(low).alias("lo")).select(
+        "loan_id", "year_month", "hi.loaded", "lo.fp_lo", "hi.fp_hi", "lo.dpd", "lo.branch_id")
 
 
 def watchlist_from_state(state: DataFrame) -> DataFrame:
@@ -99,43 +70,22 @@ def watchlist_from_state(state: DataFrame) -> DataFrame:
     ).filter(ladder.is_sma2("dpd"))
 
 
+def _log(spark: SparkSession, root: str) -> BatchLog:
+    return BatchLog(spark, os.path.join(root, "loan_month_versions"), STATE_SCHEMA, combine_versions)
+
+
 def apply_batch(batch: DataFrame, batch_id: int, root: str) -> None:
-    spark = batch.sparkSession
-    state_path, list_path = os.path.join(root, "loan_month_versions"), os.path.join(root, "sma2_watchlist")
-    incoming = loan_month_versions(batch).withColumn("bucket", _bucket()).persist()
-    try:
-        touched = [r[0] for r in incoming.select("bucket").distinct().collect()]
-        if not touched:
-            return
-        current = read_or_empty(spark, state_path, STATE_SCHEMA).filter(F.col("bucket").isin(touched))
-        merged = merge_versions(current.drop("bucket"), incoming.drop("bucket")).withColumn("bucket", _bucket())
-        staging = os.path.join(root, "_staging", f"batch={batch_id}")
-        merged.repartition(len(touched), "bucket").write.mode("overwrite").partitionBy("bucket").parquet(staging)
-    finally:
-        incoming.unpersist()
-    staged = spark.read.schema(STATE_SCHEMA).parquet(staging)
-    replace_partitions(staged, state_path, "bucket")
-    listed = watchlist_from_state(staged.drop("bucket")).withColumn("bucket", _bucket())
-    # every touched bucket is rewritten, also when none of its loans is listed any more
-    empty_buckets = spark.createDataFrame([(b,) for b in touched], "bucket int").join(listed.select("bucket").distinct(), "bucket", "left_anti")
-    placeholders = empty_buckets.select(
-        F.lit(None).cast("string").alias("loan_id"), F.lit(None).cast("string").alias("year_month"),
-        F.lit(None).cast("int").alias("dpd"), F.lit(None).cast("string").alias("branch_id"), "bucket",
-    )
-    replace_partitions(listed.select(*TABLE_SCHEMA.fieldNames()).unionByName(placeholders), list_path, "bucket")
+    _log(batch.sparkSession, root).append(batch_id, loan_month_versions(batch))
 
 
 def start_sma2_watchlist(spark: SparkSession, source: str, root: str, files_per_batch: int | None = 1, available_now: bool = True):
-    q = snapshot_stream(spark, source, files_per_batch).writeStream.foreachBatch(lambda df, bid: apply_batch(df, bid, root))
-    q = q.option("checkpointLocation", os.path.join(root, "_checkpoint_watchlist"))
-    q = q.trigger(availableNow=True) if available_now else q.trigger(processingTime="1 minute")
-    return q.start()
+    return start_batches(snapshot_stream(spark, source, files_per_batch), os.path.join(root, "_checkpoint_watchlist"), available_now,
+                         lambda batch, batch_id: apply_batch(batch, batch_id, root))
 
 
 def read_sma2_watchlist(spark: SparkSession, root: str) -> DataFrame:
     """Loans on the list: latest valid month at 61-90 DPD, with urgency."""
-    rows = read_or_empty(spark, os.path.join(root, "sma2_watchlist"), TABLE_SCHEMA).filter(F.col("loan_id").isNotNull())
     days = ladder.days_to_npa("dpd")
-    return rows.select(
+    return watchlist_from_state(_log(spark, root).read()).select(
         "loan_id", "year_month", "dpd", days.alias("days_to_npa"), ladder.urgency_tier(days).alias("urgency_tier"), "branch_id"
     )

@@ -55,9 +55,9 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", support: float = SUPPORT) -> DataFrame:
     """The documents that `exact_duplicates` keeps, with all their columns.
 
-    The dropped rows are usually few, so the join tests against them and Spark
-    can broadcast them when they are small. Rows repeating the kept id and text
-    are reduced to one.
+    The dropped rows may be too many to broadcast, so the documents are shuffled
+    to them once, unsorted, whatever their number. Rows repeating the kept id
+    and text are reduced to one.
     """
     found = exact_duplicates(docs, id_col, text_col, support)
     found = found.select(F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_digest"), "kept",
@@ -65,5 +65,8 @@ def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     found = written(found.filter(~F.col("kept")).distinct(), "dropped_duplicates")
     tagged = docs.withColumn("_digest_of_text", text_digest(text_col))
     match = F.col(id_col).eqNullSafe(F.col("_id")) & (F.col("_digest_of_text") == F.col("_digest"))
-    repeated = tagged.join(found.filter("_is_last"), match, "left_semi").dropDuplicates([id_col, "_digest_of_text"])
-    return tagged.join(found, match, "left_anti").unionByName(repeated).drop("_digest_of_text")
+    kept = tagged.join(found.hint("shuffle_hash"), match, "left_anti")
+    repeated = found.filter("_is_last")
+    if not repeated.isEmpty():
+        kept = kept.unionByName(tagged.join(repeated.hint("shuffle_hash"), match, "left_semi").dropDuplicates([id_col, "_digest_of_text"]))
+    return kept.drop("_digest_of_text")

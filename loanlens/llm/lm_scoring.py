@@ -41,8 +41,10 @@ LANGUAGE_SHARE = 1 / 16
 COMMON_SHARE = 2.0**-17
 #: Counts taken from every seen byte of a context and given to the escape.
 DISCOUNT = 0.5
+#: A language this many powers of ten behind after a text's common words is left out of the average.
+NEGLIGIBLE = 12
 #: Entries a task holds before it passes them on or starts afresh.
-HELD = 1_000_000
+HELD = 500_000
 
 SCORED = "struct<n_tokens: bigint, score: double, n_common: bigint, common_log: double, rare: array<struct<word: binary, n: bigint>>>"
 _RARE = [pa.field("word", pa.binary()), pa.field("n", pa.int64())]
@@ -136,26 +138,25 @@ class Trie:
         return lost - log10(256)
 
     def word(self, word: bytes) -> float:
-        spelled = b" " + word + b" "
-        return sum(self.of(spelled[max(0, end - self.order - 1):end]) for end in range(2, len(spelled) + 1))
+        spelled, total = b" " + word + b" ", 0.0
+        for end in range(2, len(spelled) + 1):
+            gram = spelled[max(0, end - self.order - 1):end]
+            known = self.log.get(gram)
+            total += self.of(gram) if known is None else known
+        return total
 
 
 class _Costs(dict):
-    """Row numbers of words in a table of their costs, filled as words appear.
-
-    A row holds the log10 probability under each trie, then 1 and the log10 of
-    the smoothed count if the word is common, or two zeros.
-    """
+    """Log10 probabilities of words under one trie, filled as words appear."""
 
-    def __init__(self, tries: list[Trie], common: dict[bytes, int]):
-        self.tries, self.common = tries, common
-        self.table = np.zeros((HELD, len(tries) + 2))
+    def __init__(self, trie: Trie):
+        self.trie = trie
 
-    def __missing__(self, word: bytes) -> int:
-        n = self.common.get(word)
-        self.table[len(self)] = [*(t.word(word) for t in self.tries), *((0, 0) if n is None else (1, log10(n + 0.1)))]
-        self[word] = len(self)
-        return self[word]
+    def __missing__(self, word: bytes) -> float:
+        if len(self) >= HELD:
+            self.clear()
+        self[word] = cost = self.trie.word(word)
+        return cost
 
 
 def _scorer(spark, tries: list[Trie], weights: list[float], common: dict[bytes, int]):
@@ -164,27 +165,21 @@ def _scorer(spark, tries: list[Trie], weights: list[float], common: dict[bytes,
     @F.arrow_udf(SCORED)
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tries, prior, common = shared.value
-        costs = _Costs(tries, common)
+        base, by_trie = {w: log10(n + 0.1) for w, n in common.items()}, [_Costs(t) for t in tries]
         for texts in batches:
             sums, words, counts, ends = [], [], [], [0]
             for text in texts.cast(pa.binary()):
                 found = tokens(text.as_py())
-                total, known, log, by_trie = 0, 0, 0.0, prior.copy()
-                items = list(found)
-                for at in range(0, len(items), HELD // 2):
-                    part = items[at:at + HELD // 2]
-                    if len(costs) + len(part) > HELD:
-                        costs.clear()
-                    rows = costs.table[[costs[w] for w in part]]
-                    n = np.fromiter((found[w] for w in part), np.int64, len(part))
-                    sum_ = n @ rows
-                    by_trie += sum_[:-2]
-                    total, known, log = total + int(n.sum()), known + int(sum_[-2]), log + sum_[-1]
-                    for k in np.flatnonzero(rows[:, -2] == 0).tolist():
-                        words.append(part[k])
-                        counts.append(int(n[k]))
-                best = by_trie.max()
-                sums.append((total, best + log10((10 ** (by_trie - best)).sum()), known, log))
+                known = [(w, n) for w, n in found.items() if w in base]
+                rare = [(w, n) for w, n in found.items() if w not in base]
+                logs = [start + sum(n * costs[w] for w, n in known) for start, costs in zip(prior, by_trie)]
+                best = max(logs)
+                logs = [log + sum(n * costs[w] for w, n in rare) for log, costs in zip(logs, by_trie) if log > best - NEGLIGIBLE]
+                best = max(logs)
+                sums.append((found.total(), best + log10(sum(10 ** (log - best) for log in logs)),
+                             sum(n for _, n in known), sum(n * base[w] for w, n in known)))
+                words += [w for w, _ in rare]
+                counts += [n for _, n in rare]
                 ends.append(len(words))
             rare = pa.StructArray.from_arrays([pa.array(words, pa.binary()), pa.array(counts, pa.int64())], fields=_RARE)
             columns = list(zip(*sums)) or [[]] * 4

@@ -32,7 +32,7 @@ THRESHOLD = 0.7
 #: Lengths of the word beginnings that can be insult stems.
 STEMS = range(3, 9)
 #: Lower bound of a stem's log odds for toxic documents, and the share of toxic documents it must occur in.
-STEM_ODDS, STEM_SHARE = 2.5, 0.005
+STEM_ODDS, STEM_SHARE = 1.5, 0.005
 
 #: Function words of English, German, French and Spanish, by symbol.
 WORDS = {
@@ -214,7 +214,8 @@ def learn(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
               .agg(F.sum(F.when(F.col("toxic") == 1, F.col("n")).otherwise(0)).alias("a"), F.sum(F.when(F.col("toxic") == 0, F.col("n")).otherwise(0)).alias("b")))
     odds = F.log(F.col("a") / n[1]) - F.log((F.col("b") + 1) / n[0]) - 2 * F.sqrt(1 / F.col("a") + 1 / (F.col("b") + 1))
     found = counts.filter(F.col("a") >= max(3, STEM_SHARE * n[1])).withColumn("odds", odds).filter(F.col("odds") > STEM_ODDS)
-    model = Model({r.stem: r.odds for r in found.select("stem", "odds").collect()}, [])
+    # squared, so that many doubtful stems weigh less than one certain insult
+    model = Model({r.stem: r.odds**2 for r in found.select("stem", "odds").collect()}, [])
 
     rows = texts.select("toxic", model.features("text", docs.sparkSession).alias("f")).select("toxic", "f.*").toPandas()
     y = rows["toxic"].to_numpy(float)

@@ -1,0 +1,67 @@
+"""Incremental tables lose nothing when a write stops, and pick up late and changed rows."""
+
+from __future__ import annotations
+
+import os
+
+import pytest
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
+
+from loanlens import jobs, workspace
+from loanlens.batch_log import BatchLog
+from loanlens.operators import merge, published
+from loanlens.sources.tables import LoanTables
+
+from .conftest import data_dir
+
+SCHEMA = StructType([StructField("k", LongType()), StructField("v", LongType())])
+
+
+def new_log(spark) -> BatchLog:
+    return BatchLog(spark, workspace.scratch_path(spark, "log"), SCHEMA, lambda rows: rows.groupBy("k").agg(F.sum("v").alias("v")))
+
+
+def test_stopped_and_replayed_batches(spark, monkeypatch):
+    log, rows = new_log(spark), lambda v: spark.createDataFrame([(1, v), (2, v)], SCHEMA)
+    assert log.read().count() == 0
+    log.append(0, rows(1))
+    with monkeypatch.context() as m:  # stop after the rows are written, before the commit
+        m.setattr("loanlens.batch_log.time.time_ns", lambda: (_ for _ in ()).throw(KeyboardInterrupt()))
+        with pytest.raises(KeyboardInterrupt):
+            log.append(1, rows(10))
+    assert {r.k: r.v for r in log.read().collect()} == {1: 1, 2: 1}
+    for _ in range(2):
+        log.append(1, rows(10))
+    log.compact()
+    log.append(2, rows(100))
+    assert {r.k: r.v for r in log.read().collect()} == {1: 111, 2: 111}
+    assert len(log.live()) == 2
+
+
+def test_merge_applies_corrections_and_new_loans_of_an_applied_period(spark):
+    t = LoanTables(spark, data_dir("sf0.001"))
+    root = workspace.scratch_path(spark, "merge")
+    good = merge.accepted_rows(t.loan_book, t.products, t.branches).dropDuplicates(["loan_id"]).orderBy("loan_id").limit(3)
+    rows = workspace.written(good.withColumn("extract_ts", F.lit("2024-05-06 01:00:00").cast("timestamp_ntz")), "book")
+    first = rows.orderBy("loan_id").limit(2)
+    later = rows.withColumns({"extract_ts": F.lit("2024-05-07 01:00:00").cast("timestamp_ntz"), "dpd": F.lit(77)})
+    assert merge.merge_in_batches(spark, first, t.products, t.branches, root) == 1
+    assert merge.merge_in_batches(spark, first, t.products, t.branches, root) == 0
+    assert merge.merge_in_batches(spark, first.unionByName(later), t.products, t.branches, root) == 1
+    assert [r.dpd for r in merge.merged_fact(spark, root, t.products).collect()] == [77] * 3
+
+
+def test_reports_read_the_published_book_until_an_input_changes(spark):
+    folder = workspace.scratch_path(spark, "inputs")
+    for name in ("loan_book", "product_master", "branch_master"):
+        spark.read.parquet(os.path.join(data_dir("sf0.001"), f"{name}.parquet")).write.parquet(f"{folder}/{name}.parquet")
+    before = published.staged_book(LoanTables(spark, folder)).accepted
+    report = jobs.dpd_bucket_summary(spark, folder)
+    plan = report._jdf.queryExecution().executedPlan().toString()
+    scans = [line for line in plan.splitlines() if "ReadSchema" in line]
+    assert scans and all("struct<loan_amount:double,dpd:int>" in line for line in scans)
+    assert "loan_id" not in plan
+    n = before.count()
+    spark.read.parquet(f"{folder}/loan_book.parquet").withColumn("loan_id", F.concat("loan_id", F.lit("x"))).write.mode("append").parquet(f"{folder}/loan_book.parquet")
+    assert jobs.dpd_bucket_summary(spark, folder).agg(F.sum("loan_count")).first()[0] > n

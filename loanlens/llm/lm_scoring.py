@@ -45,6 +45,8 @@ DISCOUNT = 0.5
 NEGLIGIBLE = 12
 #: Entries a task holds before it passes them on or starts afresh.
 HELD = 500_000
+#: Word probabilities a Python worker remembers for each trie, over all its tasks.
+REMEMBERED = 300_000
 
 SCORED = "struct<n_tokens: bigint, score: double, n_common: bigint, common_log: double, rare: array<struct<word: binary, n: bigint>>>"
 _RARE = [pa.field("word", pa.binary()), pa.field("n", pa.int64())]
@@ -153,7 +155,7 @@ class _Costs(dict):
         self.trie = trie
 
     def __missing__(self, word: bytes) -> float:
-        if len(self) >= HELD:
+        if len(self) >= REMEMBERED:
             self.clear()
         self[word] = cost = self.trie.word(word)
         return cost
@@ -165,7 +167,9 @@ def _scorer(spark, tries: list[Trie], weights: list[float], common: dict[bytes,
     @F.arrow_udf(SCORED)
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tries, prior, common = shared.value
-        base, by_trie = {w: log10(n + 0.1) for w, n in common.items()}, [_Costs(t) for t in tries]
+        # a worker keeps the broadcast value between tasks, and with it the words already spelled
+        by_trie = [vars(t).setdefault("costs", _Costs(t)) for t in tries]
+        base = {w: log10(n + 0.1) for w, n in common.items()}
         for texts in batches:
             sums, words, counts, ends = [], [], [], [0]
             for text in texts.cast(pa.binary()):

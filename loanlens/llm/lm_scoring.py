@@ -22,11 +22,12 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from itertools import repeat
+from itertools import pairwise
 from math import log10
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -43,66 +44,68 @@ COMMON_SHARE = 2.0**-17
 DISCOUNT = 0.5
 #: A language this many powers of ten behind after a text's common words is left out of the average.
 NEGLIGIBLE = 12
-#: Entries a task holds before it passes them on or starts afresh.
+#: Text split into words at once; a longer text is split whole.
+CHUNK_BYTES = 16 << 20
+#: Contexts a task counts before it passes them on.
 HELD = 500_000
-#: Word probabilities a Python worker remembers for each trie, over all its tasks.
-REMEMBERED = 300_000
 
 SCORED = "struct<n_tokens: bigint, score: double, n_common: bigint, common_log: double, rare: array<struct<word: binary, n: bigint>>>"
 _RARE = [pa.field("word", pa.binary()), pa.field("n", pa.int64())]
+_SCORED = pa.struct([("n_tokens", pa.int64()), ("score", pa.float64()), ("n_common", pa.int64()), ("common_log", pa.float64()), ("rare", pa.list_(pa.struct(_RARE)))])
 
 
-def tokens(text: bytes | None) -> Counter:
-    """Lower-cased words with their counts, and the end of the text as the empty word."""
-    found = Counter((text or b"").lower().split())
-    found[b""] = 1
-    return found
+def tokens(texts: pa.Array) -> Iterator[tuple[int, list[bytes], np.ndarray, np.ndarray]]:
+    """Lower-cased words of the texts, in chunks of whole texts.
 
-
-def _summed(key: str):
-    """mapInArrow step counting (part, key) pairs made by a function, summed in the task before the shuffle."""
-
-    def by(add):
-        def passed_on(held: Counter) -> pa.RecordBatch:
-            parts, keys = zip(*held) if held else ((), ())
-            return pa.RecordBatch.from_arrays([pa.array(parts, pa.string()), pa.array(keys, pa.binary()), pa.array(list(held.values()), pa.int64())], ["part", key, "n"])
-
-        def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            held: Counter = Counter()
-            for batch in batches:
-                for row in zip(*(c.to_pylist() for c in batch.columns)):
-                    add(held, *row)
-                    if len(held) > HELD:
-                        yield passed_on(held)
-                        held.clear()
-            yield passed_on(held)
-
-        return of
-
-    return by
+    Yields the number of texts, the distinct words, and for every token its
+    word's number and its text's. Each text ends with the empty word.
+    """
+    sizes = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False), dtype=np.int64)
+    cuts = [0, *(np.flatnonzero(np.diff(sizes // CHUNK_BYTES)) + 1).tolist(), len(texts)] if len(texts) else []
+    for start, end in pairwise(cuts):
+        split = pc.ascii_split_whitespace(pc.ascii_lower(texts[start:end]))
+        found = split.flatten()
+        real = pc.greater(pc.binary_length(found), 0)
+        coded = found.filter(real).dictionary_encode()
+        words = [*coded.dictionary.cast(pa.binary()).to_pylist(), b""]
+        number = np.append(coded.indices.to_numpy(), np.full(end - start, len(words) - 1))
+        yield end - start, words, number, np.append(pc.list_parent_indices(split).filter(real).to_numpy(), np.arange(end - start))
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
     """How often each token (word, or the empty word for a text's end) occurs in each part: part, word, n."""
 
-    def add(held: Counter, part: str, text: bytes | None) -> None:
-        held.update(zip(repeat(part), (text or b"").lower().split()))
-        held[part, b""] += 1
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in batch["part"].unique():
+                for _, words, number, _ in tokens(batch["text"].filter(pc.equal(batch["part"], part))):
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.repeat(part, len(words)), pa.array(words, pa.binary()), pa.array(np.bincount(number))], ["part", "word", "n"])
 
-    partial = docs.select("part", F.col("text").cast("binary")).mapInArrow(_summed("word")(add), "part string, word binary, n long")
-    return partial.groupBy("part", "word").agg(F.sum("n").alias("n"))
+    texts = docs.select("part", F.coalesce("text", F.lit("")).alias("text"))
+    return texts.mapInArrow(count, "part string, word binary, n long").groupBy("part", "word").agg(F.sum("n").alias("n"))
 
 
 def context_counts(words: DataFrame, order: int = ORDER) -> DataFrame:
     """How often each byte followed each context of up to `order` bytes: part, gram (context and byte), n."""
 
-    def add(held: Counter, part: str, word: bytes, n: int) -> None:
-        spelled = b" " + word + b" "
-        for end in range(2, len(spelled) + 1):
-            held[part, spelled[max(0, end - order - 1):end]] += n
-
-    longest = (words.select("part", "word", "n").mapInArrow(_summed("gram")(add), "part string, gram binary, n long")
-               .groupBy("part", "gram").agg(F.sum("n").alias("n")))
+    def passed_on(held: Counter) -> pa.RecordBatch:
+        parts, grams = zip(*held) if held else ((), ())
+        return pa.RecordBatch.from_arrays([pa.array(parts, pa.string()), pa.array(grams, pa.binary()), pa.array(list(held.values()), pa.int64())], ["part", "gram", "n"])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: Counter = Counter()
+        for batch in batches:
+            for part, word, n in zip(*(c.to_pylist() for c in batch.columns)):
+                spelled = b" " + word + b" "
+                for end in range(2, len(spelled) + 1):
+                    held[part, spelled[max(0, end - order - 1):end]] += n
+                if len(held) > HELD:
+                    yield passed_on(held)
+                    held.clear()
+        yield passed_on(held)
+
+    longest = words.select("part", "word", "n").mapInArrow(count, "part string, gram binary, n long").groupBy("part", "gram").agg(F.sum("n").alias("n"))
     shorter = F.explode(F.expr("transform(sequence(1, length(gram)), k -> substring(gram, k))")).alias("gram")
     return longest.select("part", shorter, "n").groupBy("part", "gram").agg(F.sum("n").alias("n"))
 
@@ -139,58 +142,105 @@ class Trie:
             gram = gram[1:]
         return lost - log10(256)
 
-    def word(self, word: bytes) -> float:
-        spelled, total = b" " + word + b" ", 0.0
-        for end in range(2, len(spelled) + 1):
-            gram = spelled[max(0, end - self.order - 1):end]
-            known = self.log.get(gram)
-            total += self.of(gram) if known is None else known
-        return total
 
+class Speller:
+    """A trie as sorted arrays, which spells many words at once.
 
-class _Costs(dict):
-    """Log10 probabilities of words under one trie, filled as words appear."""
+    A gram of up to seven bytes and its length are one 64-bit key.
+    """
 
     def __init__(self, trie: Trie):
-        self.trie = trie
-
-    def __missing__(self, word: bytes) -> float:
-        if len(self) >= REMEMBERED:
-            self.clear()
-        self[word] = cost = self.trie.word(word)
-        return cost
+        if trie.order > 6:
+            raise ValueError("contexts have at most 6 bytes")
+        self.order = trie.order
+        self.grams, self.logs = self._sorted(trie.log)
+        self.contexts, self.escapes = self._sorted(trie.escape)
+
+    @staticmethod
+    def _sorted(values: dict[bytes, float]) -> tuple[np.ndarray, np.ndarray]:
+        keys = np.array([len(g) << 56 | int.from_bytes(g) for g in values], np.uint64)
+        by = np.argsort(keys)
+        return keys[by], np.array(list(values.values()), float)[by]
+
+    @staticmethod
+    def _look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of the wanted keys there are, and their values (else 0)."""
+        if not len(keys):
+            return np.zeros(len(wanted), bool), np.zeros(len(wanted))
+        at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+        found = keys[at] == wanted
+        return found, np.where(found, values[at], 0.0)
+
+    def __call__(self, words: list[bytes]) -> np.ndarray:
+        """Log10 probability of each word and the space that closes it."""
+        if not words:
+            return np.zeros(0)
+        spelled = np.frombuffer(b" " + b"  ".join(words) + b" ", np.uint8).astype(np.uint64)
+        sizes = np.fromiter(map(len, words), np.int64, len(words)) + 2
+        owner = np.repeat(np.arange(len(words)), sizes)
+        place = np.arange(len(spelled)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        gram = spelled.copy()
+        for k in range(1, self.order + 1):
+            gram[k:] |= np.where(place[k:] >= k, spelled[:-k] << np.uint64(8 * k), np.uint64(0))
+        open_ = np.flatnonzero(place)
+        gram, length = gram[open_], np.minimum(place[open_], self.order).astype(np.uint64) + np.uint64(1)
+        logs, one, eight = np.zeros(len(spelled)), np.uint64(1), np.uint64(8)
+        while len(open_):
+            known, log = self._look_up(self.grams, self.logs, length << np.uint64(56) | gram)
+            logs[open_] += log
+            open_, gram, length = open_[~known], gram[~known], length[~known] - one
+            logs[open_] += self._look_up(self.contexts, self.escapes, length << np.uint64(56) | gram >> eight)[1]
+            gram &= (one << eight * length) - one
+            logs[open_[length == 0]] -= log10(256)
+            open_, gram, length = open_[length > 0], gram[length > 0], length[length > 0]
+        return np.bincount(owner, logs, len(words))
+
+
+class Scorer:
+    """The average over tries, with the costs of common words worked out beforehand."""
+
+    def __init__(self, tries: list[Trie], weights: list[float], common: dict[bytes, int]):
+        self.spellers, self.prior = [Speller(t) for t in tries], np.log10(weights)
+        self.place = {w: k for k, w in enumerate(common)}
+        self.base = np.log10(np.array(list(common.values()), float) + 0.1)
+        self.costs = [spell(list(common)) for spell in self.spellers]
+
+    def score(self, n_texts: int, words: list[bytes], number: np.ndarray, text: np.ndarray) -> pa.StructArray:
+        """SCORED for a chunk of `tokens`. Rare words are only spelled by tries that can still matter to a text."""
+
+        def summed(of: np.ndarray, values: np.ndarray) -> np.ndarray:
+            return np.bincount(of, values, n_texts).astype(float)
+
+        place = np.array([self.place.get(w, -1) for w in words])[number]
+        common, of_common = place[place >= 0], text[place >= 0]
+        rare, of_rare = number[place < 0], text[place < 0]
+        logs = np.stack([start + summed(of_common, costs[common]) for start, costs in zip(self.prior, self.costs)])
+        matters = logs > logs.max(axis=0) - NEGLIGIBLE
+        for log, spell, use in zip(logs, self.spellers, matters):
+            own, of_own = rare[use[of_rare]], of_rare[use[of_rare]]
+            used, each = np.flatnonzero(np.bincount(own, minlength=len(words))), np.zeros(len(words))
+            each[used] = spell([words[k] for k in used.tolist()])
+            log += summed(of_own, each[own])
+        logs[~matters] = -np.inf
+        best = logs.max(axis=0)
+
+        pairs, times = np.unique(of_rare * len(words) + rare, return_counts=True)
+        found = pa.StructArray.from_arrays([pa.array(words, pa.binary()).take(pa.array(pairs % len(words))), pa.array(times)], fields=_RARE)
+        ends = np.searchsorted(pairs // len(words), np.arange(n_texts + 1))
+        return pa.StructArray.from_arrays(
+            [pa.array(np.bincount(text, minlength=n_texts)), pa.array(best + np.log10((10 ** (logs - best)).sum(axis=0))),
+             pa.array(np.bincount(of_common, minlength=n_texts)), pa.array(summed(of_common, self.base[common])),
+             pa.ListArray.from_arrays(pa.array(ends, pa.int32()), found)], fields=list(_SCORED))
 
 
 def _scorer(spark, tries: list[Trie], weights: list[float], common: dict[bytes, int]):
-    shared = spark.sparkContext.broadcast((tries, np.log10(weights), common))
+    shared = spark.sparkContext.broadcast(Scorer(tries, weights, common))
 
     @F.arrow_udf(SCORED)
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tries, prior, common = shared.value
-        # a worker keeps the broadcast value between tasks, and with it the words already spelled
-        by_trie = [vars(t).setdefault("costs", _Costs(t)) for t in tries]
-        base = {w: log10(n + 0.1) for w, n in common.items()}
         for texts in batches:
-            sums, words, counts, ends = [], [], [], [0]
-            for text in texts.cast(pa.binary()):
-                found = tokens(text.as_py())
-                known = [(w, n) for w, n in found.items() if w in base]
-                rare = [(w, n) for w, n in found.items() if w not in base]
-                logs = [start + sum(n * costs[w] for w, n in known) for start, costs in zip(prior, by_trie)]
-                best = max(logs)
-                logs = [log + sum(n * costs[w] for w, n in rare) for log, costs in zip(logs, by_trie) if log > best - NEGLIGIBLE]
-                best = max(logs)
-                sums.append((found.total(), best + log10(sum(10 ** (log - best) for log in logs)),
-                             sum(n for _, n in known), sum(n * base[w] for w, n in known)))
-                words += [w for w, _ in rare]
-                counts += [n for _, n in rare]
-                ends.append(len(words))
-            rare = pa.StructArray.from_arrays([pa.array(words, pa.binary()), pa.array(counts, pa.int64())], fields=_RARE)
-            columns = list(zip(*sums)) or [[]] * 4
-            kinds = (pa.int64(), pa.float64(), pa.int64(), pa.float64())
-            yield pa.StructArray.from_arrays(
-                [*(pa.array(c, k) for c, k in zip(columns, kinds)), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), rare)],
-                ["n_tokens", "score", "n_common", "common_log", "rare"])
+            scored = [shared.value.score(*chunk) for chunk in tokens(texts)]
+            yield pa.concat_arrays(scored) if scored else pa.array([], _SCORED)
 
     return score
 

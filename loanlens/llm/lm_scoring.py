@@ -45,7 +45,7 @@ DISCOUNT = 0.5
 #: A language this many powers of ten behind after a text's common words is left out of the average.
 NEGLIGIBLE = 12
 #: Text split into words at once; a longer text is split whole.
-CHUNK_BYTES = 16 << 20
+CHUNK_BYTES = 4 << 20
 #: Contexts a task counts before it passes them on.
 HELD = 500_000
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from . import workspace
 from .operators import published, quality, staging, star
-from .plans import agents, buckets, collections, customers, delinquency, early_warning, kpis, rollrates, snapshots
+from .plans import agents, buckets, collections, customers, delinquency, early_warning, kpis, provision, report_pack, rollrates, schedule, snapshots
 from .sources import loan_csv
 from .sources.tables import LoanTables
 
@@ -91,6 +91,15 @@ def refresh_dashboard_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def publish_report_pack(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nightly run: load the star and the history, then write every portfolio report as a table of its own."""
+    t = _tables(spark, data_dir)
+    root = workspace.table_path(spark, data_dir, "star")
+    star.publish_star(spark, _star(spark, t), root)
+    history = published.staged_history(t, refresh=True).accepted
+    return report_pack.publish(star.published_star(spark, root), history, workspace.table_path(spark, data_dir, "reports"))
+
+
 # ---- star schema -------------------------------------------------------------
 
 def dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,6 +162,10 @@ def emi_mismatch_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return buckets.emi_mismatch_check(_tables(spark, data_dir).book)
 
 
+def repayment_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+    return schedule.repayment_schedule(_tables(spark, data_dir).book)
+
+
 def bucket_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return rollrates.transitions_view(_tables(spark, data_dir).history)
 
@@ -246,6 +259,12 @@ def history_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def reconcile_book_with_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loans missing from the staged book or history, and terms on which the two disagree."""
+    t = _tables(spark, data_dir)
+    return snapshots.reconcile(t.book, t.history)
+
+
 def late_snapshot_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshots.late_snapshot_arrivals(_tables(spark, data_dir).loan_months)
 
@@ -362,6 +381,14 @@ def roll_rate_matrix_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return rollrates.roll_rate_matrix_by_month(_tables(spark, data_dir).history)
 
 
+def roll_rate_matrix_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rollrates.roll_rate_matrix_by_quarter(_tables(spark, data_dir).history)
+
+
+def agent_cure_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rollrates.agent_cure_rate(_tables(spark, data_dir).history)
+
+
 def cure_rate_by_branch(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _tables(spark, data_dir)
     return rollrates.cure_rate_by_branch(t.history, t.branches)
@@ -406,6 +433,12 @@ def roll_rate_steady_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return rollrates.roll_rate_steady_state(spark, t.history, t.book)
 
 
+def expected_loss_provision(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loss to provide for over the next twelve months, per product and bucket."""
+    t = _tables(spark, data_dir)
+    return provision.expected_loss(spark, t.history, t.book)
+
+
 def approx_distinct_customers_by_branch(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshots.approx_distinct_customers_by_branch(_tables(spark, data_dir).history)
 
@@ -422,6 +455,13 @@ def vintage_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshots.vintage_curve(_tables(spark, data_dir).history)
 
 
+def product_vintage_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The vintage curve per product, to compare underwriting."""
+    return snapshots.vintage_curve(_tables(spark, data_dir).history, by=("product_type",))
+
+
+def delinquency_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return snapshots.delinquency_episodes(_tables(spark, data_dir).history)
 
 
 # ---- model -------------------------------------------------------------------

@@ -1,6 +1,6 @@
 -- Each staged loan-month paired with the loan's previous observed month, with
 -- both DPD buckets, their ranks and the movement type. Reads staged_history.
-SELECT loan_id, year_month, prior_year_month, loan_amount, dpd, branch_id, product_type,
+SELECT loan_id, year_month, prior_year_month, loan_amount, dpd, branch_id, agent_id, product_type,
        prior_bucket, current_bucket, prior_rank, current_rank,
        CASE WHEN current_bucket = 'NPA' AND prior_bucket <> 'NPA' THEN 'New NPA'
             WHEN current_rank < prior_rank THEN 'Cured'

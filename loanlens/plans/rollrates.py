@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ..functions import ladder
 from ..functions.exact import money_sum, pct, round_money
+from ..functions.periods import month_start, year_quarter
 from ..operators.reference import branch_lookup
 from ..operators.transitions import bucket_transitions
 
@@ -35,9 +36,13 @@ def roll_rate_movements(history: DataFrame) -> DataFrame:
 
 def roll_rate_summary(history: DataFrame) -> DataFrame:
     """Transition count and exposure per later month and movement type."""
+    return summary_of(bucket_transitions(history))
+
+
+def summary_of(movements: DataFrame) -> DataFrame:
+    """`roll_rate_summary` of movements found earlier."""
     return (
-        bucket_transitions(history)
-        .groupBy("year_month", "movement_type")
+        movements.groupBy("year_month", "movement_type")
         .agg(F.count(F.lit(1)).cast("bigint").alias("loan_count"), money_sum("loan_amount").alias("_exposure"))
         .select("year_month", "movement_type", "loan_count", round_money("_exposure", 0).alias("total_exposure"))
         .orderBy("year_month", "movement_type")
@@ -54,7 +59,12 @@ def _matrix(t: DataFrame, *by: str) -> DataFrame:
 
 def roll_rate_matrix(history: DataFrame) -> DataFrame:
     """From/to bucket counts over all months as a share of the from-bucket."""
-    return _matrix(bucket_transitions(history)).orderBy("from_bucket", F.col("to_bucket").asc_nulls_first())
+    return matrix_of(bucket_transitions(history))
+
+
+def matrix_of(movements: DataFrame) -> DataFrame:
+    """`roll_rate_matrix` of movements found earlier."""
+    return _matrix(movements).orderBy("from_bucket", F.col("to_bucket").asc_nulls_first())
 
 
 def roll_rate_matrix_by_month(history: DataFrame) -> DataFrame:
@@ -64,13 +74,37 @@ def roll_rate_matrix_by_month(history: DataFrame) -> DataFrame:
     ).orderBy("year_month", "from_bucket", F.col("to_bucket").asc_nulls_first())
 
 
-def cure_rate_by_branch(history: DataFrame, branches: DataFrame) -> DataFrame:
-    """Per branch, the share of delinquent loan-months that improve by the next observed month."""
-    t = bucket_transitions(history, keep=("branch_id",)).filter(F.col("prior_rank") >= 2)
-    per_branch = t.groupBy("branch_id").agg(
+def roll_rate_matrix_by_quarter(history: DataFrame) -> DataFrame:
+    """The monthly transitions pooled by the quarter of their later month, steadier for small books."""
+    t = bucket_transitions(history).withColumn("year_quarter", year_quarter(month_start("year_month")))
+    return _matrix(t, "year_quarter").orderBy("year_quarter", "from_bucket", F.col("to_bucket").asc_nulls_first())
+
+
+def _cures(history: DataFrame, by: str) -> DataFrame:
+    t = bucket_transitions(history, keep=(by,)).filter(F.col("prior_rank") >= 2)
+    return t.groupBy(by).agg(
         F.count(F.lit(1)).cast("bigint").alias("delinquent_transitions"),
         F.count_if(F.col("current_rank") < F.col("prior_rank")).cast("bigint").alias("cured_transitions"),
     )
+
+
+def agent_cure_rate(history: DataFrame) -> DataFrame:
+    """Per agent of the later month, the share of delinquent loan-months that improve; unassigned months are one row."""
+    names = history.groupBy(F.col("agent_id").alias("_agent")).agg(F.max("agent_name").alias("agent_name"))
+    return (
+        _cures(history, "agent_id")
+        .join(names, F.col("agent_id").eqNullSafe(F.col("_agent")))
+        .select(
+            "agent_id", "agent_name", "delinquent_transitions", "cured_transitions",
+            pct("cured_transitions", "delinquent_transitions", 2).alias("cure_rate_pct"),
+        )
+        .orderBy(F.col("agent_id").asc_nulls_last())
+    )
+
+
+def cure_rate_by_branch(history: DataFrame, branches: DataFrame) -> DataFrame:
+    """Per branch, the share of delinquent loan-months that improve by the next observed month."""
+    per_branch = _cures(history, "branch_id")
     names = branch_lookup(branches, "branch_name", "region")
     return (
         per_branch.join(names, "branch_id", "left")
@@ -114,10 +148,10 @@ def first_npa_month(history: DataFrame) -> DataFrame:
     )
 
 
-def _matrix_and_start(history: DataFrame, book: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Row-stochastic 5x5 matrix of observed moves, and the book's bucket shares.
+def transition_matrix(history: DataFrame) -> np.ndarray:
+    """Row-stochastic 5x5 matrix of observed moves; a bucket never left keeps its loans.
 
-    Both are aggregated on the cluster; at most 25 + 5 numbers are collected.
+    It is aggregated on the cluster; at most 25 numbers are collected.
     """
     n = len(ladder.BUCKETS)
     cells = (
@@ -135,13 +169,19 @@ def _matrix_and_start(history: DataFrame, book: DataFrame) -> tuple[np.ndarray,
     for i in range(n):
         if totals[i] > 0:
             matrix[i] = counts[i] / totals[i]
+    return matrix
+
+
+def _matrix_and_start(history: DataFrame, book: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The transition matrix and the book's bucket shares."""
+    n = len(ladder.BUCKETS)
     mix = book.filter(F.col("dpd") >= 0).groupBy(ladder.bucket_rank("dpd").alias("rank")).agg(F.count(F.lit(1)).alias("n")).collect()
     start = np.zeros(n)
     for r in mix:
         start[r["rank"] - 1] = r["n"]
     if start.sum() > 0:
         start = start / start.sum()
-    return matrix, start
+    return transition_matrix(history), start
 
 
 def bucket_mix_projection(spark: SparkSession, history: DataFrame, book: DataFrame, steps: int = 12) -> DataFrame:

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import ladder
-from ..functions.exact import as_double, money_sum, pct
+from ..functions.exact import as_double, money, money_sum, nan_to_null, pct
 from ..functions.labels import canonical_status, label_key
 from ..functions.periods import micros_since_epoch, months_between_labels, year_month
 from ..operators.reference import bounded, product_lookup
@@ -22,6 +22,9 @@ HISTORY_RULES = (
     "negative_payment", "unknown_product", "unknown_branch", "unknown_status", "outside_calendar", "orphan_loans",
 )
 
+# Loan terms that the book and the history should agree on.
+RECONCILED = ("customer_id", "product_type", "branch_id", "disbursement_date", "loan_amount", "emi_amount")
+
 
 def _delay_us(loan_months: DataFrame):
     """Microseconds from the first day of the month after the due month to loading."""
@@ -79,6 +82,32 @@ def history_integrity(loan_months: DataFrame, loan_book: DataFrame, products: Da
     )
 
 
+def reconcile(book: DataFrame, history: DataFrame) -> DataFrame:
+    """Loans that only the book or only the history holds, and loan terms that differ from the loan's latest month.
+
+    One row per loan and difference, with both values as text. NULL differs
+    from any value but not from NULL; NaN counts as NULL.
+    """
+    terms = F.struct(
+        "customer_id", "product_type", "branch_id", F.col("disbursement_date").cast("string").alias("disbursement_date"),
+        *[money(nan_to_null(c)).cast("string").alias(c) for c in ("loan_amount", "emi_amount")],
+    )
+    latest = history.groupBy("loan_id").agg(F.max(F.struct("year_month", terms.alias("terms"))).alias("_latest"))
+    both = book.select("loan_id", terms.alias("_book")).join(latest.select("loan_id", F.col("_latest.terms").alias("_history")), "loan_id", "full")
+
+    def row(difference: str, book_value: Column, history_value: Column) -> Column:
+        return F.struct(F.lit(difference).alias("difference"), book_value.alias("book_value"), history_value.alias("history_value"))
+
+    none = F.lit(None).cast("string")
+    pairs = F.array(*[row(c, F.col(f"_book.{c}"), F.col(f"_history.{c}")) for c in RECONCILED])
+    found = (
+        F.when(F.col("_book").isNull(), F.array(row("missing_in_book", none, none)))
+        .when(F.col("_history").isNull(), F.array(row("missing_in_history", none, none)))
+        .otherwise(F.filter(pairs, lambda p: ~p.book_value.eqNullSafe(p.history_value)))
+    )
+    return both.select("loan_id", F.inline(found))
+
+
 def late_snapshot_arrivals(loan_months: DataFrame, late_after_days: int = LATE_AFTER_DAYS) -> DataFrame:
     """Per due month: rows, rows loaded more than `late_after_days` after month end, longest delay."""
     delay = _delay_us(loan_months)
@@ -158,24 +187,49 @@ def loan_state_as_of(history: DataFrame, as_of_month: str | None = None) -> Data
     )
 
 
-def vintage_curve(history: DataFrame) -> DataFrame:
-    """Delinquency by disbursement vintage and months on book."""
+def vintage_curve(history: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Delinquency by disbursement vintage and months on book, within each group of the `by` columns."""
     v = history.withColumn("vintage", year_month("disbursement_date")).withColumn(
         "months_on_book", months_between_labels("year_month", "vintage")
     )
     return (
-        v.groupBy("vintage", "months_on_book")
+        v.groupBy(*by, "vintage", "months_on_book")
         .agg(
             F.count(F.lit(1)).cast("bigint").alias("loan_months"),
             F.count_if(F.col("dpd") > 30).cast("bigint").alias("dpd30_plus"),
             F.count_if(ladder.is_npa("dpd")).cast("bigint").alias("dpd90_plus"),
         )
         .select(
-            "vintage", "months_on_book", "loan_months", "dpd30_plus", "dpd90_plus",
+            *by, "vintage", "months_on_book", "loan_months", "dpd30_plus", "dpd90_plus",
             pct("dpd30_plus", "loan_months", 2).alias("dpd30_rate_pct"),
             pct("dpd90_plus", "loan_months", 2).alias("dpd90_rate_pct"),
         )
-        .orderBy("vintage", "months_on_book")
+        .orderBy(*by, "vintage", "months_on_book")
+    )
+
+
+def delinquency_episodes(history: DataFrame) -> DataFrame:
+    """Every run of a loan's consecutive observed months with DPD above 0, and whether it was cured.
+
+    Months missing from the history do not end a run. One exchange by loan
+    serves the window and the grouping.
+    """
+    months = Window.partitionBy("loan_id").orderBy("year_month")
+    return (
+        history.select("loan_id", "year_month", "dpd")
+        .withColumn("_months_paid_up", F.count_if(F.col("dpd") <= 0).over(months))
+        .withColumn("_followed", F.lead(F.lit(True), 1, False).over(months))
+        .filter(ladder.is_delinquent("dpd"))
+        .groupBy("loan_id", "_months_paid_up")
+        .agg(
+            F.min("year_month").alias("start_month"),
+            F.max("year_month").alias("end_month"),
+            F.count(F.lit(1)).alias("observed_months"),
+            F.max("dpd").alias("peak_dpd"),
+            F.bool_or(ladder.is_npa("dpd")).alias("reached_npa"),
+            F.when(F.bool_and("_followed"), "Cured").otherwise("Open").alias("outcome"),
+        )
+        .drop("_months_paid_up")
     )
 
 

@@ -20,7 +20,6 @@ however large the corpus.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 from itertools import pairwise
 from math import log10
@@ -46,8 +45,6 @@ DISCOUNT = 0.5
 NEGLIGIBLE = 12
 #: Text split into words at once; a longer text is split whole.
 CHUNK_BYTES = 4 << 20
-#: Contexts a task counts before it passes them on.
-HELD = 500_000
 
 SCORED = "struct<n_tokens: bigint, score: double, n_common: bigint, common_log: double, rare: array<struct<word: binary, n: bigint>>>"
 _RARE = [pa.field("word", pa.binary()), pa.field("n", pa.int64())]
@@ -86,28 +83,44 @@ def word_counts(docs: DataFrame) -> DataFrame:
     return texts.mapInArrow(count, "part string, word binary, n long").groupBy("part", "word").agg(F.sum("n").alias("n"))
 
 
+def spelled_grams(words: list[bytes], order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Every byte of the words, and the space that closes each, with up to `order` bytes before it.
+
+    Returns each byte's word, the gram (context and byte) as a number and the gram's length.
+    """
+    if order > 6:
+        raise ValueError("contexts have at most 6 bytes")
+    spelled = np.frombuffer(b" " + b"  ".join(words) + b" ", np.uint8).astype(np.uint64)
+    sizes = np.fromiter(map(len, words), np.int64, len(words)) + 2
+    place = np.arange(len(spelled)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    gram = spelled.copy()
+    for k in range(1, order + 1):
+        gram[k:] |= np.where(place[k:] >= k, spelled[:-k] << np.uint64(8 * k), np.uint64(0))
+    at = np.flatnonzero(place)
+    return np.repeat(np.arange(len(words)), sizes - 1), gram[at], np.minimum(place[at], order).astype(np.uint64) + np.uint64(1)
+
+
 def context_counts(words: DataFrame, order: int = ORDER) -> DataFrame:
-    """How often each byte followed each context of up to `order` bytes: part, gram (context and byte), n."""
+    """How often each byte followed each context of up to `order` bytes: part, gram, n.
 
-    def passed_on(held: Counter) -> pa.RecordBatch:
-        parts, grams = zip(*held) if held else ((), ())
-        return pa.RecordBatch.from_arrays([pa.array(parts, pa.string()), pa.array(grams, pa.binary()), pa.array(list(held.values()), pa.int64())], ["part", "gram", "n"])
+    A gram (context and byte) is one number: its length in the highest byte, then its bytes.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: Counter = Counter()
         for batch in batches:
-            for part, word, n in zip(*(c.to_pylist() for c in batch.columns)):
-                spelled = b" " + word + b" "
-                for end in range(2, len(spelled) + 1):
-                    held[part, spelled[max(0, end - order - 1):end]] += n
-                if len(held) > HELD:
-                    yield passed_on(held)
-                    held.clear()
-        yield passed_on(held)
+            for part in batch["part"].unique():
+                own = batch.filter(pc.equal(batch["part"], part))
+                owner, gram, length = spelled_grams(own["word"].to_pylist(), order)
+                keys, at = np.unique(length << np.uint64(56) | gram, return_inverse=True)
+                n = np.zeros(len(keys), np.int64)
+                np.add.at(n, at, own["n"].to_numpy()[owner])
+                yield pa.RecordBatch.from_arrays([pa.repeat(part, len(keys)), pa.array(keys.astype(np.int64)), pa.array(n)], ["part", "gram", "n"])
 
-    longest = words.select("part", "word", "n").mapInArrow(count, "part string, gram binary, n long").groupBy("part", "gram").agg(F.sum("n").alias("n"))
-    shorter = F.explode(F.expr("transform(sequence(1, length(gram)), k -> substring(gram, k))")).alias("gram")
-    return longest.select("part", shorter, "n").groupBy("part", "gram").agg(F.sum("n").alias("n"))
+    longest = words.select("part", "word", "n").mapInArrow(count, "part string, gram bigint, n bigint").groupBy("part", "gram").agg(F.sum("n").alias("n"))
+    # the last k bytes are the same byte after a shorter context
+    shorter = F.expr("shiftleft(CAST(k AS bigint), 56) | gram & shiftleft(1L, 8 * k) - 1")
+    return (longest.select("*", F.explode(F.sequence(F.lit(1), F.shiftright("gram", 56).cast("int"))).alias("k"))
+            .select("part", shorter.alias("gram"), "n").groupBy("part", "gram").agg(F.sum("n").alias("n")))
 
 
 class Trie:
@@ -150,8 +163,6 @@ class Speller:
     """
 
     def __init__(self, trie: Trie):
-        if trie.order > 6:
-            raise ValueError("contexts have at most 6 bytes")
         self.order = trie.order
         self.grams, self.logs = self._sorted(trie.log)
         self.contexts, self.escapes = self._sorted(trie.escape)
@@ -175,16 +186,8 @@ class Speller:
         """Log10 probability of each word and the space that closes it."""
         if not words:
             return np.zeros(0)
-        spelled = np.frombuffer(b" " + b"  ".join(words) + b" ", np.uint8).astype(np.uint64)
-        sizes = np.fromiter(map(len, words), np.int64, len(words)) + 2
-        owner = np.repeat(np.arange(len(words)), sizes)
-        place = np.arange(len(spelled)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-        gram = spelled.copy()
-        for k in range(1, self.order + 1):
-            gram[k:] |= np.where(place[k:] >= k, spelled[:-k] << np.uint64(8 * k), np.uint64(0))
-        open_ = np.flatnonzero(place)
-        gram, length = gram[open_], np.minimum(place[open_], self.order).astype(np.uint64) + np.uint64(1)
-        logs, one, eight = np.zeros(len(spelled)), np.uint64(1), np.uint64(8)
+        owner, gram, length = spelled_grams(words, self.order)
+        open_, logs, one, eight = np.arange(len(gram)), np.zeros(len(gram)), np.uint64(1), np.uint64(8)
         while len(open_):
             known, log = self._look_up(self.grams, self.logs, length << np.uint64(56) | gram)
             logs[open_] += log
@@ -248,7 +251,8 @@ def _scorer(spark, tries: list[Trie], weights: list[float], common: dict[bytes,
 def _tries(nodes: pa.Table, order: int) -> dict[str, Trie]:
     counts: dict[str, dict[bytes, int]] = {}
     for part, gram, n in zip(*(nodes[c].to_pylist() for c in ("part", "gram", "n"))):
-        counts.setdefault(part, {})[gram] = n
+        size = gram >> 56
+        counts.setdefault(part, {})[(gram & (1 << 56) - 1).to_bytes(size)] = n
     return {part: Trie(grams, order) for part, grams in sorted(counts.items())}
 
 
@@ -272,7 +276,7 @@ def score_documents(docs: DataFrame, held_out: Column, id_col: str = "doc_id", t
 
     by_part = written(word_counts(learned), "word_counts")
     grams = written(context_counts(by_part, order), "context_counts")
-    n_bytes = F.sum(F.when(F.length("gram") == 1, F.col("n"))).alias("n_bytes")
+    n_bytes = F.sum(F.when(F.shiftright("gram", 56) == 1, F.col("n"))).alias("n_bytes")
     nodes = grams.join(F.broadcast(grams.groupBy("part").agg(n_bytes)), "part").filter(F.col("n") >= F.col("n_bytes") * NODE_SHARE)
     tries = _tries(nodes.select("part", "gram", "n").toArrow(), order)
     ends = {r.part: r.n for r in by_part.filter("length(word) = 0").select("part", "n").collect()}

@@ -6,7 +6,8 @@ repeated part. Shapes of the same host are aligned one after another; parts
 missing on either side become optional, parts that occur once or more become
 repeated, and text blocks become slots. The resulting wrapper says which
 containers a host uses and which of them hold text that changes from page to
-page. The slots of the article are then read from every page.
+page. Every page is then read from those slots, and its own containers say
+which of them are its article.
 """
 
 from __future__ import annotations
@@ -134,15 +135,46 @@ def slots(shape: list, above: tuple = ()) -> Iterator[str]:
         yield from slots(children, (*above, label))
 
 
-def _is_aside(path: str) -> bool:
-    return any(label.split(".")[0] in ASIDE or ASIDE_WORDS & set(label.split(".")[1:]) for label in path.split("/"))
+def _set_apart(label: str) -> bool:
+    """Whether a container's class, id or role sets it apart from the article. Forms can hold a whole page, so they count here."""
+    tag, *words = label.split(".")
+    return tag == "form" or tag != "body" and not ASIDE_WORDS.isdisjoint(words)
 
 
-def article_slots(wrapper: list, fixed: set[str]) -> list[str]:
-    """Slots of the article: inside article or main elements if the host has them, else those whose text changes."""
-    free = [p for p in dict.fromkeys(slots(wrapper)) if not _is_aside(p)]
-    marked = [p for p in free if any(label.split(".")[0] in ARTICLE for label in p.split("/"))]
-    return marked or [p for p in free if p not in fixed] or free
+def article_paths(sizes: dict[str, int]) -> set[str]:
+    """Container paths of a page's article, from the length of text in each path.
+
+    The article is what article or main elements hold, else all text that is
+    not set apart. Layouts also name their parts on the containers around the
+    article ("has-sidebar"). A container with an article or main element and
+    most of the page's text is therefore never set apart, and neither are the
+    outermost ones if nothing would be left.
+    """
+    tags = {path: [label.split(".")[0] for label in path.split("/")] for path in sizes}
+    free = {path: path.split("/") for path in sizes if (ASIDE - {"form"}).isdisjoint(tags[path])}
+    held: dict[tuple, int] = {}
+    holders = set()
+    for path, labels in free.items():
+        for k in range(1, len(labels) + 1):
+            above = tuple(labels[:k])
+            held[above] = held.get(above, 0) + sizes[path]
+            if not ARTICLE.isdisjoint(tags[path][k - 1:]):
+                holders.add(above)
+    around = {above for above in holders if 2 * held[above] > sum(sizes[p] for p in free)}
+    apart = {path: [k for k, label in enumerate(labels) if _set_apart(label) and tuple(labels[:k + 1]) not in around] for path, labels in free.items()}
+    outer = min((max(places, default=-1) for places in apart.values()), default=-1)
+    kept = {path for path, places in apart.items() if max(places, default=-1) <= outer}
+    return {path for path in kept if not ARTICLE.isdisjoint(tags[path])} or kept
+
+
+def article_text(blocks: list[dict], changing: set[str]) -> str:
+    """The article of one page: of its text in `changing` slots, or of all its text if it has none there."""
+    blocks = [b for b in blocks if b["path"] in changing] or blocks
+    sizes: dict[str, int] = {}
+    for b in blocks:
+        sizes[b["path"]] = sizes.get(b["path"], 0) + len(b["text"])
+    paths = article_paths(sizes)
+    return " ".join(b["text"] for b in blocks if b["path"] in paths)
 
 
 def _merged(rows: pd.DataFrame) -> pd.DataFrame:
@@ -168,7 +200,7 @@ def _parse(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
 
 
 def wrappers(parsed: DataFrame, partial: int = 64) -> DataFrame:
-    """The wrapper of each host and its article slots: host, wrapper, slots.
+    """The wrapper of each host and its slots whose text changes: host, wrapper, slots.
 
     Only distinct shapes are aligned, first in `partial` groups per host, then
     the groups' wrappers with each other, so a huge host is spread over tasks.
@@ -177,13 +209,13 @@ def wrappers(parsed: DataFrame, partial: int = 64) -> DataFrame:
     part = F.pmod(F.hash("shape"), F.lit(partial)).alias("part")
     some = shapes.select("host", "shape", part).groupBy("host", "part").applyInPandas(_merged, "host string, shape string")
     whole = some.groupBy("host").applyInPandas(_merged, "host string, shape string")
-    seen = parsed.select("host", F.explode("blocks").alias("b")).groupBy("host", "b.path").agg(
+    seen = parsed.select("host", F.explode(F.array_distinct("blocks")).alias("b")).groupBy("host", "b.path").agg(
         F.min(F.xxhash64("b.text")).alias("low"), F.max(F.xxhash64("b.text")).alias("high"), F.count(F.lit(1)).alias("n"))
     fixed = seen.filter("low = high AND n > 2").groupBy("host").agg(F.collect_set("path").alias("fixed"))
 
     @F.arrow_udf("array<string>")
     def choose(shape: pa.Array, fixed: pa.Array) -> pa.Array:
-        return pa.array([article_slots(json.loads(s.as_py()), set(f.as_py() or ())) for s, f in zip(shape, fixed)], pa.list_(pa.string()))
+        return pa.array([sorted(set(slots(json.loads(s.as_py()))) - set(f.as_py() or ())) for s, f in zip(shape, fixed)], pa.list_(pa.string()))
 
     return whole.join(fixed, "host", "left").select("host", F.col("shape").alias("wrapper"), choose("shape", "fixed").alias("slots"))
 
@@ -200,6 +232,10 @@ def page_texts(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
     parsed = written(pages.select(F.col(id_col).alias("page_id"), F.col(url_col).alias("url"), host.alias("host"),
                                   parse(F.coalesce(F.col(html_col), F.lit(""))).alias("p")).select("page_id", "url", "host", "p.*"), "parsed_pages")
     chosen = written(wrappers(parsed), "wrappers")
-    kept = F.expr("array_join(transform(filter(blocks, b -> array_contains(slots, b.path)), b -> b.text), ' ')")
-    texts = parsed.join(chosen.select("host", "slots"), "host", "left").select("page_id", "url", F.coalesce(kept, F.lit("")).alias("text"))
+
+    @F.arrow_udf("string")
+    def read(blocks: pa.Array, slots: pa.Array) -> pa.Array:
+        return pa.array([article_text(b.as_py() or [], set(s.as_py() or ())) for b, s in zip(blocks, slots)], pa.string())
+
+    texts = parsed.join(chosen.select("host", "slots"), "host", "left").select("page_id", "url", read("blocks", "slots").alias("text"))
     return texts.withColumn("n_chars", F.length("text").cast("long"))

@@ -85,6 +85,20 @@ def test_pages_keep_the_article_only(spark):
     assert html_text.page_texts(pages.limit(0)).count() == 0
 
 
+def test_pages_of_every_layout_keep_their_text(spark):
+    bodies = [
+        "<body><article><p>Text {n}</article>",
+        "<body><nav>Menu</nav><div class=content><p>Text {n}</div><div class=comments>Reply {n}</div>",
+        "<body class='right-sidebar'><article><p>Text {n}</article><div class=related><article>More {n}</article></div>",
+        "<body><div>Skip</div><div id=page class='has-comments sidebar'><article><p>Text {n}</article><div class=sidebar>Side</div></div>",
+        "<body><div id=page class='has-comments sidebar'><div class=content><p>Text {n}</div><div class=sidebar>Side {n}</div></div>",
+        "<body><form id=all><main>Text {n}</main></form>",
+    ]
+    rows = [(n, url.format(n=n), bodies[n % len(bodies)].format(n=n)) for n in range(24) for url in ["http://a.example/{n}", "/{n}"]]
+    found = html_text.page_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert [(r.url, r.text) for r in found if r.text != f"Text {r.page_id}"] == []
+
+
 def test_licence_notices_are_found_with_their_place(spark):
     rows = [(1, "Some words here. Released under the MIT License. And more"), (2, "licensed under the APACHE license, version 2.0"),
             (3, "This work is now licensed under the GNU General Public License, version 2"), (4, "the license of the work"), (5, None), (6, "a " * 50000)]

@@ -2,7 +2,8 @@
 
 Tokens are summed per cell (source, language and topic). The cell weights are
 scaled to each dimension's target shares in turn until all of them hold, and
-documents are then drawn with their cell's probability.
+then to a token budget. A document's rate is how often it is expected in the
+mixture: whole copies, and one more drawn with the rest as its probability.
 """
 
 from __future__ import annotations
@@ -18,6 +19,8 @@ DIMENSIONS = ("source", "lang", "topic")
 #: Target shares are the present shares to this power, made to sum to one: rare groups gain a little.
 FLATTENING = 0.9
 TOLERANCE = 1e-3
+#: Expected tokens of the mixture, as a multiple of the corpus's tokens.
+BUDGET = 1.0
 SEED = 17
 #: Cells up to this number are broadcast to the documents; more are joined by a shuffle.
 BROADCAST_CELLS = 50_000
@@ -70,19 +73,21 @@ def rake(cells: DataFrame, targets: Mapping[str, DataFrame], tolerance: float =
 
 
 def sampling_rates(docs: DataFrame, text_col: str = "text", targets: Mapping[str, DataFrame] | None = None,
-                   dimensions: Sequence[str] = DIMENSIONS) -> tuple[DataFrame, DataFrame]:
-    """`docs` with _tokens, _rate and _sampled added, and the fitted cells.
+                   dimensions: Sequence[str] = DIMENSIONS, budget: float = BUDGET) -> tuple[DataFrame, DataFrame]:
+    """`docs` with _tokens and _rate added, and the fitted cells.
 
-    The rate of a document is its cell's weight over the largest weight, so no
-    document is drawn twice and the expected token shares are the targets.
+    The rate of a document is its cell's weight, scaled so that the expected
+    tokens are `budget` times those of the corpus. Rates above one are repeats,
+    so a small cell with a large weight leaves the rates of the others alone.
     """
     tagged = docs.withColumn("_tokens", F.regexp_count(F.coalesce(F.col(text_col), F.lit("")), F.lit(r"\S+")))
     keys = {d: F.coalesce(F.col(f"`{d}`").cast("string"), F.lit("")) if d in docs.columns else topic_of(text_col) for d in dimensions}
     tagged = tagged.withColumns({f"_{d}": key for d, key in keys.items()})
     cells = written(tagged.groupBy(*(F.col(f"_{d}").alias(d) for d in dimensions)).agg(F.sum("_tokens").alias("tokens")), "token_cells")
     fitted = rake(cells, targets or {d: present_shares(cells, d) for d in dimensions})
-    top = Window.partitionBy(F.lit(0))
-    rates = written(fitted.withColumn("rate", F.col("weight") / F.max("weight").over(top)), "sampling_rates")
+    whole = Window.partitionBy(F.lit(0))
+    scale = budget * F.sum("tokens").over(whole) / F.sum(F.col("tokens") * F.col("weight")).over(whole)
+    rates = written(fitted.withColumn("rate", F.col("weight") * scale), "sampling_rates")
     small = rates.select(*(F.col(d).alias(f"_cell_{d}") for d in dimensions), F.col("rate").alias("_rate"))
     if small.count() <= BROADCAST_CELLS:
         small = F.broadcast(small)
@@ -91,24 +96,31 @@ def sampling_rates(docs: DataFrame, text_col: str = "text", targets: Mapping[str
     return joined, rates
 
 
-def _drawn(id_col: str, seed: int) -> Column:
-    """A draw from 0 to 1 that depends on the id alone, so reruns agree."""
-    return F.pmod(F.xxhash64(F.lit(seed), F.col(id_col)), F.lit(1 << 52)) / F.lit(float(1 << 52)) < F.col("_rate")
+def _copies(id_col: str, seed: int) -> Column:
+    """How often a document is taken. The draw depends on the id alone, so reruns agree."""
+    draw = F.pmod(F.xxhash64(F.lit(seed), F.col(id_col)), F.lit(1 << 52)) / F.lit(float(1 << 52))
+    whole = F.floor("_rate")
+    return whole + (draw < F.col("_rate") - whole).cast("long")
 
 
-def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", targets: Mapping[str, DataFrame] | None = None, seed: int = SEED) -> DataFrame:
+def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", targets: Mapping[str, DataFrame] | None = None, seed: int = SEED,
+        budget: float = BUDGET) -> DataFrame:
     """Sampling decision for every document.
 
-    One row per input row: doc_id, source, lang, topic, tokens, rate, sampled.
-    Null sources and languages form a group of their own, named by an empty
-    string. Documents without words in an otherwise empty cell have rate 1.
+    One row per input row: doc_id, source, lang, topic, tokens, rate, sampled
+    and copies (how often the mixture has the document). Null sources and
+    languages form a group of their own, named by an empty string. Documents
+    without words in an otherwise empty cell have rate 1.
     """
-    rated, _ = sampling_rates(docs, text_col, targets)
+    rated, _ = sampling_rates(docs, text_col, targets, budget=budget)
+    copies = _copies(id_col, seed)
     return rated.select(F.col(id_col).alias("doc_id"), *(F.col(f"_{d}").alias(d) for d in DIMENSIONS), F.col("_tokens").cast("long").alias("tokens"),
-                        F.col("_rate").alias("rate"), _drawn(id_col, seed).alias("sampled"))
+                        F.col("_rate").alias("rate"), (copies > 0).alias("sampled"), copies.alias("copies"))
 
 
-def sample(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", targets: Mapping[str, DataFrame] | None = None, seed: int = SEED) -> DataFrame:
-    """The sampled documents with all their columns."""
-    rated, _ = sampling_rates(docs, text_col, targets)
-    return rated.filter(_drawn(id_col, seed)).select(*(F.col(f"`{c}`") for c in docs.columns))
+def sample(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", targets: Mapping[str, DataFrame] | None = None, seed: int = SEED,
+           budget: float = BUDGET) -> DataFrame:
+    """The sampled documents with all their columns, each as many times as it was taken."""
+    rated, _ = sampling_rates(docs, text_col, targets, budget=budget)
+    taken = rated.withColumn("_copies", _copies(id_col, seed)).filter("_copies > 0")
+    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), "_copies"))).select(*(F.col(f"`{c}`") for c in docs.columns))

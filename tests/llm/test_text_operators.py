@@ -48,13 +48,24 @@ def test_mixing_decides_for_every_row(spark):
     rows = [(n, "word " * (n % 7), None if n % 9 == 0 else f"s{n % 3}", ["en", None][n % 2], "clash") for n in range(500)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string, _x string")
     found = mixing.mix(docs).toPandas()
-    assert len(found) == 500 and found["rate"].between(0, 1).all() and found["rate"].max() == pytest.approx(1)
+    assert len(found) == 500 and (found["rate"] >= 0).all() and (found["tokens"] * found["rate"]).sum() == pytest.approx(found["tokens"].sum())
+    assert ((found["copies"] - found["rate"]).abs() < 1).all() and (found["sampled"] == (found["copies"] > 0)).all()
     kept = mixing.sample(docs)
     assert kept.columns == docs.columns
-    assert {r.doc_id for r in kept.collect()} == set(found[found["sampled"]]["doc_id"])
+    assert sorted(r.doc_id for r in kept.collect()) == sorted(found["doc_id"].repeat(found["copies"]))
     assert mixing.mix(docs.limit(0)).count() == 0
 
 
+def test_a_stray_source_leaves_the_other_rates_alone(spark):
+    rows = [(n, "word " * 1000, "ab"[n % 2]) for n in range(400)]
+    rate = lambda rows: mixing.mix(spark.createDataFrame(rows, "doc_id long, text string, source string")).filter("source = 'a'").first().rate
+    assert rate(rows) == pytest.approx(1)
+    assert rate([*rows, (400, "word", "stray")]) == pytest.approx(1, abs=1e-3)
+    few = spark.createDataFrame([*rows, (400, "word", "stray")], "doc_id long, text string, source string")
+    taken = {r.doc_id: r["count"] for r in mixing.sample(few, budget=2.5).groupBy("doc_id").count().collect()}
+    assert len(taken) == 401 and set(taken[n] for n in range(400)) == {2, 3} and taken[400] > 3
+
+
 def test_chat_log_is_folded_and_rendered_reversibly(spark):
     # made-up chat events, some delivered twice, with texts that imitate the template
     events = [

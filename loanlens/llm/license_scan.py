@@ -5,6 +5,8 @@ the one with the smaller hash is kept, so any shared run of four words shares
 a fingerprint. An inverted index from fingerprint to notice and place picks
 the candidates. Each is then aligned with the document inside a narrow band
 around the shared diagonal, which gives the words covered and their span.
+Neighbouring licences differ in few words, so a notice also needs most of the
+words that tell it from each notice of another licence.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .licences import NOTICES
+from .licences import SHARED, templates
 from .words import words_of
 
 GROUP = 3
@@ -84,6 +86,7 @@ class Index:
         self.numbers: dict[bytes, int] = {}
         self.notices = [(name, [self.numbers.setdefault(w, len(self.numbers) + 1) for w in words_of(text.encode())])
                         for name, texts in notices.items() for text in texts]
+        self.telling = self._telling()
         self.places: dict[int, list[tuple[int, int]]] = {}
         for n, (_, ids) in enumerate(self.notices):
             for value, at in zip(*(x.tolist() for x in _fingerprints(np.array(ids, np.int64)))):
@@ -91,6 +94,15 @@ class Index:
         self.known = np.zeros(1 << 16, bool)
         self.known[np.array([v & 0xFFFF for v in self.places], np.int64)] = True
 
+    def _telling(self) -> list[list[set[int]]]:
+        """Per notice, the words that it has and a similar notice of another licence lacks.
+
+        Where these are many, COVERAGE alone makes sure that most are found.
+        """
+        sets = [(name, set(ids)) for name, ids in self.notices]
+        few = [2 * (1 - COVERAGE) * len(ids) + 1 for _, ids in self.notices]
+        return [[own - other for its, other in sets if its != name and 0 < len(own - other) <= most] for (name, own), most in zip(sets, few)]
+
     def scan(self, text: bytes | None, coverage: float = COVERAGE) -> list[tuple[str, float, int, int]]:
         """Notices found in the text: licence, coverage, first word and number of words; no two overlap."""
         words = words_of(text)
@@ -104,29 +116,31 @@ class Index:
             low = max(0, diagonal * BAND - BAND)
             part = ids[low:diagonal * BAND + len(notice) + 3 * BAND].tolist()
             matched, first, end = align(notice, part, diagonal * BAND + BAND // 2 - low)
-            if matched >= coverage * len(notice):
+            if matched >= coverage * len(notice) and all(2 * len(words.intersection(part[first:end])) > len(words) for words in self.telling[n]):
                 found.append((matched, name, matched / len(notice), low + first, end - first))
         chosen: list[tuple[str, float, int, int]] = []
         taken = np.zeros(len(ids) if found else 0, bool)
         for _, name, share, first, size in sorted(found, key=lambda f: (-f[0], f[3], f[1])):
             if not taken[first:first + size].any():
                 taken[first:first + size] = True
-                chosen.append((name, share, first, size))
+                if name != SHARED:
+                    chosen.append((name, share, first, size))
         return sorted(chosen, key=lambda f: f[2])
 
 
-def license_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", notices: Mapping[str, Sequence[str]] = NOTICES) -> DataFrame:
+def license_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", notices: Mapping[str, Sequence[str]] | None = None) -> DataFrame:
     """Licence notices of every document.
 
     One row per input row: doc_id, licenses (distinct names), coverage (of the
     best match, else 0) and matches (licence, coverage, first word, number of
     words). Null and empty texts have no matches. Other columns are ignored.
+    `notices` has the texts to look for by licence, all known ones by default.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(dict(notices))
+    shared = docs.sparkSession.sparkContext.broadcast(Index(templates() if notices is None else notices))
 
     @F.arrow_udf(MATCHES)
     def scan(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        index = Index(shared.value)
+        index = shared.value
         for texts in batches:
             found = [index.scan(t.as_py()) for t in texts.cast(pa.binary())]
             flat = list(zip(*(m for matches in found for m in matches))) or [[]] * 4

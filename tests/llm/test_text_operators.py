@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import hashlib
 import random
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from loanlens.llm import chat_format, html_text, license_scan, mixing, token_counts, toxicity
+from loanlens.llm import chat_format, html_text, license_scan, licences, mixing, token_counts, toxicity
 
 
 def test_toxicity_learns_stems_and_weighs_clauses(spark):
@@ -118,6 +119,21 @@ def test_licence_notices_are_found_with_their_place(spark):
     assert (found[1].matches[0].at, found[1].matches[0].words, found[1].coverage) == (3, 5, 1.0)
 
 
+def test_neighbouring_licences_keep_their_own_names():
+    index = license_scan.Index(licences.templates())
+    names = lambda text: {name for name, *_ in index.scan(text.encode())}
+    for kind, name in {"Attribution": "CC-BY", "Attribution-ShareAlike": "CC-BY-SA", "Attribution-NonCommercial": "CC-BY-NC"}.items():
+        assert names(f"This work is licensed under a Creative Commons {kind} 4.0 International License") == {name}
+    for kind, name in {"": "GPL", "Lesser ": "LGPL", "Affero ": "AGPL"}.items():
+        assert names(f"you can redistribute it: licensed under the GNU {kind}General Public License, version 3, this work is licensed under the GNU {kind}General Public License, version 3") == {name}
+    assert names("Released under the Foo License") == set()
+    for name, texts in licences.templates().items():
+        assert [t for t in texts if names(t) != {name} - {licences.SHARED}] == []
+    for file, name in licences.TEXTS.items():
+        found = names((Path(licences.__file__).parent / "licence_texts" / f"{file}.txt").read_text(encoding="utf-8"))
+        assert found == {name}, file
+
+
 def test_token_totals_follow_signed_changes(spark, tmp_path):
     totals, tokenizer = token_counts.TokenTotals(spark, str(tmp_path / "totals")), token_counts.Tokenizer()
     schema = "doc_id long, source string, lang string, text string, deleted boolean"

@@ -6,8 +6,9 @@ repeated part. Shapes of the same host are aligned one after another; parts
 missing on either side become optional, parts that occur once or more become
 repeated, and text blocks become slots. The resulting wrapper says which
 containers a host uses and which of them hold text that changes from page to
-page. Every page is then read from those slots, and its own containers say
-which of them are its article.
+page. Text that all pages of a host have in the same containers belongs to the
+layout. Every page is then read from the other text in its slots, and its own
+containers say which of it is the article.
 """
 
 from __future__ import annotations
@@ -167,9 +168,8 @@ def article_paths(sizes: dict[str, int]) -> set[str]:
     return {path for path in kept if not ARTICLE.isdisjoint(tags[path])} or kept
 
 
-def article_text(blocks: list[dict], changing: set[str]) -> str:
-    """The article of one page: of its text in `changing` slots, or of all its text if it has none there."""
-    blocks = [b for b in blocks if b["path"] in changing] or blocks
+def article_text(blocks: list[dict]) -> str:
+    """The article of one page from its text blocks."""
     sizes: dict[str, int] = {}
     for b in blocks:
         sizes[b["path"]] = sizes.get(b["path"], 0) + len(b["text"])
@@ -200,7 +200,7 @@ def _parse(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
 
 
 def wrappers(parsed: DataFrame, partial: int = 64) -> DataFrame:
-    """The wrapper of each host and its slots whose text changes: host, wrapper, slots.
+    """The wrapper of each host, its slots and its fixed texts: host, wrapper, slots, fixed.
 
     Only distinct shapes are aligned, first in `partial` groups per host, then
     the groups' wrappers with each other, so a huge host is spread over tasks.
@@ -209,15 +209,30 @@ def wrappers(parsed: DataFrame, partial: int = 64) -> DataFrame:
     part = F.pmod(F.hash("shape"), F.lit(partial)).alias("part")
     some = shapes.select("host", "shape", part).groupBy("host", "part").applyInPandas(_merged, "host string, shape string")
     whole = some.groupBy("host").applyInPandas(_merged, "host string, shape string")
-    seen = parsed.select("host", F.explode(F.array_distinct("blocks")).alias("b")).groupBy("host", "b.path").agg(
-        F.min(F.xxhash64("b.text")).alias("low"), F.max(F.xxhash64("b.text")).alias("high"), F.count(F.lit(1)).alias("n"))
-    fixed = seen.filter("low = high AND n > 2").groupBy("host").agg(F.collect_set("path").alias("fixed"))
 
     @F.arrow_udf("array<string>")
-    def choose(shape: pa.Array, fixed: pa.Array) -> pa.Array:
-        return pa.array([sorted(set(slots(json.loads(s.as_py()))) - set(f.as_py() or ())) for s, f in zip(shape, fixed)], pa.list_(pa.string()))
+    def paths(shape: pa.Array) -> pa.Array:
+        return pa.array([sorted(set(slots(json.loads(s.as_py())))) for s in shape], pa.list_(pa.string()))
 
-    return whole.join(fixed, "host", "left").select("host", F.col("shape").alias("wrapper"), choose("shape", "fixed").alias("slots"))
+    return whole.join(fixed_texts(parsed), "host", "left").select("host", F.col("shape").alias("wrapper"), paths("shape").alias("slots"), "fixed")
+
+
+def fixed_texts(parsed: DataFrame, least: int = 3) -> DataFrame:
+    """Text that belongs to a host's layout: host, fixed (hashes of path and text).
+
+    It stands in the same containers on all pages of the host, or is the only
+    text that these containers ever hold; on `least` pages at least. Copies of
+    a page count once, so a page does not become layout by being served under
+    several addresses.
+    """
+    blocks = parsed.select("host", F.xxhash64("blocks").alias("page"), F.explode("blocks").alias("b"))
+    seen = blocks.select("host", "page", F.xxhash64("b.path").alias("path"), F.xxhash64("b.path", "b.text").alias("block")).distinct()
+    count = F.count(F.lit(1))
+    pages = parsed.filter(F.size("blocks") > 0).select("host", F.xxhash64("blocks").alias("page")).distinct().groupBy("host").agg(count.alias("n_pages"))
+    texts = seen.groupBy("host", "path", "block").agg(count.alias("n"))
+    variety = texts.groupBy("host", "path").agg(count.alias("n_texts"))
+    common = texts.filter(F.col("n") >= least).join(variety, ["host", "path"]).join(pages, "host")
+    return common.filter("n = n_pages OR n_texts = 1").groupBy("host").agg(F.collect_set("block").alias("fixed"))
 
 
 def page_texts(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
@@ -234,8 +249,10 @@ def page_texts(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
     chosen = written(wrappers(parsed), "wrappers")
 
     @F.arrow_udf("string")
-    def read(blocks: pa.Array, slots: pa.Array) -> pa.Array:
-        return pa.array([article_text(b.as_py() or [], set(s.as_py() or ())) for b, s in zip(blocks, slots)], pa.string())
+    def read(blocks: pa.Array) -> pa.Array:
+        return pa.array([article_text(b.as_py() or []) for b in blocks], pa.string())
 
-    texts = parsed.join(chosen.select("host", "slots"), "host", "left").select("page_id", "url", read("blocks", "slots").alias("text"))
+    changing = F.expr("filter(blocks, b -> array_contains(slots, b.path) AND NOT array_contains(coalesce(fixed, array()), xxhash64(b.path, b.text)))")
+    left = parsed.join(chosen.select("host", "slots", "fixed"), "host", "left").withColumn("changing", changing)
+    texts = left.select("page_id", "url", read(F.when(F.size("changing") > 0, F.col("changing")).otherwise(F.col("blocks"))).alias("text"))
     return texts.withColumn("n_chars", F.length("text").cast("long"))

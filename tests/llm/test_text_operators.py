@@ -111,6 +111,16 @@ def test_pages_of_every_layout_keep_their_text(spark):
     assert [(r.url, r.text) for r in found if r.text != f"Text {r.page_id}"] == []
 
 
+def test_text_that_all_pages_share_is_not_article_text(spark):
+    page = "<body><article><p>Text {n}<p>Read our magazine<div class=x>Sold by us</div><p>More {n}</article>"
+    rows = [(n, f"http://a.example/{n}", page.format(n=n)) for n in range(4)]
+    # one page under four addresses, beside others of its host
+    rows += [(10 + n, f"http://b.example/{n}", "<body><article><h1>Head</h1><section>Only here</section></article>") for n in range(4)]
+    rows += [(20 + n, f"http://b.example/2{n}", f"<body><article>Text {n}</article>") for n in range(4)]
+    found = {r.page_id: r.text for r in html_text.page_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {n: f"Text {n} More {n}" for n in range(4)} | {10 + n: "Head Only here" for n in range(4)} | {20 + n: f"Text {n}" for n in range(4)}
+
+
 def test_licence_notices_are_found_with_their_place(spark):
     rows = [(1, "Some words here. Released under the MIT License. And more"), (2, "licensed under the APACHE license, version 2.0"),
             (3, "This work is now licensed under the GNU General Public License, version 2"), (4, "the license of the work"), (5, None), (6, "a " * 50000)]

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..workspace import scratch_path
-from . import decontamination, exact_dedup, html_text, license_scan, lm_scoring, mixing, simhash, token_counts, toxicity
+from . import collocations, decontamination, exact_dedup, html_text, license_scan, lm_scoring, mixing, repetition, simhash, token_counts, toxicity
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -76,3 +76,13 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group of identical texts of every document, and whether the document stays."""
     return exact_dedup.exact_duplicates(table(spark, data_dir, "documents"))
+
+
+def frequent_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The strongest collocations of every language."""
+    return collocations.collocations(table(spark, data_dir, "documents"))
+
+
+def repetition_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every document repeats, and whether its quality suffices."""
+    return repetition.judge(table(spark, data_dir, "documents"))

@@ -39,14 +39,14 @@ PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 #: Text counted at once; a longer text is counted whole.
 CHUNK_BYTES = 8 << 20
 #: A prefix's stripe is split by next word into this many slices, so a frequent prefix is merged by many tasks.
-SLICES = 32
+SLICES = 8
 #: Bits of the map of frequent pairs: 16 MB.
 PAIR_BITS = 1 << 27
 #: Factors that mix the checksums of language, first and second word into a bit number.
 MIX = (3, 5, 17)
 
-STRIPE = pa.schema([("lang", pa.string()), ("prefix", pa.string()), ("slice", pa.int32()),
-                    ("words", pa.list_(pa.string())), ("counts", pa.list_(pa.int64()))])
+#: The words after a prefix and their counts, each joined by spaces: a third of the bytes of two arrays.
+STRIPE = "lang string, prefix string, slice int, words string, counts string"
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
@@ -87,11 +87,12 @@ def _stripes(langs: pa.Array, texts: pa.Array, lengths: range, frequent: np.ndar
             cut = np.flatnonzero(np.diff(keys // len(known), prepend=-1) | np.diff(slices[following], prepend=-1))
             head = here[cut]
             offsets = pa.array(np.append(cut, len(keys)), pa.int32())
+            in_stripes = lambda values: pc.binary_join(pa.ListArray.from_arrays(offsets, values), " ")
             prefix = [known.take(pa.array(number[head + j])) for j in range(k)]
             yield pa.RecordBatch.from_arrays(
                 [coded.dictionary.take(pa.array(lang[head])), pc.binary_join_element_wise(*prefix, " ") if k else pa.repeat("", len(cut)),
-                 pa.array(slices[following[cut]], pa.int32()), pa.ListArray.from_arrays(offsets, known.take(pa.array(following))),
-                 pa.ListArray.from_arrays(offsets, pa.array(counts))], schema=STRIPE)
+                 pa.array(slices[following[cut]], pa.int32()), in_stripes(known.take(pa.array(following))), in_stripes(pa.array(counts).cast(pa.string()))],
+                ["lang", "prefix", "slice", "words", "counts"])
         on = joined[at + k]
         at, group = at[on], coded_keys[on]
 
@@ -105,10 +106,11 @@ def merged_stripes(docs: DataFrame, lengths: range, frequent: np.ndarray | None
             for start, end in chunks(batch["text"], CHUNK_BYTES):
                 yield from _stripes(batch["lang"][start:end], batch["text"][start:end], lengths, shared and shared.value)
 
-    sent = docs.mapInArrow(count, "lang string, prefix string, slice int, words array<string>, counts array<bigint>")
+    sent = docs.mapInArrow(count, STRIPE).repartition("lang", "prefix", "slice")
+    elements = sent.select("lang", "prefix", "slice", F.split("words", " ").alias("word"), F.split("counts", " ").cast("array<bigint>").alias("n"))
     # the aggregate keeps the partitioning of the stripes, so their elements are not shuffled again
-    return (sent.repartition("lang", "prefix", "slice").select("lang", "prefix", "slice", F.inline(F.arrays_zip("words", "counts")))
-            .groupBy("lang", "prefix", "slice", F.col("words").alias("word")).agg(F.sum("counts").alias("n")).drop("slice"))
+    return (elements.select("lang", "prefix", "slice", F.inline(F.arrays_zip("word", "n")))
+            .groupBy("lang", "prefix", "slice", "word").agg(F.sum("n").alias("n")).drop("slice"))
 
 
 def _pair_bits(pairs: DataFrame) -> np.ndarray:

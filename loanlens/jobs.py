@@ -119,8 +119,12 @@ def fact_loan_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     return star.fact_loan_payments(t.book, t.products)
 
 
+def _star_of_published(spark: SparkSession, t: LoanTables) -> star.Star:
+    return star.build_star(spark, t.book, t.products, t.branches, t.customers)
+
+
 def star_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
-    return star.star_integrity(_star(spark, _tables(spark, data_dir)))
+    return star.star_integrity(_star_of_published(spark, _tables(spark, data_dir)))
 
 
 def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,7 +133,7 @@ def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def star_wide(spark: SparkSession, data_dir: str) -> DataFrame:
-    return star.star_wide(_star(spark, _tables(spark, data_dir)))
+    return star.star_wide(_star_of_published(spark, _tables(spark, data_dir)))
 
 
 # ---- per-loan derivations ----------------------------------------------------
@@ -217,16 +221,15 @@ def validate_loan_book(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every check in one job; write the rule report and the bucket-mix profile."""
     t = _tables(spark, data_dir)
     report_path = workspace.table_path(spark, data_dir, "quality_rules")
-    quality.validate_loan_book(t.loan_book, t.products).write.mode("overwrite").parquet(report_path)
-    quality.dq_bucket_mix(quality.check_counters(t.loan_book)).write.mode("overwrite").parquet(
-        workspace.table_path(spark, data_dir, "quality_bucket_mix")
-    )
+    counters = workspace.written(quality.counters_by_product(t.loan_book, t.products), "quality_counters")
+    quality.validate_loan_book(t.loan_book, t.products, counters).write.mode("overwrite").parquet(report_path)
+    quality.dq_bucket_mix(quality.totals(counters)).write.mode("overwrite").parquet(workspace.table_path(spark, data_dir, "quality_bucket_mix"))
     return spark.read.parquet(report_path)
 
 
 def dq_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _tables(spark, data_dir)
-    return quality.dq_summary(quality.validate_loan_book(t.loan_book, t.products), quality.check_counters(t.loan_book))
+    return quality.dq_summary(quality.validate_loan_book(t.loan_book, t.products))
 
 
 def book_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -337,8 +340,7 @@ def bottom_agents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def npa_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _tables(spark, data_dir)
-    book = t.book
-    return early_warning.npa_watchlist(book, star.dim_customer(book), t.products, t.branches)
+    return early_warning.npa_watchlist(t.book, t.customers, t.products, t.branches)
 
 
 def sma2_by_branch(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,14 +11,16 @@ import time
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..batch_log import read_or_empty
 from ..sources.tables import LoanTables
 from ..workspace import table_path
 from . import history, staging
+from .star import dim_customer
 
+BOOK_INPUTS = ("loan_book", "product_master", "branch_master")
 PUBLICATIONS = "inputs string, folder string, at long"
 
 
@@ -49,8 +51,16 @@ def staged_book(tables: LoanTables, refresh: bool = False) -> staging.StagedBook
     def write(folder: str) -> None:
         staging.write_staged_book(staging.stage_book(tables.loan_book, tables.products, tables.branches), folder)
 
-    inputs = ("loan_book", "product_master", "branch_master")
-    return staging.read_staged_book(tables.spark, _folder(tables, "staged_book", inputs, write, refresh))
+    return staging.read_staged_book(tables.spark, _folder(tables, "staged_book", BOOK_INPUTS, write, refresh))
+
+
+def customers(tables: LoanTables) -> DataFrame:
+    """The customer dimension of the staged book, built once for all reports that name customers."""
+
+    def write(folder: str) -> None:
+        dim_customer(staged_book(tables).accepted).write.parquet(folder)
+
+    return tables.spark.read.parquet(_folder(tables, "customers", BOOK_INPUTS, write, refresh=False))
 
 
 def staged_history(tables: LoanTables, refresh: bool = False) -> history.StagedHistory:

@@ -2,8 +2,9 @@
 
 Every check reads the extract as delivered, resends included. NaN counts as
 NULL and labels compare ignoring case and surrounding blanks. All global
-checks come from a single aggregate over one scan (`check_counters`); the
-per-product amount check is one grouped aggregate against the product list.
+checks come from a single aggregate over one scan (`check_counters`). The full
+run reads the extract twice: once for all counters, grouped by product, and
+once for repeated loan ids.
 Rule rows have the shape (check_id, rule, rows_checked, violations, passed).
 """
 
@@ -16,6 +17,7 @@ from ..functions.exact import pct
 from ..functions.labels import canonical_status, label_key
 from ..functions.ladder import BUCKETS, LADDER, TARGET_MIX
 from ..sources import schemas
+from ..workspace import written
 from .reference import product_lookup
 from .staging import without_nan
 
@@ -52,17 +54,36 @@ _VIOLATION_SQL = {
 }
 
 
-def check_counters(loan_book: DataFrame) -> DataFrame:
-    """One row with every global counter of the quality run."""
-    raw = without_nan(loan_book).withColumn("_status", canonical_status("loan_status"))
-    aggs = ["count(1) AS rows_read", "count(DISTINCT loan_id) AS distinct_loans"]
+def _counts() -> list[str]:
+    """SQL aggregates of the global checks that need no grouping by loan."""
+    aggs = ["count(1) AS rows_read"]
     aggs += [f"count_if(`{c}` IS NULL) AS `null_{c}`" for c in SOURCE_COLUMNS]
     aggs += [f"count_if({_VIOLATION_SQL[rule]}) AS `{rule}`" for _, rule in GLOBAL_RULES]
     aggs += ["min(disbursement_date) AS earliest_date", "max(disbursement_date) AS latest_date"]
     for i, (_, lo, hi) in enumerate(LADDER):
         cond = f"dpd >= {lo}" if hi is None else f"dpd BETWEEN {lo} AND {hi}"
         aggs.append(f"count_if({cond}) AS bucket_{i}")
-    return raw.agg(*[F.expr(a) for a in aggs])
+    return aggs
+
+
+def check_counters(loan_book: DataFrame) -> DataFrame:
+    """One row with every global counter of the quality run."""
+    raw = without_nan(loan_book).withColumn("_status", canonical_status("loan_status"))
+    return raw.agg(*[F.expr(a) for a in [*_counts(), "count(DISTINCT loan_id) AS distinct_loans"]])
+
+
+def counters_by_product(loan_book: DataFrame, products: DataFrame) -> DataFrame:
+    """Global counters and amount checks per known product, and in one row for all other rows."""
+    lookup = product_lookup(products).select("_product_key", F.col("_canonical_product").alias("product"), "min_amount", "max_amount")
+    raw = without_nan(loan_book).withColumns({"_status": canonical_status("loan_status"), "_product_key": label_key("product_type")})
+    outside = "count_if(loan_amount < min_amount OR loan_amount > max_amount) AS amount_outside"
+    return raw.join(lookup, "_product_key", "left").groupBy("product").agg(*[F.expr(a) for a in [*_counts(), outside]])
+
+
+def totals(counters: DataFrame) -> DataFrame:
+    """`counters_by_product` over all products, in one row."""
+    whole = {"earliest_date": F.min, "latest_date": F.max}
+    return counters.agg(*[whole[c](c).alias(c) if c in whole else F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in counters.columns if c != "product"])
 
 
 def _rule_rows(counters: DataFrame, rows: list[tuple[str, str, str]]) -> DataFrame:
@@ -156,28 +177,27 @@ def dq_amount_range(loan_book: DataFrame, products: DataFrame) -> DataFrame:
 RULE_COLUMNS = ("check_id", "rule", "rows_checked", "violations", "passed")
 
 
-def validate_loan_book(loan_book: DataFrame, products: DataFrame) -> DataFrame:
-    """All 35 rule rows of the quality run (V1-V6 and V8; V7 is a profile)."""
-    counters = check_counters(loan_book)
-    parts = [
-        dq_nulls(counters),
-        dq_duplicate_keys(counters),
-        dq_status_dpd(counters),
-        dq_payment(counters),
-        dq_date_range(counters).select(*RULE_COLUMNS),
-        dq_dpd_range(counters),
-        dq_amount_range(loan_book, products).select(*RULE_COLUMNS),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def dq_summary(rule_rows: DataFrame, counters: DataFrame) -> DataFrame:
+def validate_loan_book(loan_book: DataFrame, products: DataFrame, counters: DataFrame | None = None) -> DataFrame:
+    """All 35 rule rows of the quality run (V1-V6 and V8; V7 is a profile).
+
+    `counters` are those of `counters_by_product` where they exist already.
+    """
+    if counters is None:
+        counters = written(counters_by_product(loan_book, products), "quality_counters")
+    everywhere = [("V1", c, f"null_{c}") for c in SOURCE_COLUMNS] + [(check, rule, rule) for check, rule in GLOBAL_RULES]
+    repeats = loan_book.groupBy("loan_id").agg(F.count(F.lit(1)).alias("n")).agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("rows_read"),
+        F.coalesce(F.sum(F.when(F.col("loan_id").isNull(), F.col("n")).otherwise(F.col("n") - 1)), F.lit(0)).alias("dup"))
+    amounts = product_lookup(products).select(F.col("_canonical_product").alias("product")).join(counters, "product", "left").select(
+        F.lit("V8").alias("check_id"), F.col("product").alias("rule"), F.coalesce("rows_read", F.lit(0)).cast("bigint").alias("rows_checked"),
+        F.coalesce("amount_outside", F.lit(0)).cast("bigint").alias("violations"))
+    rows = _rule_rows(totals(counters), everywhere).unionByName(_rule_rows(repeats, [("V2", "duplicate_loan_id", "dup")])).unionByName(amounts)
+    return _passed(rows, (F.col("check_id") == "V1") & F.col("rule").isin(*NULLABLE)).select(*RULE_COLUMNS)
+
+
+def dq_summary(rule_rows: DataFrame) -> DataFrame:
     """Rows validated, checks run, failed rules and the verdict, in one row."""
-    issues = rule_rows.agg(F.count_if(~F.col("passed")).cast("bigint").alias("issues"))
-    return counters.select(F.col("rows_read").cast("bigint").alias("rows_validated")).crossJoin(issues).select(
+    return rule_rows.agg(F.max("rows_checked").alias("rows_validated"), F.count_if(~F.col("passed")).cast("bigint").alias("issues")).select(
         "rows_validated",
         F.lit(CHECKS_RUN).cast("int").alias("checks_run"),
         "issues",

@@ -13,7 +13,7 @@ import os
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.exact import money
@@ -31,6 +31,13 @@ PRIMARY_KEYS = {
     "dim_date": "date_id",
     "fact_loan_payments": "loan_id",
 }
+#: Foreign keys to the small dimensions: the fact's column and the table it refers to.
+FOREIGN_KEYS = {
+    "fk_product": ("product_id", "dim_product"),
+    "fk_branch": ("branch_id", "dim_branch"),
+    "fk_due_date": ("due_date_id", "dim_date"),
+    "fk_disbursement_date": ("disbursement_date_id", "dim_date"),
+}
 FACT_COLUMNS = (
     "loan_id", "customer_id", "product_id", "branch_id", "due_date_id", "disbursement_date_id",
     "loan_amount", "emi_amount", "amount_paid", "dpd", "loan_status", "agent_id", "agent_name",
@@ -105,9 +112,10 @@ def fact_loan_payments(book: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def build_star(spark: SparkSession, book: DataFrame, products: DataFrame, branches: DataFrame) -> Star:
+def build_star(spark: SparkSession, book: DataFrame, products: DataFrame, branches: DataFrame, customers: DataFrame | None = None) -> Star:
+    """The five tables from the staged book; `customers` is its customer dimension where that exists already."""
     return Star(
-        dim_customer(book),
+        dim_customer(book) if customers is None else customers,
         dim_product(products),
         dim_branch(branches),
         dim_date(spark),
@@ -115,46 +123,65 @@ def build_star(spark: SparkSession, book: DataFrame, products: DataFrame, branch
     )
 
 
-def _rules_for_table(name: str, df: DataFrame) -> DataFrame:
-    """pk, not_null_* and length_* violation counts of one table, in one pass."""
-    key = PRIMARY_KEYS[name]
-    aggs = [(F.count(F.lit(1)) - F.count_distinct(key)).alias("pk")]
+def _rule_rows(name: str, counts: DataFrame) -> DataFrame:
+    """One row per column of the one-row table `counts`."""
+    pairs = ", ".join(f"'{c}', `{c}`" for c in counts.columns)
+    return counts.selectExpr(f"stack({len(counts.columns)}, {pairs}) as (rule, violations)").select(
+        F.lit(name).alias("table_name"), "rule", F.col("violations").cast("bigint")
+    )
+
+
+def _column_rules(df: DataFrame) -> list[Column]:
+    """not_null_* and length_* violation counts of a table."""
+    aggs = []
     for f in df.schema.fields:
         aggs.append(F.count_if(F.col(f.name).isNull()).alias(f"not_null_{f.name}"))
     for f in df.schema.fields:
         if f.dataType.simpleString() == "string":
             most = schemas.MAX_LENGTH[f.name]
             aggs.append(F.count_if(F.length(f.name) > most).alias(f"length_{f.name}"))
-    row = df.agg(*aggs)
-    pairs = ", ".join(f"'{c}', `{c}`" for c in row.columns)
-    return row.selectExpr(f"stack({len(row.columns)}, {pairs}) as (rule, violations)").select(
-        F.lit(name).alias("table_name"), "rule", F.col("violations").cast("bigint")
-    )
+    return aggs
 
 
-def _orphans(fact: DataFrame, fact_col: str, dim: DataFrame, dim_col: str, rule: str) -> DataFrame:
-    keys = dim.select(F.col(dim_col).alias(fact_col)).dropDuplicates([fact_col])
-    orphans = fact.select(fact_col).join(keys, fact_col, "left_anti")
-    return orphans.agg(F.count(F.lit(1)).alias("violations")).select(
-        F.lit("fact_loan_payments").alias("table_name"), F.lit(rule).alias("rule"), F.col("violations").cast("bigint")
-    )
+def _large_key_rules(star: Star) -> DataFrame:
+    """Key rules of the tables that grow with the book, from one grouping of their keys.
+
+    Each fact row counts towards its loan and its customer, each customer row
+    towards its customer. The grouping combines before the shuffle, so a
+    customer with a large part of the loans is no burden.
+    """
+    loan, customer = F.lit("loan"), F.lit("customer")
+    of_fact = star.fact_loan_payments.select(F.inline(F.array(
+        F.struct(loan.alias("kind"), F.col("loan_id").alias("key")), F.struct(customer.alias("kind"), F.col("customer_id").alias("key")))), F.lit(True).alias("in_fact"))
+    of_dim = star.dim_customer.select(customer.alias("kind"), F.col("customer_id").alias("key"), F.lit(False).alias("in_fact"))
+    keys = of_fact.unionByName(of_dim).groupBy("kind", "key").agg(F.count_if("in_fact").alias("facts"), F.count_if(~F.col("in_fact")).alias("dims"))
+    known = F.col("key").isNotNull()
+    repeated = lambda rows: F.when(known, F.greatest(F.col(rows) - 1, F.lit(0))).otherwise(F.col(rows))
+    total = lambda kind, violations: F.coalesce(F.sum(F.when(F.col("kind") == kind, violations)), F.lit(0))
+    counts = keys.agg(total("loan", repeated("facts")).alias("fact_pk"), total("customer", repeated("dims")).alias("customer_pk"),
+                      total("customer", F.when(known & (F.col("dims") > 0), 0).otherwise(F.col("facts"))).alias("fk"))
+    return counts.selectExpr("stack(3, 'fact_loan_payments', 'pk', fact_pk, 'dim_customer', 'pk', customer_pk, 'fact_loan_payments', 'fk_customer', fk)"
+                             " as (table_name, rule, violations)").withColumn("violations", F.col("violations").cast("bigint"))
 
 
 def star_integrity(star: Star) -> DataFrame:
-    """One violation count per table and rule: keys, foreign keys, NOT NULL and lengths."""
-    parts = [_rules_for_table(name, df) for name, df in star.tables().items()]
-    fact = star.fact_loan_payments
-    parts += [
-        _orphans(fact, "customer_id", star.dim_customer, "customer_id", "fk_customer"),
-        _orphans(fact, "product_id", bounded(star.dim_product), "product_id", "fk_product"),
-        _orphans(fact, "branch_id", bounded(star.dim_branch), "branch_id", "fk_branch"),
-        _orphans(fact, "due_date_id", F.broadcast(star.dim_date), "date_id", "fk_due_date"),
-        _orphans(fact, "disbursement_date_id", F.broadcast(star.dim_date), "date_id", "fk_disbursement_date"),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """One violation count per table and rule: keys, foreign keys, NOT NULL and lengths.
+
+    The fact is read twice: once with all its columns, and once for the keys of
+    loans and customers.
+    """
+    small = {"dim_product": bounded(star.dim_product), "dim_branch": bounded(star.dim_branch), "dim_date": F.broadcast(star.dim_date)}
+    out = _large_key_rules(star).unionByName(_rule_rows("dim_customer", star.dim_customer.agg(*_column_rules(star.dim_customer))))
+    for name, df in small.items():
+        key = (F.count(F.lit(1)) - F.count_distinct(PRIMARY_KEYS[name])).alias("pk")
+        out = out.unionByName(_rule_rows(name, df.agg(key, *_column_rules(df))))
+
+    fact, aggs = star.fact_loan_payments, _column_rules(star.fact_loan_payments)
+    for rule, (column, dim) in FOREIGN_KEYS.items():
+        keys = small[dim].select(F.col(PRIMARY_KEYS[dim]).alias(rule)).distinct()
+        fact = fact.join(F.broadcast(keys) if dim == "dim_date" else bounded(keys), F.col(column) == F.col(rule), "left")
+        aggs.append(F.count_if(F.col(rule).isNull()).alias(rule))
+    return out.unionByName(_rule_rows("fact_loan_payments", fact.agg(*aggs)))
 
 
 def table_row_counts(star: Star, staging: DataFrame | None = None) -> DataFrame:
@@ -170,15 +197,19 @@ def table_row_counts(star: Star, staging: DataFrame | None = None) -> DataFrame:
 
 
 def star_wide(star: Star, limit: int = 10) -> DataFrame:
-    """The fact joined to every dimension (calendar by due date); the `limit` lowest loan ids."""
+    """The fact joined to every dimension (calendar by due date); the `limit` lowest loan ids.
+
+    Those few loans are broadcast to the customer dimension, so neither the
+    book nor the dimension is shuffled.
+    """
     f = star.fact_loan_payments
     c = star.dim_customer.select("customer_id", "customer_name", "city")
     p = bounded(star.dim_product.select("product_id", "product_type", "risk_category"))
     b = bounded(star.dim_branch.select("branch_id", "branch_name", "region"))
     d = F.broadcast(star.dim_date.select(F.col("date_id").alias("due_date_id"), "month_name", "year"))
-    first = f.orderBy("loan_id").limit(limit)
+    first = F.broadcast(f.orderBy("loan_id").limit(limit))
     return (
-        first.join(c, "customer_id").join(p, "product_id").join(b, "branch_id").join(d, "due_date_id")
+        c.join(first, "customer_id").join(p, "product_id").join(b, "branch_id").join(d, "due_date_id")
         .select(
             "loan_id", "customer_name", "city", "product_type", "risk_category", "branch_name", "region",
             "month_name", "year", F.col("loan_amount").cast("double").alias("loan_amount"), "dpd", "loan_status",

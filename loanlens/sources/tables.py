@@ -69,6 +69,13 @@ class LoanTables:
 
         return staged_book(self).accepted
 
+    @property
+    def customers(self) -> DataFrame:
+        """The customer dimension of the staged book, read from its published table."""
+        from ..operators.published import customers
+
+        return customers(self)
+
     @property
     def history(self) -> DataFrame:
         """The staged history, one row per loan and due month, read from its published table."""

@@ -108,7 +108,7 @@ def test_customer_dimension_keeps_lowest_loan(book):
 def test_quality_run_is_clean(spark, ref):
     products, _ = ref
     raw = books.loan_book(spark, books.boundary_rows())
-    summary = quality.dq_summary(quality.validate_loan_book(raw, products), quality.check_counters(raw)).first()
+    summary = quality.dq_summary(quality.validate_loan_book(raw, products)).first()
     assert (summary.rows_validated, summary.checks_run, summary.issues, summary.verdict) == (12, 8, 0, "PASSED")
 
 

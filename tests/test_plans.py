@@ -28,7 +28,7 @@ def test_plan_stays_in_the_jvm(spark, name):
 
 def test_scan_reads_only_needed_columns(spark):
     plan = _plan(jobs.late_snapshot_arrivals(spark, data_dir("sf0.01")))
-    assert "ReadSchema: struct<due_date:date,loaded_at:timestamp_ntz>" in plan or "due_date:date,loaded_at" in plan
+    assert "due_date:date,loaded_at" in plan
 
 
 def test_same_result_after_repartition(spark):
@@ -54,3 +54,29 @@ def test_reference_lists_are_broadcast_and_book_is_not(spark):
     plan = _plan(jobs.branch_efficiency(spark, data_dir("sf0.01")))
     assert "BroadcastHashJoin" in plan
     assert "BroadcastExchange" in plan and "SortMergeJoin" not in plan
+
+
+def _scans_with(df, column: str) -> int:
+    """Table scans in the plan that read `column`."""
+    return sum("FileScan parquet" in line and column in line.split("Batched")[0] for line in _plan(df).splitlines())
+
+
+def test_the_star_audit_reads_the_fact_twice(spark):
+    assert _scans_with(jobs.star_integrity(spark, data_dir("sf0.01")), "loan_id") == 2
+
+
+def test_the_quality_run_reads_the_extract_twice(spark):
+    from loanlens.operators import quality
+    from loanlens.sources.tables import LoanTables
+
+    t = LoanTables(spark, data_dir("sf0.01"))
+    counters = quality.counters_by_product(t.loan_book, t.products)
+    assert _scans_with(counters, "loan_id") == 1
+    table = counters.limit(0).toPandas()
+    empty = spark.createDataFrame(table, counters.schema)
+    assert _scans_with(quality.validate_loan_book(t.loan_book, t.products, empty), "loan_id") == 1
+
+
+def test_customers_of_few_loans_cause_no_shuffle(spark):
+    plan = _plan(jobs.star_wide(spark, data_dir("sf0.01")))
+    assert "hashpartitioning" not in plan and "SortMergeJoin" not in plan

@@ -3,23 +3,24 @@
 Each extract row is judged on its own (NaN is NULL, labels canonical, the
 load rules of the staged book); rejected rows never reach the fact. A batch
 holds the rows of one extract period, reduced to the latest accepted version
-per loan. Batches are kept in a log and combined by the same rule when the
-fact is read: the latest version of a loan wins, and distinct versions that
+per loan, in a partition of its own. Reading the fact reduces all batches by
+the same rule: the latest version of a loan wins, and distinct versions that
 share its latest extract time hold the loan out of the fact until a later one
 resolves it. The result does not depend on the size of batches, and applying
 one again changes nothing.
 
-Every commit notes the number and a checksum of its period's rows. A later run
-applies new periods, and those whose rows have changed since.
+Each batch also holds one row without a loan, which notes the number and a
+checksum of its period's rows. A later run applies new periods, and those
+whose rows have changed or gone since; a changed period replaces its batch.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructField, StructType
+from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
-from ..batch_log import BatchLog
+from ..batches import read_batches, write_batch
 from ..functions.periods import micros_since_epoch
 from ..sources import schemas
 from ..workspace import written
@@ -27,7 +28,9 @@ from .staging import BOOK_COLUMNS, judge_book_rows, without_nan
 from .star import fact_loan_payments
 
 DEFAULT_BATCH_DAYS = 31
-STATE_SCHEMA = StructType([*schemas.LOAN_BOOK.fields, StructField("conflict", BooleanType(), True)])
+#: Noted for an applied period that has no accepted rows any more.
+GONE = "0"
+STATE_SCHEMA = StructType([*schemas.LOAN_BOOK.fields, StructField("conflict", BooleanType()), StructField("period", StringType())])
 
 
 def batch_of(ts_col: str, batch_days: int):
@@ -64,10 +67,6 @@ def latest_per_loan(rows: DataFrame) -> DataFrame:
     )
 
 
-def _log(spark: SparkSession, root: str) -> BatchLog:
-    return BatchLog(spark, root, STATE_SCHEMA, latest_per_loan)
-
-
 def merge_in_batches(
     spark: SparkSession,
     loan_book: DataFrame,
@@ -80,20 +79,20 @@ def merge_in_batches(
     """Apply every new or changed batch in extract order; returns the batches applied now.
 
     `max_batches` stops early (as a crash or a scheduled window would); a later
-    call resumes where this one stopped. Batches of one log keep their length.
+    call resumes where this one stopped. Batches of one fact keep their length.
     """
     rows = written(accepted_rows(loan_book, products, branches).withColumn("_batch", batch_of("extract_ts", batch_days)), "accepted_versions")
     checksum = F.sum(F.xxhash64(*BOOK_COLUMNS).cast("decimal(38,0)"))
     now = {r["_batch"]: f"{r.n}:{r.checksum}" for r in rows.groupBy("_batch").agg(F.count(F.lit(1)).alias("n"), checksum.alias("checksum")).collect()}
-    log = _log(spark, root)
-    applied = log.notes()
-    due = sorted(k for k, note in now.items() if applied.get(k) != note)[:max_batches]
+    applied = {r.batch: r.period for r in read_batches(spark, root, STATE_SCHEMA).filter("loan_id IS NULL").select("batch", "period").collect()}
+    due = sorted(k for k in now.keys() | applied.keys() if applied.get(k) != now.get(k, GONE))[:max_batches]
     for k in due:
-        log.append(k, latest_per_loan(rows.filter(F.col("_batch") == k)), now[k])
+        note = spark.createDataFrame([(now.get(k, GONE),)], "period string")
+        write_batch(latest_per_loan(rows.filter(F.col("_batch") == k)).unionByName(note, allowMissingColumns=True).select(*STATE_SCHEMA.fieldNames()), root, k)
     return len(due)
 
 
 def merged_fact(spark: SparkSession, root: str, products: DataFrame) -> DataFrame:
     """Fact rows of every loan with an accepted, unconflicted latest version."""
-    state = _log(spark, root).read().filter(~F.col("conflict"))
-    return fact_loan_payments(state.select(*BOOK_COLUMNS), products)
+    versions = read_batches(spark, root, STATE_SCHEMA).filter("loan_id IS NOT NULL")
+    return fact_loan_payments(latest_per_loan(versions).filter(~F.col("conflict")).select(*BOOK_COLUMNS), products)

@@ -14,7 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..batch_log import read_or_empty
+from ..batches import read_or_empty
 from ..sources.tables import LoanTables
 from ..workspace import table_path
 from . import history, staging

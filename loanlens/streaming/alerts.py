@@ -1,7 +1,7 @@
 """Streaming reports over arriving snapshots: NPA alerts, and arrivals per day.
 
-Each micro-batch is aggregated on its own and kept in a batch log; reading the
-report combines the batches. A late or restated row counts whenever it
+Each micro-batch is aggregated on its own and kept in its own partition; reading
+the report combines the batches. A late or restated row counts whenever it
 arrives, there is no growing streaming state, and a replayed micro-batch
 replaces its first attempt.
 """
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
-from ..batch_log import BatchLog
+from ..batches import read_batches, write_batch
 from ..functions import ladder
 from ..functions.periods import micros_since_epoch, year_month
 from .history import snapshot_stream, start_batches
@@ -66,27 +66,27 @@ def _summed_arrivals(rows: DataFrame) -> DataFrame:
     return rows.groupBy("window_start", "branch_id").agg(F.sum("rows").alias("rows"), F.sum("late_rows").alias("late_rows"))
 
 
-def _alert_log(spark: SparkSession, root: str) -> BatchLog:
-    return BatchLog(spark, os.path.join(root, "npa_alerts"), ALERT_SCHEMA, _first_alerts)
+def _alerts_path(root: str) -> str:
+    return os.path.join(root, "npa_alerts")
 
 
-def _arrival_log(spark: SparkSession, root: str) -> BatchLog:
-    return BatchLog(spark, os.path.join(root, "arrivals_by_day"), ARRIVAL_SCHEMA, _summed_arrivals)
+def _arrivals_path(root: str) -> str:
+    return os.path.join(root, "arrivals_by_day")
 
 
 def start_npa_alerts(spark: SparkSession, source: str, root: str, files_per_batch: int | None = 1, available_now: bool = True):
     return start_batches(snapshot_stream(spark, source, files_per_batch), os.path.join(root, "_checkpoint_npa_alerts"), available_now,
-                         lambda batch, batch_id: _alert_log(spark, root).append(batch_id, npa_alerts(batch)))
+                         lambda batch, batch_id: write_batch(npa_alerts(batch), _alerts_path(root), batch_id))
 
 
 def read_npa_alerts(spark: SparkSession, root: str) -> DataFrame:
-    return _alert_log(spark, root).read()
+    return _first_alerts(read_batches(spark, _alerts_path(root), ALERT_SCHEMA))
 
 
 def start_arrivals_by_day(spark: SparkSession, source: str, root: str, files_per_batch: int | None = 1, available_now: bool = True):
     return start_batches(snapshot_stream(spark, source, files_per_batch), os.path.join(root, "_checkpoint_arrivals"), available_now,
-                         lambda batch, batch_id: _arrival_log(spark, root).append(batch_id, arrivals_by_day(batch)))
+                         lambda batch, batch_id: write_batch(arrivals_by_day(batch), _arrivals_path(root), batch_id))
 
 
 def read_arrivals_by_day(spark: SparkSession, root: str) -> DataFrame:
-    return _arrival_log(spark, root).read()
+    return _summed_arrivals(read_batches(spark, _arrivals_path(root), ARRIVAL_SCHEMA))

@@ -1,7 +1,7 @@
 """The loan-by-month history, maintained continuously from arriving snapshots.
 
 Every micro-batch is reduced to the rows loaded last for each loan and month,
-ties included, and kept in a batch log. Reading the history applies the
+ties included, and kept in its own partition. Reading the history applies the
 staging rules to the combined batches: the latest load wins, copies count
 once, conflicting or DPD-less months are quarantined. A late row therefore
 corrects its own month however late it arrives, and no watermark drops
@@ -16,7 +16,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..batch_log import BatchLog
+from ..batches import read_batches, write_batch
 from ..functions.exact import money_sum, money_sum_or_zero, pct
 from ..operators.history import SNAPSHOT_COLUMNS, latest_snapshots, stage_history
 from ..sources import schemas
@@ -55,17 +55,17 @@ def _latest(rows: DataFrame) -> DataFrame:
     return latest_snapshots(rows).select(*SNAPSHOT_COLUMNS)
 
 
-def _log(spark: SparkSession, root: str) -> BatchLog:
-    return BatchLog(spark, os.path.join(root, "snapshots"), schemas.LOAN_MONTHS, _latest)
+def _path(root: str) -> str:
+    return os.path.join(root, "snapshots")
 
 
 def apply_batch(batch: DataFrame, batch_id: int, root: str) -> None:
-    _log(batch.sparkSession, root).append(batch_id, _latest(batch))
+    write_batch(_latest(batch), _path(root), batch_id)
 
 
 def read_history(spark: SparkSession, root: str, products: DataFrame) -> DataFrame:
     """Accepted loan-months of the maintained history, in history column order."""
-    return stage_history(_log(spark, root).read(), products).accepted
+    return stage_history(_latest(read_batches(spark, _path(root), schemas.LOAN_MONTHS)), products).accepted
 
 
 def start_history_stream(spark: SparkSession, source: str, root: str, files_per_batch: int | None = 1, available_now: bool = True):

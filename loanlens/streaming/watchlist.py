@@ -2,7 +2,7 @@
 
 Each micro-batch is reduced to loan-month versions: per loan and due month the
 latest load time seen, the smallest and largest row fingerprint at that time,
-and the winning row's DPD and branch. Versions are kept in a batch log and
+and the winning row's DPD and branch. Versions are kept in a partition per batch and
 combined when the list is read (the later load wins; equal load times widen
 the fingerprint range, so a conflict is never hidden). A loan is listed when
 its latest valid month (no conflicting versions, DPD present) is at 61-90 DPD,
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
-from ..batch_log import BatchLog
+from ..batches import read_batches, write_batch
 from ..functions import ladder
 from ..functions.periods import micros_since_epoch, year_month
 from ..sources import schemas
@@ -70,12 +70,12 @@ def watchlist_from_state(state: DataFrame) -> DataFrame:
     ).filter(ladder.is_sma2("dpd"))
 
 
-def _log(spark: SparkSession, root: str) -> BatchLog:
-    return BatchLog(spark, os.path.join(root, "loan_month_versions"), STATE_SCHEMA, combine_versions)
+def _path(root: str) -> str:
+    return os.path.join(root, "loan_month_versions")
 
 
 def apply_batch(batch: DataFrame, batch_id: int, root: str) -> None:
-    _log(batch.sparkSession, root).append(batch_id, loan_month_versions(batch))
+    write_batch(loan_month_versions(batch), _path(root), batch_id)
 
 
 def start_sma2_watchlist(spark: SparkSession, source: str, root: str, files_per_batch: int | None = 1, available_now: bool = True):
@@ -86,6 +86,6 @@ def start_sma2_watchlist(spark: SparkSession, source: str, root: str, files_per_
 def read_sma2_watchlist(spark: SparkSession, root: str) -> DataFrame:
     """Loans on the list: latest valid month at 61-90 DPD, with urgency."""
     days = ladder.days_to_npa("dpd")
-    return watchlist_from_state(_log(spark, root).read()).select(
+    return watchlist_from_state(combine_versions(read_batches(spark, _path(root), STATE_SCHEMA))).select(
         "loan_id", "year_month", "dpd", days.alias("days_to_npa"), ladder.urgency_tier(days).alias("urgency_tier"), "branch_id"
     )

@@ -12,8 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from . import workspace
-from .operators import published, quality, staging, star
-from .plans import agents, buckets, collections, customers, delinquency, early_warning, kpis, provision, report_pack, rollrates, schedule, snapshots
+from .operators import customer_history, published, quality, staging, star
+from .plans import (
+    agents, buckets, collections, concentration, customers, delinquency, early_warning, kpis, npa_entry, provision, report_pack, rollrates, schedule, snapshots,
+    waterfall,
+)
 from .sources import loan_csv
 from .sources.tables import LoanTables
 
@@ -106,6 +109,12 @@ def dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     return star.dim_customer(_tables(spark, data_dir).book)
 
 
+def dim_customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the customer dimension with validity periods, from every version of the extract."""
+    t = _tables(spark, data_dir)
+    return workspace.written(customer_history.dim_customer_history(t.loan_book, t.products, t.branches), "dim_customer_history")
+
+
 def dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
     return star.dim_product(_tables(spark, data_dir).products)
 
@@ -365,6 +374,10 @@ def portfolio_kpis_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpis.portfolio_kpis(_tables(spark, data_dir).book, by=("product_type",))
 
 
+def exposure_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    return concentration.exposure_concentration(_tables(spark, data_dir).book)
+
+
 # ---- history reports ---------------------------------------------------------
 
 def roll_rate_movements(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -466,6 +479,23 @@ def delinquency_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshots.delinquency_episodes(_tables(spark, data_dir).history)
 
 
+def payment_waterfall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """DPD recomputed from each loan's payments, beside the keyed one."""
+    return waterfall.payment_waterfall(_tables(spark, data_dir).history)
+
+
+def paths_to_npa(spark: SparkSession, data_dir: str) -> DataFrame:
+    return npa_entry.paths_to_npa(_tables(spark, data_dir).history)
+
+
+def npa_survival_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    return npa_entry.npa_survival_curve(_tables(spark, data_dir).history)
+
+
+def npa_movement_statement(spark: SparkSession, data_dir: str) -> DataFrame:
+    return npa_entry.npa_movement_statement(_tables(spark, data_dir).history)
+
+
 # ---- model -------------------------------------------------------------------
 
 def npa_entry_model(spark: SparkSession, data_dir: str) -> DataFrame:

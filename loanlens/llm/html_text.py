@@ -27,7 +27,7 @@ from ..workspace import written
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<raw>script|style|template|noscript|textarea|svg|iframe|object|select)\b.*?(?:</(?P=raw)\s*>|\Z)"
+    r"|<(?P<raw>script|style|textarea|iframe)(?=[\s/>]).*?(?:</(?P=raw)\s*>|\Z)"
     r"|<(?P<close>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<attributes>(?:\"[^\"]*+\"|'[^']*+'|[^'\">]|['\"])*?)(?:>|\Z)"
     r"|<[!?/][^>]*+(?:>|\Z)"
     r"|(?P<text>[^<]++|<)", re.I | re.S)
@@ -35,6 +35,10 @@ ATTRIBUTE = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*
 
 #: Elements that structure a page; their nesting makes its shape.
 CONTAINERS = set("article main section div nav header footer aside form menu dialog head body ul ol dl table figure details button".split())
+#: Elements whose content is not text of the page, up to their end or that of a container around them.
+HIDDEN = set("template noscript svg object select".split())
+#: Elements without content.
+EMPTY = set("area base br col embed hr img input link meta source track wbr".split())
 #: Elements inside a line of text; all other elements end a text block.
 INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 #: Containers and words in their class, id or role that mark text outside the article.
@@ -42,15 +46,26 @@ ASIDE = set("nav header footer aside form menu dialog head button".split())
 ASIDE_WORDS = set("""nav navigation navbar menu header footer sidebar aside ad ads advert advertisement adverts banner promo sponsor sponsored cookie cookies consent notice
     notices alert popup modal comment comments disqus replies reply share sharing social related recommended breadcrumb breadcrumbs newsletter subscribe search login signup widget
     complementary contentinfo dialog""".split())
+#: Words that mark a paragraph or a part of a line as no text of the article.
+NOTE_WORDS = set("ad ads advert advertisement adverts sponsor sponsored promo cookie cookies notice notices comment comments".split())
+#: Words that mark readers' comments, unless other words say that an article only has some.
+COMMENT_WORDS, OWNER_WORDS = set("comment comments disqus reply replies".split()), set("has with no post entry".split())
 ARTICLE = set("article main".split())
 
 
+def _words(attributes: str) -> set[str]:
+    """Words of an element's class, id and role."""
+    return {w for m in ATTRIBUTE.finditer(attributes) for w in re.findall(r"[a-z]+", next(filter(None, m.groups()), "").lower())}
+
+
 def blocks_of(html: str) -> list[tuple[str, str]]:
     """Text blocks in page order, each with the path of its containers; references are decoded, white space is one space."""
     stack: list[str] = []
     names: list[str] = []
     found: list[tuple[str, str]] = []
     parts: list[str] = []
+    # the element whose content is left out, and how many of its name are open
+    hidden, depth = "", 0
 
     def end_block() -> None:
         text = " ".join("".join(parts).split())
@@ -60,17 +75,33 @@ def blocks_of(html: str) -> list[tuple[str, str]]:
 
     for token in TOKEN.finditer(html):
         if (text := token["text"]) is not None:
-            parts.append(unescape(text))
+            if not hidden:
+                parts.append(unescape(text))
             continue
         tag = (token["tag"] or "").lower()
-        if not tag or tag in INLINE:
+        if not tag:
+            continue
+        if hidden:
+            depth += (tag == hidden) * (-1 if token["close"] else 1)
+            around = tag in names if token["close"] else hidden not in HIDDEN and hidden not in INLINE and tag not in INLINE and tag not in HIDDEN
+            if depth and not around:
+                continue
+            hidden = ""
+            if not depth:
+                continue
+        ends_itself = token["attributes"].endswith("/") and tag == "svg" or tag in EMPTY
+        if not token["close"] and not ends_itself and tag not in CONTAINERS and (tag in HIDDEN or not NOTE_WORDS.isdisjoint(_words(token["attributes"]))):
+            if tag not in INLINE and tag not in HIDDEN:
+                end_block()
+            hidden, depth = tag, 1
+            continue
+        if tag in INLINE or tag in HIDDEN:
             continue
         end_block()
         if tag not in CONTAINERS:
             continue
         if not token["close"]:
-            marks = sorted({w for m in ATTRIBUTE.finditer(token["attributes"]) for w in re.findall(r"[a-z]+", next(filter(None, m.groups()), "").lower())})
-            stack.append(".".join([tag, *marks]))
+            stack.append(".".join([tag, *sorted(_words(token["attributes"]))]))
             names.append(tag)
         elif tag in names:
             at = len(names) - 1 - names[::-1].index(tag)
@@ -142,6 +173,11 @@ def _set_apart(label: str) -> bool:
     return tag == "form" or tag != "body" and not ASIDE_WORDS.isdisjoint(words)
 
 
+def _is_comment(label: str) -> bool:
+    words = set(label.split(".")[1:])
+    return not COMMENT_WORDS.isdisjoint(words) and OWNER_WORDS.isdisjoint(words)
+
+
 def article_paths(sizes: dict[str, int]) -> set[str]:
     """Container paths of a page's article, from the length of text in each path.
 
@@ -153,6 +189,8 @@ def article_paths(sizes: dict[str, int]) -> set[str]:
     """
     tags = {path: [label.split(".")[0] for label in path.split("/")] for path in sizes}
     free = {path: path.split("/") for path in sizes if (ASIDE - {"form"}).isdisjoint(tags[path])}
+    # a thread of comments may be marked up as articles and be longer than the article
+    free = {path: labels for path, labels in free.items() if not any(map(_is_comment, labels))} or free
     held: dict[tuple, int] = {}
     holders = set()
     for path, labels in free.items():
@@ -217,7 +255,7 @@ def wrappers(parsed: DataFrame, partial: int = 64) -> DataFrame:
     return whole.join(fixed_texts(parsed), "host", "left").select("host", F.col("shape").alias("wrapper"), paths("shape").alias("slots"), "fixed")
 
 
-def fixed_texts(parsed: DataFrame, least: int = 3) -> DataFrame:
+def fixed_texts(parsed: DataFrame, least: int = 4) -> DataFrame:
     """Text that belongs to a host's layout: host, fixed (hashes of path and text).
 
     It stands in the same containers on all pages of the host, or is the only

@@ -121,6 +121,31 @@ def test_text_that_all_pages_share_is_not_article_text(spark):
     assert found == {n: f"Text {n} More {n}" for n in range(4)} | {10 + n: "Head Only here" for n in range(4)} | {20 + n: f"Text {n}" for n in range(4)}
 
 
+@pytest.mark.parametrize("inside,want", [
+    ("<p>Before <svg-icon></svg-icon>after", "Before after"),
+    ("<p>Be<svg width='1'/>fore<p>after", "Before after"),
+    ("<p>Before <svg><title>Icon</title><path/></svg>after", "Before after"),
+    ("<div><svg><title>never closed</div><p>after", "after"),
+    ("<p>Before<p class='advert'>Buy<p>after", "Before after"),
+    ("<p>Before <span class=ad>Buy <span>now</span></span>after", "Before after"),
+    ("<p>Before<br class=ad>after<img class='ad'> all", "Before after all"),
+    ("<ul><li class=advert>Buy</li><li>One</ul>", "One"),
+])
+def test_markup_inside_an_article(inside, want):
+    blocks = [{"path": p, "text": t} for p, t in html_text.blocks_of(f"<body><article>{inside}</article></body>")]
+    assert html_text.article_text(blocks) == want
+
+
+def test_comments_marked_up_as_articles(spark):
+    thread = "".join(f"<article class='comment-body'><p>Reader {n} says a lot more than the post does</article>" for n in range(30))
+    page = "<body><div class='post has-comments'><article class='post'><p>Short post {n}</article></div><div id=thread>{thread}</div>"
+    rows = [(n, f"http://a.example/{n}", page.format(n=n, thread=thread)) for n in range(2)]
+    # three pages that share a sentence are too few to call it layout
+    rows += [(10 + n, f"http://b.example/{n}", f"<body><article><p>Text {n}<p>We shall see.</article>") for n in range(3)]
+    found = {r.page_id: r.text for r in html_text.page_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {n: f"Short post {n}" for n in range(2)} | {10 + n: f"Text {n} We shall see." for n in range(3)}
+
+
 def test_licence_notices_are_found_with_their_place(spark):
     rows = [(1, "Some words here. Released under the MIT License. And more"), (2, "licensed under the APACHE license, version 2.0"),
             (3, "This work is now licensed under the GNU General Public License, version 2"), (4, "the license of the work"), (5, None), (6, "a " * 50000)]

@@ -1,54 +1,49 @@
-"""Score documents with a byte-level language model: prediction by partial matching.
+"""Score documents with a byte-level language model learned from the corpus.
 
-A document is read as its lower-cased words, each closed by a space, and one
-more space as its end. The context of a byte is the part of the current word
-before it, up to ORDER bytes, starting with the space that opened the word. A
-trie holds how often each byte followed each context in the training
-documents. A byte not seen after a context escapes to the next shorter one,
-where the bytes seen in the longer context are excluded.
+`byte_model` gives every gram of the corpus (a byte and its context) its exact
+probability. A text's score adds up those of its grams. The most frequent grams
+are broadcast, in a number with a fixed bound, and settled where the text is
+read; the others are joined. Nothing is left out either way.
 
-Each common language of the training documents has a trie of its own. A
-document's probability is the average over these tries, weighted by their
+Each common language of the training documents has a model of its own. A
+document's probability is the average over these models, weighted by their
 share of the training documents; its own language is never looked at.
 Probabilities of all possible documents sum to one.
 
-The trie is built from the word counts of the corpus, not from its running
-text, so its cost follows the vocabulary. Contexts below a fixed share of all
-bytes are left to the escape: that bounds the trie that every task holds,
-however large the corpus.
+The base score, by counts of single words, is found in the same way from common
+and rare words.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import pairwise
-from math import log10
+from math import inf, log10
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..workspace import written
+from . import byte_model
+from .word_numbers import chunks
 
-ORDER = 6
-#: A trie node needs this share of its trie's training bytes: at most 2**19 nodes per context length.
-NODE_SHARE = 2.0**-19
-#: A language needs this share of the training documents for a trie of its own; the rest share one.
+#: A language needs this share of the training documents for a model of its own; the rest share one.
 LANGUAGE_SHARE = 1 / 16
-#: A word counted in every task needs this share of all training tokens: at most 2**17 words.
+#: A word settled where it is read needs this share of all training tokens: at most 2**17 words.
 COMMON_SHARE = 2.0**-17
-#: Counts taken from every seen byte of a context and given to the escape.
-DISCOUNT = 0.5
-#: A language this many powers of ten behind after a text's common words is left out of the average.
-NEGLIGIBLE = 12
+#: Grams settled where they are read.
+COMMON_GRAMS = 1 << 20
 #: Text split into words at once; a longer text is split whole.
 CHUNK_BYTES = 4 << 20
 
-SCORED = "struct<n_tokens: bigint, score: double, n_common: bigint, common_log: double, rare: array<struct<word: binary, n: bigint>>>"
-_RARE = [pa.field("word", pa.binary()), pa.field("n", pa.int64())]
-_SCORED = pa.struct([("n_tokens", pa.int64()), ("score", pa.float64()), ("n_common", pa.int64()), ("common_log", pa.float64()), ("rare", pa.list_(pa.struct(_RARE)))])
+SCORED = ("struct<n_tokens: bigint, n_common: bigint, common_log: double, rare: array<struct<word: binary, n: bigint>>, "
+          "logs: array<double>, rare_grams: array<struct<gram: bigint, n: bigint>>>")
+_WORD = [pa.field("word", pa.binary()), pa.field("n", pa.int64())]
+_GRAM = [pa.field("gram", pa.int64()), pa.field("n", pa.int64())]
+_SCORED = pa.struct([("n_tokens", pa.int64()), ("n_common", pa.int64()), ("common_log", pa.float64()), ("rare", pa.list_(pa.struct(_WORD))),
+                     ("logs", pa.list_(pa.float64())), ("rare_grams", pa.list_(pa.struct(_GRAM)))])
 
 
 def tokens(texts: pa.Array) -> Iterator[tuple[int, list[bytes], np.ndarray, np.ndarray]]:
@@ -57,9 +52,7 @@ def tokens(texts: pa.Array) -> Iterator[tuple[int, list[bytes], np.ndarray, np.n
     Yields the number of texts, the distinct words, and for every token its
     word's number and its text's. Each text ends with the empty word.
     """
-    sizes = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False), dtype=np.int64)
-    cuts = [0, *(np.flatnonzero(np.diff(sizes // CHUNK_BYTES)) + 1).tolist(), len(texts)] if len(texts) else []
-    for start, end in pairwise(cuts):
+    for start, end in chunks(texts, CHUNK_BYTES):
         split = pc.ascii_split_whitespace(pc.ascii_lower(texts[start:end]))
         found = split.flatten()
         real = pc.greater(pc.binary_length(found), 0)
@@ -70,194 +63,91 @@ def tokens(texts: pa.Array) -> Iterator[tuple[int, list[bytes], np.ndarray, np.n
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
-    """How often each token (word, or the empty word for a text's end) occurs in each part: part, word, n."""
+    """How often each token (word, or the empty word for a text's end) occurs: word, n."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in batch["part"].unique():
-                for _, words, number, _ in tokens(batch["text"].filter(pc.equal(batch["part"], part))):
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.repeat(part, len(words)), pa.array(words, pa.binary()), pa.array(np.bincount(number))], ["part", "word", "n"])
+            for _, words, number, _ in tokens(batch["text"]):
+                yield pa.RecordBatch.from_arrays([pa.array(words, pa.binary()), pa.array(np.bincount(number))], ["word", "n"])
 
-    texts = docs.select("part", F.coalesce("text", F.lit("")).alias("text"))
-    return texts.mapInArrow(count, "part string, word binary, n long").groupBy("part", "word").agg(F.sum("n").alias("n"))
-
-
-def spelled_grams(words: list[bytes], order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Every byte of the words, and the space that closes each, with up to `order` bytes before it.
-
-    Returns each byte's word, the gram (context and byte) as a number and the gram's length.
-    """
-    if order > 6:
-        raise ValueError("contexts have at most 6 bytes")
-    spelled = np.frombuffer(b" " + b"  ".join(words) + b" ", np.uint8).astype(np.uint64)
-    sizes = np.fromiter(map(len, words), np.int64, len(words)) + 2
-    place = np.arange(len(spelled)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    gram = spelled.copy()
-    for k in range(1, order + 1):
-        gram[k:] |= np.where(place[k:] >= k, spelled[:-k] << np.uint64(8 * k), np.uint64(0))
-    at = np.flatnonzero(place)
-    return np.repeat(np.arange(len(words)), sizes - 1), gram[at], np.minimum(place[at], order).astype(np.uint64) + np.uint64(1)
-
-
-def context_counts(words: DataFrame, order: int = ORDER) -> DataFrame:
-    """How often each byte followed each context of up to `order` bytes: part, gram, n.
-
-    A gram (context and byte) is one number: its length in the highest byte, then its bytes.
-    """
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in batch["part"].unique():
-                own = batch.filter(pc.equal(batch["part"], part))
-                owner, gram, length = spelled_grams(own["word"].to_pylist(), order)
-                keys, at = np.unique(length << np.uint64(56) | gram, return_inverse=True)
-                n = np.zeros(len(keys), np.int64)
-                np.add.at(n, at, own["n"].to_numpy()[owner])
-                yield pa.RecordBatch.from_arrays([pa.repeat(part, len(keys)), pa.array(keys.astype(np.int64)), pa.array(n)], ["part", "gram", "n"])
-
-    longest = words.select("part", "word", "n").mapInArrow(count, "part string, gram bigint, n bigint").groupBy("part", "gram").agg(F.sum("n").alias("n"))
-    # the last k bytes are the same byte after a shorter context
-    shorter = F.expr("shiftleft(CAST(k AS bigint), 56) | gram & shiftleft(1L, 8 * k) - 1")
-    return (longest.select("*", F.explode(F.sequence(F.lit(1), F.shiftright("gram", 56).cast("int"))).alias("k"))
-            .select("part", shorter.alias("gram"), "n").groupBy("part", "gram").agg(F.sum("n").alias("n")))
-
-
-class Trie:
-    """Log10 probability of each known byte after its context, and of each context's escape."""
-
-    def __init__(self, counts: dict[bytes, int], order: int = ORDER):
-        self.order, self.log, self.escape = order, {}, {}
-        counts = dict(counts)
-        counts[b""] = max(1, sum(n for g, n in counts.items() if len(g) == 1))
-        after: dict[bytes, list[bytes]] = {b"": []}
-        for gram in counts:
-            if gram:
-                after.setdefault(gram[:-1], []).append(gram)
-        for context in sorted(after, key=len):
-            grams, total = after[context], counts[context]
-            left = log10(1 / 256) if not context else None
-            shares = [(counts[g] - DISCOUNT) / total for g in grams]
-            free = 1 - sum(shares)
-            taken = sum(10 ** (left if left is not None else self.of(g[1:])) for g in grams)
-            for gram, share in zip(grams, shares):
-                self.log[gram] = log10(share)
-            self.escape[context] = log10(max(free, 1e-12) / max(1 - taken, 1e-12))
-
-    def of(self, gram: bytes) -> float:
-        """Log10 probability of the last byte after the bytes before it."""
-        lost = 0.0
-        while gram:
-            known = self.log.get(gram)
-            if known is not None:
-                return lost + known
-            lost += self.escape.get(gram[:-1], 0.0)
-            gram = gram[1:]
-        return lost - log10(256)
-
-
-class Speller:
-    """A trie as sorted arrays, which spells many words at once.
-
-    A gram of up to seven bytes and its length are one 64-bit key.
-    """
-
-    def __init__(self, trie: Trie):
-        self.order = trie.order
-        self.grams, self.logs = self._sorted(trie.log)
-        self.contexts, self.escapes = self._sorted(trie.escape)
-
-    @staticmethod
-    def _sorted(values: dict[bytes, float]) -> tuple[np.ndarray, np.ndarray]:
-        keys = np.array([len(g) << 56 | int.from_bytes(g) for g in values], np.uint64)
-        by = np.argsort(keys)
-        return keys[by], np.array(list(values.values()), float)[by]
-
-    @staticmethod
-    def _look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Which of the wanted keys there are, and their values (else 0)."""
-        if not len(keys):
-            return np.zeros(len(wanted), bool), np.zeros(len(wanted))
-        at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-        found = keys[at] == wanted
-        return found, np.where(found, values[at], 0.0)
-
-    def __call__(self, words: list[bytes]) -> np.ndarray:
-        """Log10 probability of each word and the space that closes it."""
-        if not words:
-            return np.zeros(0)
-        owner, gram, length = spelled_grams(words, self.order)
-        open_, logs, one, eight = np.arange(len(gram)), np.zeros(len(gram)), np.uint64(1), np.uint64(8)
-        while len(open_):
-            known, log = self._look_up(self.grams, self.logs, length << np.uint64(56) | gram)
-            logs[open_] += log
-            open_, gram, length = open_[~known], gram[~known], length[~known] - one
-            logs[open_] += self._look_up(self.contexts, self.escapes, length << np.uint64(56) | gram >> eight)[1]
-            gram &= (one << eight * length) - one
-            logs[open_[length == 0]] -= log10(256)
-            open_, gram, length = open_[length > 0], gram[length > 0], length[length > 0]
-        return np.bincount(owner, logs, len(words))
+    texts = docs.select(F.coalesce("text", F.lit("")).alias("text"))
+    return texts.mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
 class Scorer:
-    """The average over tries, with the costs of common words worked out beforehand."""
-
-    def __init__(self, tries: list[Trie], weights: list[float], common: dict[bytes, int]):
-        self.spellers, self.prior = [Speller(t) for t in tries], np.log10(weights)
-        self.place = {w: k for k, w in enumerate(common)}
-        self.base = np.log10(np.array(list(common.values()), float) + 0.1)
-        self.costs = [spell(list(common)) for spell in self.spellers]
-
-    def score(self, n_texts: int, words: list[bytes], number: np.ndarray, text: np.ndarray) -> pa.StructArray:
-        """SCORED for a chunk of `tokens`. Rare words are only spelled by tries that can still matter to a text."""
-
-        def summed(of: np.ndarray, values: np.ndarray) -> np.ndarray:
-            return np.bincount(of, values, n_texts).astype(float)
-
+    """Common words and grams with their costs, and what a chunk of texts has of them and of others."""
+
+    def __init__(self, common_words: dict[bytes, int], grams: np.ndarray, costs: np.ndarray):
+        self.place = {w: k for k, w in enumerate(common_words)}
+        self.base = np.log10(np.array(list(common_words.values()), float) + 0.1)
+        order = np.argsort(grams)
+        self.grams, self.costs = grams[order], costs[order].T.copy()
+
+    def _byte_logs(self, texts: pa.Array) -> tuple[pa.Array, pa.Array]:
+        """Per text, the summed costs of its common grams under each model, and its other grams."""
+        gram, text = byte_model.grams(texts)
+        keys, times = byte_model.counted(gram | text << 48)
+        gram, text = keys & (1 << 48) - 1, keys >> 48
+        at = np.minimum(np.searchsorted(self.grams, gram), max(len(self.grams) - 1, 0))
+        common = self.grams[at] == gram if len(self.grams) else np.zeros(len(gram), bool)
+        logs = np.stack([np.bincount(text[common], times[common] * c[at[common]], len(texts)) for c in self.costs], axis=1)
+        rare = pa.StructArray.from_arrays([pa.array(gram[~common]), pa.array(times[~common])], fields=_GRAM)
+        lists = lambda ends, values: pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)
+        return (lists(np.arange(len(texts) + 1) * len(self.costs), pa.array(logs.reshape(-1).astype(float))),
+                lists(np.searchsorted(text[~common], np.arange(len(texts) + 1)), rare))
+
+    def score(self, texts: pa.Array, words: list[bytes], number: np.ndarray, text: np.ndarray) -> pa.StructArray:
+        """SCORED for a chunk of texts and its `tokens`."""
+        n = len(texts)
         place = np.array([self.place.get(w, -1) for w in words])[number]
         common, of_common = place[place >= 0], text[place >= 0]
-        rare, of_rare = number[place < 0], text[place < 0]
-        logs = np.stack([start + summed(of_common, costs[common]) for start, costs in zip(self.prior, self.costs)])
-        matters = logs > logs.max(axis=0) - NEGLIGIBLE
-        for log, spell, use in zip(logs, self.spellers, matters):
-            own, of_own = rare[use[of_rare]], of_rare[use[of_rare]]
-            used, each = np.flatnonzero(np.bincount(own, minlength=len(words))), np.zeros(len(words))
-            each[used] = spell([words[k] for k in used.tolist()])
-            log += summed(of_own, each[own])
-        logs[~matters] = -np.inf
-        best = logs.max(axis=0)
-
-        pairs, times = np.unique(of_rare * len(words) + rare, return_counts=True)
-        found = pa.StructArray.from_arrays([pa.array(words, pa.binary()).take(pa.array(pairs % len(words))), pa.array(times)], fields=_RARE)
-        ends = np.searchsorted(pairs // len(words), np.arange(n_texts + 1))
+        pairs, times = np.unique(text[place < 0] * len(words) + number[place < 0], return_counts=True)
+        found = pa.StructArray.from_arrays([pa.array(words, pa.binary()).take(pa.array(pairs % len(words))), pa.array(times)], fields=_WORD)
+        ends = np.searchsorted(pairs // len(words), np.arange(n + 1))
         return pa.StructArray.from_arrays(
-            [pa.array(np.bincount(text, minlength=n_texts)), pa.array(best + np.log10((10 ** (logs - best)).sum(axis=0))),
-             pa.array(np.bincount(of_common, minlength=n_texts)), pa.array(summed(of_common, self.base[common])),
-             pa.ListArray.from_arrays(pa.array(ends, pa.int32()), found)], fields=list(_SCORED))
+            [pa.array(np.bincount(text, minlength=n)), pa.array(np.bincount(of_common, minlength=n)),
+             pa.array(np.bincount(of_common, self.base[common], n).astype(float)), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), found),
+             *self._byte_logs(texts)], fields=list(_SCORED))
 
 
-def _scorer(spark, tries: list[Trie], weights: list[float], common: dict[bytes, int]):
-    shared = spark.sparkContext.broadcast(Scorer(tries, weights, common))
+def _scorer(spark, scorer: Scorer):
+    shared = spark.sparkContext.broadcast(scorer)
 
     @F.arrow_udf(SCORED)
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            scored = [shared.value.score(*chunk) for chunk in tokens(texts)]
+            scored, at = [], 0
+            for n, *chunk in tokens(texts):
+                scored.append(shared.value.score(texts[at:at + n], *chunk))
+                at += n
             yield pa.concat_arrays(scored) if scored else pa.array([], _SCORED)
 
     return score
 
 
-def _tries(nodes: pa.Table, order: int) -> dict[str, Trie]:
-    counts: dict[str, dict[bytes, int]] = {}
-    for part, gram, n in zip(*(nodes[c].to_pylist() for c in ("part", "gram", "n"))):
-        size = gram >> 56
-        counts.setdefault(part, {})[(gram & (1 << 56) - 1).to_bytes(size)] = n
-    return {part: Trie(grams, order) for part, grams in sorted(counts.items())}
+def _by_share(learned: DataFrame) -> DataFrame:
+    """Training documents per common language, all others together under the empty name: lang, n."""
+    sizes = learned.groupBy("lang").agg(F.count(F.lit(1)).alias("n"))
+    share = F.col("n") / F.sum("n").over(Window.partitionBy())
+    return sizes.select(F.when(share >= LANGUAGE_SHARE, F.col("lang")).otherwise("").alias("lang"), "n").groupBy("lang").agg(F.sum("n").alias("n"))
+
+
+def _common(grams: DataFrame, most: int) -> tuple[DataFrame, Column]:
+    """The most frequent grams, at most `most`, and whether a gram's count makes it one of them.
+
+    Counts are compared by classes that grow by a fifth, so a short table decides.
+    """
+    count_class = F.floor(F.log2("n") * 4)
+    room, least = most, inf
+    for r in sorted(grams.groupBy(count_class.alias("c")).agg(F.count(F.lit(1)).alias("n")).collect(), reverse=True):
+        if r.n > room:
+            break
+        room, least = room - r.n, r.c
+    is_common = count_class >= F.lit(float(least))
+    return grams.filter(is_common), is_common
 
 
-def score_documents(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text",
-                    lang_col: str | None = "lang", order: int = ORDER) -> DataFrame:
+def score_documents(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text", lang_col: str | None = "lang") -> DataFrame:
     """Score every document by a model learned from those not `held_out`.
 
     One row per input row: doc_id, held_out, n_tokens (words and one end),
@@ -268,25 +158,26 @@ def score_documents(docs: DataFrame, held_out: Column, id_col: str = "doc_id", t
     """
     spark = docs.sparkSession
     lang = F.coalesce(F.col(lang_col).cast("string"), F.lit("")) if lang_col else F.lit("")
-    learned = docs.filter(~held_out).select(lang.alias("part"), F.col(text_col).alias("text"))
-    sizes = learned.groupBy("part").agg(F.count(F.lit(1)).alias("n"))
-    n_docs = sizes.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    common_langs = [r.part for r in sizes.filter(F.col("n") >= n_docs * LANGUAGE_SHARE).collect()]
-    learned = learned.withColumn("part", F.when(F.col("part").isin(common_langs), F.col("part")).otherwise(""))
-
-    by_part = written(word_counts(learned), "word_counts")
-    grams = written(context_counts(by_part, order), "context_counts")
-    n_bytes = F.sum(F.when(F.shiftright("gram", 56) == 1, F.col("n"))).alias("n_bytes")
-    nodes = grams.join(F.broadcast(grams.groupBy("part").agg(n_bytes)), "part").filter(F.col("n") >= F.col("n_bytes") * NODE_SHARE)
-    tries = _tries(nodes.select("part", "gram", "n").toArrow(), order)
-    ends = {r.part: r.n for r in by_part.filter("length(word) = 0").select("part", "n").collect()}
-
-    words = written(by_part.groupBy("word").agg(F.sum("n").alias("n")), "words")
+    all_texts = docs.select(lang.alias("lang"), F.col(text_col).alias("text"), held_out.alias("held_out"))
+    learned = all_texts.filter(~F.col("held_out"))
+    sizes = {r.lang: r.n for r in _by_share(learned).collect()}
+    n_docs = sum(sizes.values())
+    parts = sorted(sizes) or [""]
+    priors = [log10(sizes[p] / n_docs) if sizes else 0.0 for p in parts]
+    number = F.array_position(F.array(*map(F.lit, parts)), F.when(F.col("lang").isin(parts), F.col("lang")).otherwise("")) - 1
+
+    part = F.when(F.col("held_out"), -1).otherwise(number).cast("int")
+    counts = written(byte_model.gram_counts(all_texts.select(part.alias("part"), "text")), "gram_counts")
+    grams = written(byte_model.model(counts, len(parts)), "gram_costs")
+    common_grams, is_common_gram = _common(grams, COMMON_GRAMS)
+
+    words = written(word_counts(learned), "words")
     n_tokens, n_words = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     is_common = F.col("n") >= n_tokens * COMMON_SHARE
     common = words.filter(is_common).toArrow()
-    score = _scorer(spark, list(tries.values()) or [Trie({}, order)], [ends[p] / n_docs for p in tries] or [1.0],
-                    dict(zip(common["word"].to_pylist(), common["n"].to_pylist())))
+    near = common_grams.select("gram", "costs").toArrow()
+    costs = near["costs"].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(-1, len(parts))
+    score = _scorer(spark, Scorer(dict(zip(common["word"].to_pylist(), common["n"].to_pylist())), near["gram"].to_numpy(), costs))
 
     scored = written(docs.select(F.col(id_col).alias("doc_id"), held_out.alias("held_out"), F.monotonically_increasing_id().alias("row"),
                                  score(F.coalesce(F.col(text_col), F.lit(""))).alias("s")), "scored_texts")
@@ -294,9 +185,17 @@ def score_documents(docs: DataFrame, held_out: Column, id_col: str = "doc_id", t
     of_rare = (rare.join(words.filter(~is_common), "word", "left").groupBy("row")
                .agg(F.sum(F.when(F.col("n") > 0, F.col("times")).otherwise(0)).alias("n_rare"),
                     F.sum(F.col("times") * F.log10(F.coalesce("n", F.lit(0)) + 0.1)).alias("rare_log")))
-    norm = log10(n_tokens + 0.1 * (n_words + 1))
+    rare_grams = scored.select("row", F.explode("s.rare_grams").alias("r")).select("row", "r.gram", F.col("r.n").alias("times"))
+    of_grams = rare_grams.join(grams.filter(~is_common_gram), "gram").groupBy("row").agg(
+        F.array(*[F.sum(F.col("times") * F.col("costs")[k]) for k in range(len(parts))]).alias("rare_logs"))
+
     zero = F.lit(0)
-    return scored.join(of_rare, "row", "left").select(
+    add = lambda a, b: a + b
+    models = F.zip_with(F.zip_with("s.logs", F.array(*map(F.lit, priors)), add), F.coalesce("rare_logs", F.array_repeat(F.lit(0.0), len(parts))), add)
+    shares = F.aggregate("models", F.lit(0.0), lambda total, x: total + F.pow(F.lit(10.0), x - F.array_max("models")))
+    norm = log10(n_tokens + 0.1 * (n_words + 1))
+    return scored.join(of_rare, "row", "left").join(of_grams, "row", "left").withColumn("models", models).select(
         "doc_id", "held_out", "s.n_tokens", (F.col("s.n_common") + F.coalesce("n_rare", zero)).alias("n_known"),
         F.lit(n_tokens).cast("long").alias("train_tokens"),
-        (F.col("s.common_log") + F.coalesce("rare_log", zero) - F.col("s.n_tokens") * norm).alias("base_score"), "s.score")
+        (F.col("s.common_log") + F.coalesce("rare_log", zero) - F.col("s.n_tokens") * norm).alias("base_score"),
+        (F.array_max("models") + F.log10(shares)).alias("score"))

@@ -11,6 +11,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 
+LEAST_BYTES = 256
+
+
 @dataclass
 class Words:
     known: pa.StringArray  #: distinct words
@@ -26,8 +29,11 @@ def byte_set(members: bytes) -> np.ndarray:
 
 
 def chunks(texts: pa.Array, n_bytes: int) -> Iterator[tuple[int, int]]:
-    """Cut the texts into runs of about `n_bytes`; a longer text is a run of its own or ends one."""
-    sizes = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False), dtype=np.int64)
+    """Cut the texts into runs of about `n_bytes`; a longer text is a run of its own or ends one.
+
+    Each text counts as LEAST_BYTES more than it has, so short ones make no huge runs.
+    """
+    sizes = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False) + LEAST_BYTES, dtype=np.int64)
     if len(texts):
         yield from pairwise([0, *(np.flatnonzero(np.diff(sizes // n_bytes)) + 1).tolist(), len(texts)])
 

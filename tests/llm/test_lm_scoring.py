@@ -9,7 +9,7 @@ from math import log10
 import pytest
 from pyspark.sql import functions as F
 
-from loanlens.llm import lm_scoring
+from loanlens.llm import byte_model, lm_scoring
 
 
 def texts() -> list:
@@ -20,19 +20,62 @@ def texts() -> list:
     return [None, "", "  \n", "Ta TA ta", "x" * 3000, *docs]
 
 
+class Plain:
+    """Prediction by partial matching with dictionaries: contexts of every length, escape and exclusion."""
+
+    def __init__(self, training: list[bytes], order: int):
+        self.after: dict[bytes, Counter] = {}
+        for text in training:
+            spelled = b" " * order + text
+            for at in range(order, len(spelled)):
+                for k in range(order + 1):
+                    self.after.setdefault(spelled[at - k:at], Counter())[spelled[at]] += 1
+
+    def of(self, context: bytes, byte: int) -> float:
+        seen = self.after.get(context, {})
+        shorter = lambda b: self.of(context[1:], b) if context else 1 / 256
+        if not seen:
+            return shorter(byte)
+        total = sum(seen.values())
+        if byte in seen:
+            return (seen[byte] - 0.5) / total
+        return 0.5 * len(seen) / total * shorter(byte) / (1 - sum(map(shorter, seen)))
+
+    def log(self, text: bytes) -> float:
+        spelled = b" " * byte_model.ORDER + text
+        return sum(log10(self.of(spelled[k - byte_model.ORDER:k], spelled[k])) for k in range(byte_model.ORDER, len(spelled)))
+
+
+def stream(text: str | None) -> bytes:
+    return b"".join(w.encode() + b" " for w in (text or "").lower().split()) + b" "
+
+
 def test_probabilities_sum_to_one():
-    rng = random.Random(2)
-    counts: Counter = Counter()
-    for word in [b"", b"a", b"ab", b"abc", b"b", b"ba"] * 9 + [bytes(rng.choices(b"abc", k=5)) for _ in range(50)]:
-        spelled = b" " + word + b" "
-        for end in range(2, len(spelled) + 1):
-            for start in range(max(0, end - 4), end):
-                counts[spelled[start:end]] += 1
-    pruned = {g: n for g, n in counts.items() if n > 3}
-    for kept in (counts, pruned):
-        trie = lm_scoring.Trie(kept, 3)
-        for context in (b" ", b" a", b" ab", b"abc", b"zzz", b"cab"):
-            assert sum(10 ** trie.of(context + bytes([b])) for b in range(256)) == pytest.approx(1)
+    model = Plain([stream("ab abc b ba"), stream("abba cab"), stream("")], byte_model.ORDER)
+    for context in (b"     ", b"    a", b"ab ab", b"zzzzz", b"c cab"):
+        assert sum(model.of(context, b) for b in range(256)) == pytest.approx(1)
+
+
+@pytest.mark.parametrize("common", [0, 50, 1 << 20])
+def test_scores_equal_those_of_a_plain_model(spark, monkeypatch, common):
+    """However many grams are broadcast, every context and language counts in full."""
+    monkeypatch.setattr(lm_scoring, "COMMON_GRAMS", common)
+    monkeypatch.setattr(byte_model, "BLOCK_ROWS", 100)
+    rows = [(n, t, ["xx", "yy", None][n % 3]) for n, t in enumerate(texts()[:40])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string").repartition(3)
+    found = {r.doc_id: r.score for r in lm_scoring.score_documents(docs, F.col("doc_id") % 5 == 0).collect()}
+    learned = [(t, lang) for n, t, lang in rows if n % 5]
+    models = [(Plain([stream(t) for t, of in learned if of == lang], byte_model.ORDER), sum(of == lang for _, of in learned) / len(learned))
+              for lang in ("xx", "yy", None)]
+    for n, text, _ in rows:
+        logs = [log10(share) + model.log(stream(text)) for model, share in models]
+        assert found[n] == pytest.approx(max(logs) + log10(sum(10 ** (x - max(logs)) for x in logs)), rel=1e-5), n
+
+
+def test_word_order_matters(spark):
+    docs = spark.createDataFrame([(n, "the old cat sat on the mat") for n in range(9)] + [(10, "the old cat sat on the mat"), (11, "mat the on sat cat old the")], "doc_id long, text string")
+    found = {r.doc_id: r.score for r in lm_scoring.score_documents(docs, F.col("doc_id") >= 10, lang_col=None).collect()}
+    assert found[10] > found[11] + 1
 
 
 def test_counts_and_scores(spark, monkeypatch):

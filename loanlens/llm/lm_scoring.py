@@ -31,9 +31,8 @@ from .word_numbers import chunks
 
 #: A language needs this share of the training documents for a model of its own; the rest share one.
 LANGUAGE_SHARE = 1 / 16
-#: A word settled where it is read needs this share of all training tokens: at most 2**17 words.
-COMMON_SHARE = 2.0**-17
-#: Grams settled where they are read.
+#: Words and grams settled where they are read: the most frequent ones, up to these numbers.
+COMMON_WORDS = 1 << 17
 COMMON_GRAMS = 1 << 20
 #: Text split into words at once; a longer text is split whole.
 CHUNK_BYTES = 4 << 20
@@ -132,19 +131,18 @@ def _by_share(learned: DataFrame) -> DataFrame:
     return sizes.select(F.when(share >= LANGUAGE_SHARE, F.col("lang")).otherwise("").alias("lang"), "n").groupBy("lang").agg(F.sum("n").alias("n"))
 
 
-def _common(grams: DataFrame, most: int) -> tuple[DataFrame, Column]:
-    """The most frequent grams, at most `most`, and whether a gram's count makes it one of them.
+def _is_common(counts: DataFrame, most: int) -> Column:
+    """Whether a row's `n` makes it one of the most frequent ones, of which there are at most `most`.
 
     Counts are compared by classes that grow by a fifth, so a short table decides.
     """
     count_class = F.floor(F.log2("n") * 4)
     room, least = most, inf
-    for r in sorted(grams.groupBy(count_class.alias("c")).agg(F.count(F.lit(1)).alias("n")).collect(), reverse=True):
+    for r in sorted(counts.groupBy(count_class.alias("c")).agg(F.count(F.lit(1)).alias("n")).collect(), reverse=True):
         if r.n > room:
             break
         room, least = room - r.n, r.c
-    is_common = count_class >= F.lit(float(least))
-    return grams.filter(is_common), is_common
+    return count_class >= F.lit(float(least))
 
 
 def score_documents(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text", lang_col: str | None = "lang") -> DataFrame:
@@ -169,13 +167,13 @@ def score_documents(docs: DataFrame, held_out: Column, id_col: str = "doc_id", t
     part = F.when(F.col("held_out"), -1).otherwise(number).cast("int")
     counts = written(byte_model.gram_counts(all_texts.select(part.alias("part"), "text")), "gram_counts")
     grams = written(byte_model.model(counts, len(parts)), "gram_costs")
-    common_grams, is_common_gram = _common(grams, COMMON_GRAMS)
+    is_common_gram = _is_common(grams, COMMON_GRAMS)
 
     words = written(word_counts(learned), "words")
     n_tokens, n_words = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    is_common = F.col("n") >= n_tokens * COMMON_SHARE
+    is_common = _is_common(words, COMMON_WORDS)
     common = words.filter(is_common).toArrow()
-    near = common_grams.select("gram", "costs").toArrow()
+    near = grams.filter(is_common_gram).select("gram", "costs").toArrow()
     costs = near["costs"].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(-1, len(parts))
     score = _scorer(spark, Scorer(dict(zip(common["word"].to_pylist(), common["n"].to_pylist())), near["gram"].to_numpy(), costs))
 

@@ -79,7 +79,7 @@ def test_word_order_matters(spark):
 
 
 def test_counts_and_scores(spark, monkeypatch):
-    monkeypatch.setattr(lm_scoring, "COMMON_SHARE", 0.01)
+    monkeypatch.setattr(lm_scoring, "COMMON_WORDS", 20)
     rows = [(n, t, [None, "xx", "yy"][n % 2 + (n > 9)]) for n, t in enumerate(texts())]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string").withColumn("score", F.lit("clash")).repartition(4)
     found = {r.doc_id: r for r in lm_scoring.score_documents(docs, F.col("doc_id") % 5 == 0).collect()}

@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .columns import unused
 from .words import words_of
 
 WINDOW = 13
@@ -200,6 +201,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", **options) -> DataFrame:
     """The documents that are not contaminated, with all their columns, filtered where they are read."""
-    tagged = docs.withColumn("_match", matches(docs, benchmark, text_col, **options))
-    hit = F.expr(COVERED.format("_match.spans"))
-    return tagged.filter(~((hit > 0) & (MIN_SHARE * hit >= F.col("_match.n_words")))).select(*(F.col(f"`{c}`") for c in docs.columns))
+    match = unused(docs, "_match")
+    tagged = docs.withColumn(match, matches(docs, benchmark, text_col, **options))
+    hit = F.expr(COVERED.format(f"{match}.spans"))
+    return tagged.filter(~((hit > 0) & (MIN_SHARE * hit >= F.col(f"{match}.n_words")))).select(*(F.col(f"`{c}`") for c in docs.columns))

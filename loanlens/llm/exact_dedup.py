@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..workspace import written
+from .columns import unused
 
 #: Share of all rows above which a digest is settled by broadcast: at most 1,000 digests.
 SUPPORT = 1e-3
@@ -60,13 +61,14 @@ def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     and text are reduced to one.
     """
     found = exact_duplicates(docs, id_col, text_col, support)
-    found = found.select(F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_digest"), "kept",
-                         F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("_is_last"))
-    found = written(found.filter(~F.col("kept")).distinct(), "dropped_duplicates")
-    tagged = docs.withColumn("_digest_of_text", text_digest(text_col))
-    match = F.col(id_col).eqNullSafe(F.col("_id")) & (F.col("_digest_of_text") == F.col("_digest"))
+    doc, digest, last, own = (unused(docs, name) for name in ("_id", "_digest", "_is_last", "_digest_of_text"))
+    found = found.filter(~F.col("kept")).select(F.col("doc_id").alias(doc), F.col("text_sha256").alias(digest),
+                                                F.col("doc_id").eqNullSafe(F.col("keep_id")).alias(last))
+    found = written(found.distinct(), "dropped_duplicates")
+    tagged = docs.withColumn(own, text_digest(text_col))
+    match = F.col(id_col).eqNullSafe(F.col(doc)) & (F.col(own) == F.col(digest))
     kept = tagged.join(found.hint("shuffle_hash"), match, "left_anti")
-    repeated = found.filter("_is_last")
+    repeated = found.filter(F.col(last))
     if not repeated.isEmpty():
-        kept = kept.unionByName(tagged.join(repeated.hint("shuffle_hash"), match, "left_semi").dropDuplicates([id_col, "_digest_of_text"]))
-    return kept.drop("_digest_of_text")
+        kept = kept.unionByName(tagged.join(repeated.hint("shuffle_hash"), match, "left_semi").dropDuplicates([id_col, own]))
+    return kept.drop(own)

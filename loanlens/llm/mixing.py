@@ -121,6 +121,9 @@ def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", targets
 def sample(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", targets: Mapping[str, DataFrame] | None = None, seed: int = SEED,
            budget: float = BUDGET) -> DataFrame:
     """The sampled documents with all their columns, each as many times as it was taken."""
-    rated, _ = sampling_rates(docs, text_col, targets, budget=budget)
+    # each document's own columns stay together, apart from those that the decision adds
+    needed = dict.fromkeys([id_col, text_col, *(d for d in DIMENSIONS if d in docs.columns)])
+    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("_row"), *(F.col(f"`{c}`") for c in needed))
+    rated, _ = sampling_rates(rows, text_col, targets, budget=budget)
     taken = rated.withColumn("_copies", _copies(id_col, seed)).filter("_copies > 0")
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), "_copies"))).select(*(F.col(f"`{c}`") for c in docs.columns))
+    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), "_copies"))).select("_row.*")

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..workspace import written
+from .columns import unused
 from .components import connected_components
 
 SHINGLE_WORDS = 4
@@ -221,5 +222,6 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     Rows that share an id stay or go together.
     """
     found = near_duplicates(docs, id_col, text_col, shingle_words, radius)
-    dropped = found.filter("doc_id <> component_id").select(F.col("doc_id").alias("_dropped")).distinct()
-    return docs.join(written(dropped, "near_duplicates"), F.col(id_col) == F.col("_dropped"), "left_anti")
+    name = unused(docs, "_dropped")
+    dropped = found.filter("doc_id <> component_id").select(F.col("doc_id").alias(name)).distinct()
+    return docs.join(written(dropped, "near_duplicates"), F.col(id_col) == F.col(name), "left_anti")

@@ -204,7 +204,8 @@ def learn(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     sizes = {r.toxic: r.n for r in labels.groupBy(F.col(label_col).alias("toxic")).agg(F.count(F.lit(1)).alias("n")).filter("toxic IN (0, 1)").collect()}
     chosen = [labels.filter(F.col(label_col) == toxic).orderBy(F.xxhash64(id_col), id_col).limit(sample) for toxic in (0, 1)]
     chosen = chosen[0].unionByName(chosen[1]).select(F.col(id_col).alias("_id"), F.col(label_col).cast("int").alias("toxic"))
-    texts = written(docs.join(F.broadcast(chosen), F.col(id_col) == F.col("_id")).select("toxic", F.col(text_col).alias("text"))
+    known = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text"))
+    texts = written(known.join(F.broadcast(chosen), F.col("doc") == F.col("_id")).select("toxic", "text")
                     .dropDuplicates(["toxic", "text"]), "labelled_texts")
     n = {r.toxic: r.n for r in texts.groupBy("toxic").agg(F.count(F.lit(1)).alias("n")).collect()}
     if len(n) < 2:

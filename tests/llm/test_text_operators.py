@@ -169,6 +169,29 @@ def test_neighbouring_licences_keep_their_own_names():
         assert found == {name}, file
 
 
+@pytest.mark.parametrize("verb", ["Licensed", "Released", "Distributed", "This file is available", "It is licensed"])
+def test_short_notices_of_every_licence(verb):
+    index = license_scan.Index(licences.templates())
+    names = lambda text: [name for name, *_ in index.scan(text.encode())]
+    called = {"the MIT License": "MIT", "the BSD License": "BSD", "the BSD 3-Clause License": "BSD", "the GNU General Public License v3.0": "GPL",
+              "the GNU Lesser General Public License v2.1": "LGPL", "the GNU Affero General Public License v3": "AGPL", "the Apache License 2.0": "Apache-2.0",
+              "the Mozilla Public License 2.0": "MPL-2.0", "the ISC licence": "ISC", "the Unlicense": "Unlicense", "CC BY-SA 4.0": "CC-BY-SA", "CC BY 4.0": "CC-BY",
+              "a Creative Commons Attribution-NonCommercial 3.0 Unported License": "CC-BY-NC"}
+    for way in ("", "the terms of "):
+        for name, want in called.items():
+            assert names(f"Some words. {verb} under {way}{name}. More words follow here.") == [want], (way, name)
+    for other in ("the Foo License", "the European Union Public License", "the Eclipse Public License", "strict embargo until the end of the week", "the terms of the contract"):
+        assert names(f"Some words. {verb} under {other}. More words follow here.") == []
+
+
+def test_spdx_lines():
+    index = license_scan.Index(licences.templates())
+    for line, want in {"MIT": "MIT", "Apache-2.0": "Apache-2.0", "GPL-3.0-or-later": "GPL", "LGPL-2.1-only": "LGPL", "AGPL-3.0": "AGPL", "BSD-3-Clause": "BSD", "ISC": "ISC",
+                       "MPL-2.0": "MPL-2.0", "Unlicense": "Unlicense", "CC0-1.0": "CC0-1.0", "CC-BY-4.0": "CC-BY", "CC-BY-NC-SA-4.0": "CC-BY-NC-SA"}.items():
+        assert [name for name, *_ in index.scan(f"# SPDX-License-Identifier: {line}\nimport os".encode())] == [want], line
+    assert index.scan(b"SPDX-License-Identifier: EPL-2.0") == []
+
+
 def test_token_totals_follow_signed_changes(spark, tmp_path):
     totals, tokenizer = token_counts.TokenTotals(spark, str(tmp_path / "totals")), token_counts.Tokenizer()
     schema = "doc_id long, source string, lang string, text string, deleted boolean"
@@ -180,3 +203,30 @@ def test_token_totals_follow_signed_changes(spark, tmp_path):
     for _ in range(2):
         totals.apply(2, second, tokenizer)
     assert read() == {("t", "en"): (2, 1)}
+
+
+def test_token_totals_equal_a_recount(spark, tmp_path):
+    rng = random.Random(8)
+    totals, names = token_counts.TokenTotals(spark, str(tmp_path / "totals")), ("byte_bpe_50k", "next_version")
+    first, second = token_counts.Tokenizer(), token_counts.Tokenizer()
+    second.name = names[1]
+    held: dict[tuple, list] = {}
+    for batch, used in enumerate([(first,), (first, second), (second,), (), (first, second)]):
+        rows = [(n, rng.choice("ab"), rng.choice(["en", None]), "word " * rng.randint(0, 9), not used or rng.random() < 0.2) for n in rng.sample(range(30), 12)]
+        for n, source, lang, text, deleted in rows:
+            for name in names:
+                if deleted:
+                    held.pop((n, name), None)
+                elif name in [t.name for t in used]:
+                    held[n, name] = [source, lang, first_count(text)]
+        totals.apply(batch, spark.createDataFrame(rows, "doc_id long, source string, lang string, text string, deleted boolean"), *used)
+        want: dict[tuple, tuple] = {}
+        for (_, name), (source, lang, tokens) in held.items():
+            n, total = want.get((source, lang, name), (0, 0))
+            want[source, lang, name] = (n + 1, total + tokens)
+        assert {(r.source, r.lang, r.tokenizer): (r.documents, r.tokens) for r in totals.totals().collect()} == want
+
+
+def first_count(text: str) -> int:
+    """Tokens of repeated "word ": one each, and one for the last blank."""
+    return text.count("word") + bool(text)

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .licences import SHARED, templates
+from .licences import SAME_WORDS, SHARED, templates
 from .words import words_of
 
 GROUP = 3
@@ -56,7 +56,8 @@ def align(notice: Sequence[int], text: Sequence[int], shift: int, band: int = BA
     """Best local alignment of `notice` with `text` near text place = notice place + shift.
 
     Returns matched words, and the first and last + 1 place in the text. A
-    match scores 2, a replaced, missing or added word -1.
+    match scores 2, a replaced, missing or added word -1; of equal scores the one
+    with more matched words counts.
     """
     best, width = (0, 0, 0, 0), 2 * band + 1
     before = [(0, 0, -1)] * (width + 1)  # score, matched words, first place
@@ -73,7 +74,7 @@ def align(notice: Sequence[int], text: Sequence[int], shift: int, band: int = BA
                 if score - 1 > here[0]:
                     here = (score - 1, matched, first)
             row[k] = here if here[0] > 0 else (0, 0, -1)
-            if same and here[0] > best[0]:
+            if same and here[:2] > best[:2]:
                 best = (*here, j + 1)
         before = row
     return best[1], best[2], best[3]
@@ -84,6 +85,8 @@ class Index:
 
     def __init__(self, notices: Mapping[str, Sequence[str]]):
         self.numbers: dict[bytes, int] = {}
+        for word, stands_for in SAME_WORDS.items():
+            self.numbers[word.encode()] = self.numbers.setdefault(stands_for.encode(), len(self.numbers) + 1)
         self.notices = [(name, [self.numbers.setdefault(w, len(self.numbers) + 1) for w in words_of(text.encode())])
                         for name, texts in notices.items() for text in texts]
         self.telling = self._telling()
@@ -115,6 +118,9 @@ class Index:
             name, notice = self.notices[n]
             low = max(0, diagonal * BAND - BAND)
             part = ids[low:diagonal * BAND + len(notice) + 3 * BAND].tolist()
+            present = set(part)
+            if sum(word in present for word in notice) < coverage * len(notice):
+                continue  # no alignment can match more words than occur
             matched, first, end = align(notice, part, diagonal * BAND + BAND // 2 - low)
             if matched >= coverage * len(notice) and all(2 * len(words.intersection(part[first:end])) > len(words) for words in self.telling[n]):
                 found.append((matched, name, matched / len(notice), low + first, end - first))

@@ -32,6 +32,9 @@ SLICE_BYTES = 32 << 20
 SPANS = "struct<n_words: bigint, spans: array<struct<at: bigint, words: bigint, item: string, item_at: bigint>>>"
 _SPAN = pa.struct([("at", pa.int64()), ("words", pa.int64()), ("item", pa.string()), ("item_at", pa.int64())])
 
+#: Pairs of equal windows compared at once.
+PAIRS = 1 << 20
+
 #: Word numbers have 21 bits, so three fit into a sort key.
 _BITS, _PER_KEY = 21, 3
 
@@ -115,23 +118,36 @@ class Benchmark:
         order = np.lexsort(keys[::-1])
         keys = keys[:, order]
         begin, end = _search(keys, self.low, False), _search(keys, self.high, True)
-        size = np.maximum(end - begin, 0)
-        suffix = np.repeat(np.arange(len(size)), size)
-        rank = np.arange(len(suffix)) - np.repeat(np.cumsum(size) - size, size) + np.repeat(begin, size)
-        at, item_at, length = may[order][rank], self.suffix[suffix], self.need[suffix]
-        # neighbouring windows on the same alignment form one verbatim match
-        line = np.lexsort((at, at - item_at, self.owner[item_at]))
-        at, item_at, length = at[line], item_at[line], length[line]
-        new = np.r_[True, (np.diff(at) != 1) | (np.diff(item_at) != 1)] if len(at) else np.zeros(0, bool)
-        head = np.flatnonzero(new)
-        words = np.add.reduceat(np.ones(len(at), np.int64), head) - 1 + length[head] if len(at) else head
-        text = np.searchsorted(first, at[head], side="right") - 1
-        by = np.lexsort((at[head], text))
-        item = self.owner[item_at[head]]
-        spans = {"text": text, "at": at[head] - first[text], "words": words, "item": item,
-                 "item_at": item_at[head] - np.searchsorted(self.owner, item)}
+        starts, ends = self._ends(ids, may[order], begin, np.maximum(end - begin, 0))
+        # on each alignment of text and item, starts and ends of matches take turns
+        (at, item_at, _), (last, _, length) = (part[:, np.lexsort((part[0], part[0] - part[1], self.owner[part[1]]))] for part in (starts, ends))
+        words = last - at + length
+        text = np.searchsorted(first, at, side="right") - 1
+        by = np.lexsort((at, text))
+        item = self.owner[item_at]
+        spans = {"text": text, "at": at - first[text], "words": words, "item": item, "item_at": item_at - np.searchsorted(self.owner, item)}
         return n_words, first, {k: v[by] for k, v in spans.items()}
 
+    def _ends(self, ids: np.ndarray, places: np.ndarray, begin: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """First and last windows of all verbatim matches: place in the texts, place in the items, words.
+
+        Benchmark window k occurs at `size[k]` of the sorted `places`, from
+        `begin[k]` on. A passage that repeats one word has as many pairs as the
+        product of its lengths. They are made PAIRS at a time, and windows
+        inside a longer match are left out at once.
+        """
+        upto = np.cumsum(size)
+        starts, ends = [np.zeros((3, 0), np.int64)], [np.zeros((3, 0), np.int64)]
+        for low in range(0, int(upto[-1]) if len(upto) else 0, PAIRS):
+            pair = np.arange(low, min(low + PAIRS, upto[-1]))
+            window = np.searchsorted(upto, pair, side="right")
+            at, item_at, length = places[begin[window] + pair - upto[window] + size[window]], self.suffix[window], self.need[window]
+            before, after = self.ids[item_at - 1], self.ids[item_at + length]
+            found = np.stack([at, item_at, length])
+            starts.append(found[:, (before == 0) | (before != ids[at - 1])])
+            ends.append(found[:, (after == 0) | (after != ids[at + length])])
+        return np.concatenate(starts, axis=1), np.concatenate(ends, axis=1)
+
 
 def _matcher(spark, benchmark: Benchmark):
     shared = spark.sparkContext.broadcast(benchmark)

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 
+import numpy as np
 import pytest
 
 from loanlens.llm import decontamination
@@ -66,3 +68,20 @@ def test_empty_tables(spark):
     none = spark.createDataFrame([], "item_id long, text string")
     assert [(r.n_hit, r.contaminated) for r in decontamination.contamination(docs, none).collect()] == [(0, False)]
     assert decontamination.contamination(docs.limit(0), none).count() == 0
+
+
+def test_one_word_repeated_is_matched_in_bounded_memory():
+    benchmark = decontamination.Benchmark([("1", b"the " * 300), ("2", b"a b " * 20)])
+    benchmark.prepare()
+    tracemalloc.start()
+    n_words, _, spans = benchmark.match([b"the " * 100_000, b"b a " * 50])
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 300 << 20  # all pairs of windows would take gigabytes
+    assert n_words.tolist() == [100_000, 100]
+    for text, size, longest in ((0, 100_000, 300), (1, 100, 40)):
+        mine = spans["text"] == text
+        covered = np.zeros(size, bool)
+        for at, words in zip(spans["at"][mine], spans["words"][mine]):
+            covered[at:at + words] = True
+        assert covered.all() and spans["words"][mine].max() == longest

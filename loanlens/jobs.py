@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from . import workspace
 from .operators import customer_history, published, quality, staging, star
 from .plans import (
-    agents, buckets, collections, concentration, customers, delinquency, early_warning, kpis, npa_entry, provision, report_pack, rollrates, schedule, snapshots,
+    agents, buckets, collections, concentration, customers, delinquency, early_warning, kpis, npa_entry, provision, report_pack, reported, rollrates, schedule, snapshots,
     waterfall,
 )
 from .sources import loan_csv
@@ -454,6 +454,16 @@ def expected_loss_provision(spark: SparkSession, data_dir: str) -> DataFrame:
     return provision.expected_loss(spark, t.history, t.book)
 
 
+def provision_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The loss provision of every past month beside the losses that followed."""
+    return provision.backtest(spark, _tables(spark, data_dir).history)
+
+
+def delinquency_as_reported(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's delinquency as it was known at every later month end."""
+    return reported.delinquency_as_reported(_tables(spark, data_dir).loan_months)
+
+
 def approx_distinct_customers_by_branch(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshots.approx_distinct_customers_by_branch(_tables(spark, data_dir).history)
 

@@ -153,7 +153,6 @@ def transition_matrix(history: DataFrame) -> np.ndarray:
 
     It is aggregated on the cluster; at most 25 numbers are collected.
     """
-    n = len(ladder.BUCKETS)
     cells = (
         bucket_transitions(history)
         .filter(F.col("current_rank").isNotNull())
@@ -161,14 +160,17 @@ def transition_matrix(history: DataFrame) -> np.ndarray:
         .agg(F.count(F.lit(1)).alias("n"))
         .collect()
     )
-    counts = np.zeros((n, n))
+    counts = np.zeros((len(ladder.BUCKETS), len(ladder.BUCKETS)))
     for r in cells:
         counts[r["prior_rank"] - 1, r["current_rank"] - 1] = r["n"]
-    matrix = np.eye(n)
+    return shares_of_moves(counts)
+
+
+def shares_of_moves(counts: np.ndarray) -> np.ndarray:
+    """Counts of moves between buckets as shares of the bucket left."""
+    matrix = np.eye(len(counts))
     totals = counts.sum(axis=1)
-    for i in range(n):
-        if totals[i] > 0:
-            matrix[i] = counts[i] / totals[i]
+    matrix[totals > 0] = counts[totals > 0] / totals[totals > 0, None]
     return matrix
 
 

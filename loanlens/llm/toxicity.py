@@ -39,9 +39,16 @@ WORDS = {
     "target": "you your yourself he she they him her them du dich dir ihr euch dein deine sie tu te toi vous ton ta votre tú ti usted ustedes vosotros él ella",
     "negation": "not never no isn't aren't don't nicht kein keine nie niemals ne pas jamais aucun nunca jamás ningún",
     "report": "said says wrote called claimed quoted sagte sagt schrieb nannte dit disait écrit appelé dijo dice escribió llamó",
-    "threat": "kill hurt destroy stab töten umbringen verprügeln tuer frapper matar golpear",
 }
-SYMBOLS = ("plain", "insult", "threat", "target", "negation", "report")
+#: Verbs of threats with their present and future endings. Past forms mostly tell of what happened.
+THREATS = (
+    ("kill hurt destroy murder", " s ing"), ("strangl", "e es ing"), ("stab", " s bing"),
+    ("töt erstech", "e est et en"), ("umbring", "e st t en"), ("verprügl verprügel", "e st t n"),
+    ("tu frapp étrangl", "e es er ent erai eras era erons erez eront"),
+    ("mat golpe", "o a as an ar aré arás ará arán"),
+)
+#: An attack is a threat whose target follows within two words.
+SYMBOLS = ("plain", "insult", "threat", "attack", "target", "negation", "report")
 
 WORD = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?|[.!?;:\n]")
 
@@ -72,8 +79,8 @@ def compose(a: Transducer, b: Transducer) -> Transducer:
     return Transducer(moves)
 
 
-MATCHES = ("insult", "threat")
-#: The addressee was named earlier in the clause. A threat without one counts little.
+MATCHES = ("insult", "threat", "attack")
+#: The addressee was named earlier in the clause. A threat that names none counts little.
 AIMED = Transducer({(0, "target"): (1, 1.0), (1, "insult"): (1, 1.5), (1, "threat"): (1, 1.0), (0, "threat"): (0, 0.2)})
 #: A negation reaches over the next two words.
 NEGATED = Transducer({(s, "negation"): (2, 1.0) for s in range(3)} | {(s, x): (s - 1, 0.5 if x in MATCHES else 1.0)
@@ -90,7 +97,8 @@ class Reader:
 
     def __init__(self, stems: dict[str, float]):
         self.stems, self.kinds = stems, {}
-        self.listed = {w: kind for kind, words in WORDS.items() for w in words.split()}
+        self.listed = {verb + ending: "threat" for verbs, endings in THREATS for verb in verbs.split() for ending in endings.split(" ")}
+        self.listed |= {w: kind for kind, words in WORDS.items() for w in words.split()}
         self.threat = max(stems.values(), default=1.0)
 
     def kind(self, word: str) -> tuple[str, float]:
@@ -102,6 +110,10 @@ class Reader:
         weight = max((self.stems.get(word[:k], 0.0) for k in STEMS), default=0.0)
         return ("insult", weight) if weight else ("plain", 0.0)
 
+    @staticmethod
+    def _names_target(ahead: list[str]) -> bool:
+        return "target" in ahead and "end" not in ahead[:ahead.index("target")]
+
     def read(self, text: str | None) -> tuple[float, float, float, float]:
         """Sum and maximum of the clause weights, matched clauses, and words of a text."""
         words = WORD.findall((text or "").lower())
@@ -124,6 +136,8 @@ class Reader:
                 symbol, weight = symbols[read_to]
                 if symbol == "end":
                     break
+                if symbol == "threat" and self._names_target([s for s, _ in symbols[read_to + 1:read_to + 3]]):
+                    symbol = "attack"
                 state, factor = GRAMMAR.step(state, symbol)
                 total += weight * factor
             read_to += 1

@@ -35,6 +35,34 @@ def test_toxicity_learns_stems_and_weighs_clauses(spark):
     assert toxicity.score_documents(docs, unlearned).agg(F.max("score")).first()[0] < 1e-6
 
 
+@pytest.mark.parametrize("text", ["I will kill you", "he kills you", "killing you is easy", "ich töte dich", "je tuerai ton chien", "te mataré"])
+def test_inflected_threats_count(text):
+    reader = toxicity.Reader({"zorp": 4.0})
+    assert reader.read(text)[0] == 4.0
+    assert reader.read("weeds: kill the roots early")[0] == pytest.approx(0.8)
+
+
+def test_clauses_equal_a_plain_reading():
+    rng, reader = random.Random(2), toxicity.Reader({"zorp": 4.0, "blick": 3.0})
+    words = {"zorps": "insult", "blicken": "insult", "hurts": "threat", "you": "target", "never": "negation", "said": "report", "tree": "", "sun": ""}
+    for _ in range(400):
+        clauses = [rng.choices(list(words), k=rng.randint(0, 9)) for _ in range(rng.randint(1, 4))]
+        want = []
+        for clause in clauses:
+            kinds, total = [words[w] for w in clause], 0.0
+            for k, kind in enumerate(kinds):
+                if kind == "insult":
+                    weight = (4.0 if clause[k] == "zorps" else 3.0) * (1.5 if "target" in kinds[:k] else 1)
+                elif kind == "threat":
+                    weight = 4.0 * (1 if "target" in kinds[:k + 3] else 0.2)
+                else:
+                    continue
+                total += weight * (0.5 if "negation" in kinds[max(0, k - 2):k] else 1) * (0.5 if "report" in kinds[:k] else 1)
+            want.append(total)
+        got = reader.read(". ".join(" ".join(c) for c in clauses))
+        assert got == pytest.approx((sum(want), max(want), sum(w > 0 for w in want), sum(map(len, clauses)) + len(clauses) - 1))
+
+
 def test_raking_meets_the_targets(spark):
     cells = spark.createDataFrame([("a", "x", 60), ("a", "y", 10), ("b", "x", 20), ("b", "y", 10)], "source string, lang string, tokens long")
     share = lambda name, values: spark.createDataFrame(list(values.items()), f"{name} string, share double")

@@ -15,22 +15,13 @@ from ..functions.labels import label_key
 BROADCAST_MAX_ROWS = 100_000
 
 
-_proven: dict[tuple[str, int, int], bool] = {}
-
-
 def bounded(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """`df` with a broadcast hint if it holds at most `max_rows` rows.
 
-    The row count is checked with a capped count; the verdict is remembered
-    per plan for the life of the Spark application, so a report that joins the
-    same list several times checks it once.
+    The row count is checked with a capped count on every call, so a list that
+    has grown since is no longer broadcast.
     """
-    key = (df.sparkSession.sparkContext.applicationId, df.semanticHash(), max_rows)
-    small = _proven.get(key)
-    if small is None:
-        small = df.limit(max_rows + 1).count() <= max_rows
-        _proven[key] = small
-    return F.broadcast(df) if small else df
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
 
 
 def product_lookup(products: DataFrame) -> DataFrame:

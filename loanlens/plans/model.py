@@ -31,6 +31,10 @@ FEATURES = (
     "dpd_change", "max_dpd_so_far", "months_seen", "gap_months", "paid_ratio", "npa_before",
 )
 
+SCORES = "loan_id string, year_month string, npa_probability double"
+QUALITY = """auc double, prior_dpd_auc double, mean_score double, entry_rate double, holdout_examples bigint,
+    training_examples bigint, holdout_from string"""
+
 
 @dataclass
 class EntryModel:
@@ -74,6 +78,10 @@ def loan_month_features(history: DataFrame) -> DataFrame:
 
 
 def npa_entry_model(history: DataFrame, holdout_months: int = 3, max_iter: int = 100) -> EntryModel:
+    """Train on all but the last `holdout_months`, measure on those and score every performing loan.
+
+    Without any earlier transition there is nothing to learn from, and no loan is scored.
+    """
     feats = written(loan_month_features(history), "npa_entry_features")
     months = [r[0] for r in history.select("year_month").distinct().orderBy(F.col("year_month").desc()).limit(holdout_months).collect()]
     cutoff = min(months) if months else None
@@ -82,6 +90,9 @@ def npa_entry_model(history: DataFrame, holdout_months: int = 3, max_iter: int =
     )
     train = examples.filter(F.col("next_month") < F.lit(cutoff))
     held = examples.filter(F.col("next_month") >= F.lit(cutoff))
+    if train.isEmpty():
+        spark = history.sparkSession
+        return EntryModel(spark.createDataFrame([], SCORES), spark.createDataFrame([(None,) * 4 + (held.count(), 0, cutoff)], QUALITY))
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="raw_features")
     scaler = StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True)
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=max_iter, regParam=1e-4)

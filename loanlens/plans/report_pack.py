@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 import os
+import time
+import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.reference import bounded
 from ..operators.star import Star
 from . import agents, buckets, collections, delinquency, early_warning, rollrates
 
+RUNS = "folder string, at long"
+
 
 def book_of(star: Star) -> DataFrame:
     """The fact with each loan's product name and due date, as the book reports read it."""
@@ -43,16 +47,18 @@ def book_reports(star: Star) -> dict[str, DataFrame]:
 
 
 def publish(star: Star, history: DataFrame, root: str) -> DataFrame:
-    """Write each report to `root`/<its name>, replacing the last run's; one row per report with its row count.
+    """Write each report as a table of a new run; one row per report with its row count.
 
-    The history is shuffled once: the roll-rate summary and matrix are
+    A run's reports are published together once all are written, so readers
+    never see reports of two runs, whenever a run stops. `published_report`
+    reads them. The history is shuffled once: the roll-rate summary and matrix are
     aggregated from the written movements.
     """
-    spark, counts = history.sparkSession, []
+    spark, counts, folder = history.sparkSession, [], os.path.join(root, uuid.uuid4().hex)
 
     def write(name: str, report: DataFrame) -> DataFrame:
-        path = os.path.join(root, name)
-        report.write.mode("overwrite").parquet(path)
+        path = os.path.join(folder, name)
+        report.write.parquet(path)
         table = spark.read.schema(report.schema).parquet(path)
         counts.append((name, table.count()))
         return table
@@ -62,4 +68,11 @@ def publish(star: Star, history: DataFrame, root: str) -> DataFrame:
     movements = write("roll_rate_movements", rollrates.roll_rate_movements(history))
     write("roll_rate_summary", rollrates.summary_of(movements))
     write("roll_rate_matrix", rollrates.matrix_of(movements))
+    spark.createDataFrame([(folder, time.time_ns())], RUNS).coalesce(1).write.mode("append").parquet(os.path.join(root, "runs"))
     return spark.createDataFrame(counts, "report_name string, row_count bigint")
+
+
+def published_report(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """A report of the last complete run under `root`."""
+    last = spark.read.schema(RUNS).parquet(os.path.join(root, "runs")).orderBy(F.desc("at")).first()
+    return spark.read.parquet(os.path.join(last.folder, name))

@@ -20,6 +20,7 @@ REPORTS = [
     "cure_rate_by_branch", "first_npa_month", "portfolio_kpis_by_month", "vintage_curve", "loan_state_as_of",
     "validate_loan_book", "dq_summary", "dq_bucket_mix", "history_integrity", "late_snapshot_arrivals",
     "star_integrity", "table_row_counts", "bucket_mix_projection", "approx_dpd_quantiles_by_product",
+    "npa_entry_model", "provision_backtest", "delinquency_as_reported",
 ]
 
 

@@ -87,6 +87,7 @@ def test_npa_entry_model_ranks_and_scores(spark, tables):
     fitted = npa_entry_model(history)
     q = fitted.quality.first()
     assert q.auc >= q.prior_dpd_auc - 0.01
+    assert abs(q.mean_score - q.entry_rate) < 0.02
     scores = fitted.scores
     bounds = scores.agg(F.min("npa_probability"), F.max("npa_probability")).first()
     assert 0 <= bounds[0] and bounds[1] <= 1

@@ -8,7 +8,9 @@ from decimal import Decimal
 import pytest
 
 from loanlens import jobs, workspace
-from loanlens.plans import provision, rollrates, schedule, snapshots
+from loanlens.operators import star
+from loanlens.plans import provision, report_pack, rollrates, schedule, snapshots
+from loanlens.sources.tables import LoanTables
 
 from . import books
 from .compare import assert_same_rows
@@ -89,12 +91,32 @@ def test_reconciliation(spark):
     ]
 
 
+def test_a_stopped_report_run_leaves_the_last_one_readable(spark, tmp_path, monkeypatch):
+    star_, history = report_star(spark)
+    report_pack.publish(star_, history, str(tmp_path))
+    before = report_pack.published_report(spark, str(tmp_path), "dpd_bucket_summary").collect()
+
+    def stop(movements):
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(rollrates, "summary_of", stop)
+    with pytest.raises(RuntimeError):
+        report_pack.publish(star_, history.limit(0), str(tmp_path))
+    assert report_pack.published_report(spark, str(tmp_path), "dpd_bucket_summary").collect() == before
+    assert report_pack.published_report(spark, str(tmp_path), "roll_rate_movements").count() > 0
+
+
+def report_star(spark):
+    tables = LoanTables(spark, data_dir("sf0.001"))
+    return star.build_star(spark, tables.book, tables.products, tables.branches), tables.history
+
+
 def test_report_pack_replaces_equal_tables(spark):
     folder = data_dir("sf0.001")
     first = {r.report_name: r.row_count for r in jobs.publish_report_pack(spark, folder).collect()}
     assert len(first) == 20
     assert {r.report_name: r.row_count for r in jobs.publish_report_pack(spark, folder).collect()} == first
     for name in first:
-        table = spark.read.parquet(f"{workspace.table_path(spark, folder, 'reports')}/{name}").collect()
+        table = report_pack.published_report(spark, workspace.table_path(spark, folder, "reports"), name).collect()
         assert len(table) == first[name]
         assert_same_rows(table, getattr(jobs, name)(spark, folder).collect(), name)

@@ -1,6 +1,7 @@
 """Mix a corpus to target shares by iterative proportional fitting.
 
-Tokens are summed per cell (source, language and topic). The cell weights are
+Tokens are summed per cell (source, language and topic; topics are found from
+the words of the texts unless a column names them). The cell weights are
 scaled to each dimension's target shares in turn until all of them hold, and
 then to a token budget. A document's rate is how often it is expected in the
 mixture: whole copies, and one more drawn with the rest as its probability.
@@ -25,16 +26,36 @@ SEED = 17
 #: Cells up to this number are broadcast to the documents; more are joined by a shuffle.
 BROADCAST_CELLS = 50_000
 
-#: Topics by the first phrase that a text contains.
-TOPICS = {"licensing": "icense", "web and contact": "http", "mail": "@", "tables": " | "}
+#: Words that name topics: so many, and each in at most this share of its language's documents.
+TOPICS, MOST_COMMON = 64, 0.05
+GENERAL = "general"
 
 
-def topic_of(text: str) -> Column:
-    """Topic of a text by its first matching phrase in TOPICS; null texts are `general`."""
-    topic = F.lit("general")
-    for name, phrase in reversed(TOPICS.items()):
-        topic = F.when(F.contains(F.col(text), F.lit(phrase)), F.lit(name)).otherwise(topic)
-    return topic
+def words_in(text: str) -> Column:
+    """Distinct words of four letters or more, in lower case."""
+    return F.array_distinct(F.regexp_extract_all(F.lower(F.coalesce(F.col(text), F.lit(""))), F.lit(r"\p{L}{4,}"), F.lit(0)))
+
+
+def topic_words(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", topics: int = TOPICS, most_common: float = MOST_COMMON) -> list[str]:
+    """The words by which the corpus divides into topics, rarest first.
+
+    These are the words in the most documents, without those that are common
+    in the language that uses them most: they are its grammar. Ties go to the
+    first in the alphabet. Small corpora may have none.
+    """
+    lang = F.coalesce(F.col(f"`{lang_col}`").cast("string"), F.lit("")) if lang_col in docs.columns else F.lit("")
+    texts = docs.select(lang.alias("lang"), words_in(text_col).alias("words"))
+    sizes = texts.groupBy("lang").agg(F.count(F.lit(1)).alias("documents"))
+    uses = texts.select("lang", F.explode("words").alias("word")).groupBy("lang", "word").agg(F.count(F.lit(1)).alias("n"))
+    shares = uses.join(sizes, "lang").groupBy("word").agg(F.sum("n").alias("n"), F.max_by(F.col("n") / F.col("documents"), F.struct("n", "lang")).alias("share"))
+    chosen = shares.filter((F.col("n") > 1) & (F.col("share") <= most_common)).orderBy(F.desc("n"), "word").limit(topics)
+    return [r.word for r in reversed(chosen.collect())]
+
+
+def topic_of(text: str, topics: Sequence[str]) -> Column:
+    """The rarest of the `topics` words that a text has; texts with none are `general`."""
+    found = F.array_intersect(F.array(*map(F.lit, topics)).cast("array<string>"), words_in(text))
+    return F.coalesce(F.get(found, F.lit(0)), F.lit(GENERAL))
 
 
 def present_shares(cells: DataFrame, dimension: str, flattening: float = FLATTENING) -> DataFrame:
@@ -81,7 +102,10 @@ def sampling_rates(docs: DataFrame, text_col: str = "text", targets: Mapping[str
     so a small cell with a large weight leaves the rates of the others alone.
     """
     tagged = docs.withColumn("_tokens", F.regexp_count(F.coalesce(F.col(text_col), F.lit("")), F.lit(r"\S+")))
-    keys = {d: F.coalesce(F.col(f"`{d}`").cast("string"), F.lit("")) if d in docs.columns else topic_of(text_col) for d in dimensions}
+    absent = {d: F.lit("") for d in dimensions if d not in docs.columns}
+    if "topic" in absent:
+        absent["topic"] = topic_of(text_col, topic_words(docs, text_col))
+    keys = {d: absent[d] if d in absent else F.coalesce(F.col(f"`{d}`").cast("string"), F.lit("")) for d in dimensions}
     tagged = tagged.withColumns({f"_{d}": key for d, key in keys.items()})
     cells = written(tagged.groupBy(*(F.col(f"_{d}").alias(d) for d in dimensions)).agg(F.sum("_tokens").alias("tokens")), "token_cells")
     fitted = rake(cells, targets or {d: present_shares(cells, d) for d in dimensions})

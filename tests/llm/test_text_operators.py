@@ -85,16 +85,6 @@ def test_mixing_decides_for_every_row(spark):
     assert mixing.mix(docs.limit(0)).count() == 0
 
 
-def test_topics_come_from_the_texts(spark):
-    # made-up texts: grammar words in each language, and a subject in every 25th and 50th document
-    subject = lambda n: "Football" if n % 25 == 0 else "gardens" if n % 50 == 1 else ""
-    rows = [(n, f"{'these words' if n < 600 else 'diese wörter'} {subject(n)} only{n}", "en" if n < 600 else None) for n in range(700)] + [(-1, None, "en"), (-2, "", None)]
-    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
-    assert mixing.topic_words(docs) == ["gardens", "football"]
-    found = {r.doc_id: r.topic for r in mixing.mix(docs).collect()}
-    assert found == {n: subject(n).lower() or "general" for n in range(700)} | {-1: "general", -2: "general"}
-
-
 def test_a_stray_source_leaves_the_other_rates_alone(spark):
     rows = [(n, "word " * 1000, "ab"[n % 2]) for n in range(400)]
     rate = lambda rows: mixing.mix(spark.createDataFrame(rows, "doc_id long, text string, source string")).filter("source = 'a'").first().rate

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from ..functions import ladder
 from ..functions.periods import months_between_labels
+from ..operators.spread import spread_by
 from ..workspace import written
 
 FEATURES = (
@@ -51,7 +52,7 @@ def loan_month_features(history: DataFrame) -> DataFrame:
     dpd = F.col("dpd").cast("double")
     paid = F.col("amount_paid") / F.col("emi_amount")
     f = (
-        history.select("loan_id", "year_month", "dpd", "amount_paid", "emi_amount")
+        spread_by(history.select("loan_id", "year_month", "dpd", "amount_paid", "emi_amount"), "loan_id")
         .withColumn("_prev_month", F.lag("year_month").over(w))
         .withColumn("_prev_dpd", F.lag("dpd").over(w))
         .withColumn("next_month", F.lead("year_month").over(w))
@@ -113,7 +114,6 @@ def npa_entry_model(history: DataFrame, holdout_months: int = 3, max_iter: int =
         F.lit(auc).alias("auc"), F.lit(base_auc).alias("prior_dpd_auc"), "mean_score", "entry_rate",
         "holdout_examples", F.lit(train.count()).alias("training_examples"), F.lit(cutoff).alias("holdout_from"),
     )
-    latest_w = Window.partitionBy("loan_id").orderBy(F.col("year_month").desc())
-    latest = feats.withColumn("_r", F.row_number().over(latest_w)).filter((F.col("_r") == 1) & F.col("dpd").between(0, 90)).drop("_r")
+    latest = feats.filter(F.col("next_month").isNull() & F.col("dpd").between(0, 90))
     scores = score(latest).select("loan_id", "year_month", "npa_probability")
     return EntryModel(scores, quality)

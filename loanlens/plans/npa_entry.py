@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ..functions import ladder
 from ..functions.exact import mean, money, pct
 from ..functions.periods import months_between_labels, year_month
+from ..operators.spread import spread_by
 
 LINES = ("opening", "new", "returned", "upgraded", "closed", "written_off", "closing")
 
@@ -67,6 +68,7 @@ def npa_movement_statement(history: DataFrame) -> DataFrame:
     months = Window.partitionBy("loan_id").orderBy("year_month")
     gone = F.coalesce(F.col("loan_status").isin("Closed", "Written-Off"), F.lit(False))
     amount = F.first("loan_amount", ignorenulls=True).over(months.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    history = spread_by(history.select("loan_id", "year_month", "loan_status", "dpd", "loan_amount"), "loan_id")
     loans = history.select("loan_id", "year_month", "loan_status", (ladder.is_npa("dpd") & ~gone).alias("inside"), F.coalesce(money(amount), F.lit(0)).alias("amount"))
     earlier = months.rowsBetween(Window.unboundedPreceding, -1)
     moves = loans.withColumns({"was": F.lag("inside", 1, False).over(months), "ever": F.coalesce(F.max("inside").over(earlier), F.lit(False))})

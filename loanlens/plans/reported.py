@@ -10,6 +10,7 @@ from ..functions.exact import money, pct
 from ..functions.periods import months_between_labels, year_month
 from ..operators.history import SNAPSHOT_COLUMNS
 from ..operators.latest import latest_versions
+from ..operators.spread import spread_by
 from ..operators.staging import without_nan
 
 
@@ -24,7 +25,7 @@ def delinquency_as_reported(loan_months: DataFrame) -> DataFrame:
     seen = F.greatest(months_between_labels(year_month("loaded_at"), "year_month"), F.lit(1))
     loads = without_nan(loan_months.select(*SNAPSHOT_COLUMNS)).withColumn("year_month", year_month("due_date")).withColumn("months_after", seen)
     # one exchange serves the versions per month end and the changes between them
-    loads = latest_versions(loads.repartition("loan_id", "year_month"), ["loan_id", "year_month", "months_after"], "loaded_at").latest
+    loads = latest_versions(spread_by(loads, "loan_id", "year_month"), ["loan_id", "year_month", "months_after"], "loaded_at").latest
     counts = ~F.col("_conflict") & F.col("dpd").isNotNull()
     late = counts & ladder.is_delinquent("dpd")
     figures = {"loan_months": counts.cast("long"), "delinquent": late.cast("long"),

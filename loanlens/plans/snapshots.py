@@ -10,6 +10,7 @@ from ..functions.exact import as_double, money, money_sum, nan_to_null, pct
 from ..functions.labels import canonical_status, label_key
 from ..functions.periods import micros_since_epoch, months_between_labels, year_month
 from ..operators.reference import bounded, product_lookup
+from ..operators.spread import spread_by
 from ..operators.staging import without_nan
 
 CALENDAR_START, CALENDAR_END = "2022-01-01", "2024-12-31"
@@ -216,7 +217,7 @@ def delinquency_episodes(history: DataFrame) -> DataFrame:
     """
     months = Window.partitionBy("loan_id").orderBy("year_month")
     return (
-        history.select("loan_id", "year_month", "dpd")
+        spread_by(history.select("loan_id", "year_month", "dpd"), "loan_id")
         .withColumn("_months_paid_up", F.count_if(F.col("dpd") <= 0).over(months))
         .withColumn("_followed", F.lead(F.lit(True), 1, False).over(months))
         .filter(ladder.is_delinquent("dpd"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions.exact import money
 from ..functions.periods import month_start
+from ..operators.spread import spread_by
 
 
 def payment_waterfall(history: DataFrame) -> DataFrame:
@@ -20,7 +21,8 @@ def payment_waterfall(history: DataFrame) -> DataFrame:
     """
     so_far = Window.partitionBy("loan_id").orderBy("year_month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     total = lambda c: F.sum(F.coalesce(money(c), F.lit(0))).over(so_far)
-    months = history.select("loan_id", "year_month", "due_date", "dpd", total("emi_amount").alias("_due"), total("amount_paid").alias("_paid"))
+    loans = spread_by(history.select("loan_id", "year_month", "due_date", "dpd", "emi_amount", "amount_paid"), "loan_id")
+    months = loans.select("loan_id", "year_month", "due_date", "dpd", total("emi_amount").alias("_due"), total("amount_paid").alias("_paid"))
     instalments = F.collect_list(F.struct("_due", "due_date")).over(so_far)
     oldest = F.expr("get(filter(_instalments, i -> i._due > _paid), 0).due_date")
     return (

@@ -3,7 +3,7 @@
 Each month of a loan but its first is paired with the previous month present
 in the history, gaps included, and the move between their DPD buckets is
 classified. The window is partitioned by loan, so work spreads over loans and
-no customer or branch concentrates it.
+no customer or branch concentrates it, and a larger history gets more tasks.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.ladder import bucket_rank, dpd_bucket
+from .spread import spread_by
 
 MOVEMENTS = ("New NPA", "Cured", "Stable", "Rolled")
 
@@ -37,7 +38,7 @@ def bucket_transitions(history: DataFrame, keep: tuple[str, ...] = ()) -> DataFr
     w = Window.partitionBy("loan_id").orderBy("year_month")
     cols = ["loan_id", "year_month", "dpd", "loan_amount", *[c for c in keep if c not in ("loan_id", "year_month", "dpd", "loan_amount")]]
     paired = (
-        history.select(*cols)
+        spread_by(history.select(*cols), "loan_id")
         .withColumn("prior_year_month", F.lag("year_month").over(w))
         .withColumn("prior_dpd", F.lag("dpd").over(w))
         .filter(F.col("prior_year_month").isNotNull())

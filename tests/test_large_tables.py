@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from loanlens import workspace
 from loanlens.operators import history, spread
+from loanlens.operators.transitions import bucket_transitions
 from loanlens.plans import model
 from loanlens.sources import schemas
 
@@ -40,3 +41,9 @@ def test_staging_and_features_get_more_tasks_with_more_rows(spark, small_tasks):
     assert staged.count() == 120
     assert staged.select(F.input_file_name()).distinct().count() >= 12
     assert "hashpartitioning(loan_id" in plan_of(model.loan_month_features(staged)) and ", 12), REPARTITION_BY_NUM" in plan_of(model.loan_month_features(staged))
+
+
+def test_transitions_get_more_tasks_with_more_rows(spark, small_tasks):
+    moves = bucket_transitions(snapshots(spark).withColumn("year_month", F.date_format("due_date", "yyyy-MM")))
+    assert moves.count() == 60
+    assert ", 12), REPARTITION_BY_NUM" in plan_of(moves)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from loanlens import workspace
 from loanlens.operators import history, spread
+from loanlens.operators.latest import latest_versions
 from loanlens.operators.transitions import bucket_transitions
 from loanlens.plans import model
 from loanlens.sources import schemas
@@ -47,3 +48,11 @@ def test_transitions_get_more_tasks_with_more_rows(spark, small_tasks):
     moves = bucket_transitions(snapshots(spark).withColumn("year_month", F.date_format("due_date", "yyyy-MM")))
     assert moves.count() == 60
     assert ", 12), REPARTITION_BY_NUM" in plan_of(moves)
+
+
+def test_latest_versions_need_one_exchange_and_no_hash_table(spark):
+    rows = spark.createDataFrame([("a", 1, "x"), ("a", 2, "y"), ("a", 2, "y"), ("b", 1, None), ("b", 1, None), ("b", 1, "z"), ("c", None, "n")], "k string, t int, v string")
+    latest = latest_versions(rows, ["k"], "t").latest
+    assert sorted(map(tuple, latest.collect()), key=str) == [("a", 2, "y", False), ("b", 1, "z", True), ("b", 1, None, True)]
+    plan = plan_of(latest).partition("Initial Plan")[2] or plan_of(latest)
+    assert plan.count("Exchange") == 1 and plan.count("Sort [") == 1 and "Aggregate" not in plan

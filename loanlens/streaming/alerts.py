@@ -74,7 +74,7 @@ def _arrivals_path(root: str) -> str:
     return os.path.join(root, "arrivals_by_day")
 
 
-def start_npa_alerts(spark: SparkSession, source: str, root: str, files_per_batch: int | None = 1, available_now: bool = True):
+def start_npa_alerts(spark: SparkSession, source: str, root: str, files_per_batch: int | None = None, available_now: bool = True):
     return start_batches(snapshot_stream(spark, source, files_per_batch), os.path.join(root, "_checkpoint_npa_alerts"), available_now,
                          lambda batch, batch_id: write_batch(npa_alerts(batch), _alerts_path(root), batch_id))
 
@@ -83,7 +83,7 @@ def read_npa_alerts(spark: SparkSession, root: str) -> DataFrame:
     return _first_alerts(read_batches(spark, _alerts_path(root), ALERT_SCHEMA))
 
 
-def start_arrivals_by_day(spark: SparkSession, source: str, root: str, files_per_batch: int | None = 1, available_now: bool = True):
+def start_arrivals_by_day(spark: SparkSession, source: str, root: str, files_per_batch: int | None = None, available_now: bool = True):
     return start_batches(snapshot_stream(spark, source, files_per_batch), os.path.join(root, "_checkpoint_arrivals"), available_now,
                          lambda batch, batch_id: write_batch(arrivals_by_day(batch), _arrivals_path(root), batch_id))
 

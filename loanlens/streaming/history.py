@@ -22,12 +22,18 @@ from ..operators.history import SNAPSHOT_COLUMNS, latest_snapshots, stage_histor
 from ..sources import schemas
 
 
+#: Most bytes of arrived files that one micro-batch takes. Large arrivals in many files then need few batches.
+BATCH_BYTES = 512 * 1024**2
+
+
 def snapshot_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
-    """The snapshot files under `source` as a stream, read with the declared schema."""
+    """The snapshot files under `source` as a stream, read with the declared schema.
+
+    A micro-batch takes `files_per_batch` files, or up to `BATCH_BYTES` of them if that is None.
+    """
     reader = spark.readStream.schema(schemas.LOAN_MONTHS)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(source)
+    bound = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", BATCH_BYTES)
+    return reader.option(*bound).parquet(source)
 
 
 def start_batches(stream: DataFrame, checkpoint: str, available_now: bool, apply: Callable[[DataFrame, int], None]):
@@ -68,7 +74,7 @@ def read_history(spark: SparkSession, root: str, products: DataFrame) -> DataFra
     return stage_history(_latest(read_batches(spark, _path(root), schemas.LOAN_MONTHS)), products).accepted
 
 
-def start_history_stream(spark: SparkSession, source: str, root: str, files_per_batch: int | None = 1, available_now: bool = True):
+def start_history_stream(spark: SparkSession, source: str, root: str, files_per_batch: int | None = None, available_now: bool = True):
     """Start the stream that maintains the history under `root`."""
     return start_batches(snapshot_stream(spark, source, files_per_batch), os.path.join(root, "_checkpoint"), available_now,
                          lambda batch, batch_id: apply_batch(batch, batch_id, root))

@@ -13,6 +13,7 @@ from loanlens.operators.latest import latest_versions
 from loanlens.operators.transitions import bucket_transitions
 from loanlens.plans import model
 from loanlens.sources import schemas
+from loanlens.streaming.history import snapshot_stream, start_batches
 
 
 @pytest.fixture
@@ -56,3 +57,11 @@ def test_latest_versions_need_one_exchange_and_no_hash_table(spark):
     assert sorted(map(tuple, latest.collect()), key=str) == [("a", 2, "y", False), ("b", 1, "z", True), ("b", 1, None, True)]
     plan = plan_of(latest).partition("Initial Plan")[2] or plan_of(latest)
     assert plan.count("Exchange") == 1 and plan.count("Sort [") == 1 and "Aggregate" not in plan
+
+
+def test_many_small_files_share_a_micro_batch(spark):
+    source, root = workspace.scratch_path(spark, "arrivals"), workspace.scratch_path(spark, "stream")
+    snapshots(spark).repartition(7).write.parquet(source)
+    seen = []
+    start_batches(snapshot_stream(spark, source), root, True, lambda batch, number: seen.append(batch.count())).awaitTermination()
+    assert seen == [120]

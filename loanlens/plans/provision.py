@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from ..functions import ladder
 from ..functions.exact import as_double, money_sum, money_sum_or_zero
 from ..functions.periods import months_between_labels
+from ..operators.spread import spread_by
 from ..operators.transitions import bucket_transitions
 from .rollrates import shares_of_moves, transition_matrix
 
@@ -69,7 +70,8 @@ def backtest(spark: SparkSession, history: DataFrame, months: int = 12) -> DataF
     """
     month = months_between_labels("year_month", F.lit("1970-01"))
     loan = Window.partitionBy("loan_id")
-    followed = history.select("loan_id", "year_month", "dpd", "loan_status", "loan_amount", month.alias("month")).select(
+    months_of_loans = history.select("loan_id", "year_month", "dpd", "loan_status", "loan_amount", month.alias("month"))
+    followed = spread_by(months_of_loans, "loan_id").select(
         "*", F.max("month").over(loan).alias("last_month"),
         F.max(ladder.is_npa("dpd")).over(loan.orderBy("month").rangeBetween(1, months)).alias("defaults"))
     defaults = F.coalesce("defaults", F.lit(False))

@@ -11,7 +11,7 @@ from loanlens import workspace
 from loanlens.operators import history, spread
 from loanlens.operators.latest import latest_versions
 from loanlens.operators.transitions import bucket_transitions
-from loanlens.plans import model
+from loanlens.plans import model, provision
 from loanlens.sources import schemas
 from loanlens.streaming.history import snapshot_stream, start_batches
 
@@ -65,3 +65,8 @@ def test_many_small_files_share_a_micro_batch(spark):
     seen = []
     start_batches(snapshot_stream(spark, source), root, True, lambda batch, number: seen.append(batch.count())).awaitTermination()
     assert seen == [120]
+
+
+def test_backtest_windows_get_more_tasks_with_more_rows(spark, small_tasks):
+    months = snapshots(spark).withColumn("year_month", F.date_format("due_date", "yyyy-MM"))
+    assert ", 12), REPARTITION_BY_NUM" in plan_of(provision.backtest(spark, months))

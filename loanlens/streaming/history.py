@@ -71,7 +71,7 @@ def apply_batch(batch: DataFrame, batch_id: int, root: str) -> None:
 
 def read_history(spark: SparkSession, root: str, products: DataFrame) -> DataFrame:
     """Accepted loan-months of the maintained history, in history column order."""
-    return stage_history(_latest(read_batches(spark, _path(root), schemas.LOAN_MONTHS)), products).accepted
+    return stage_history(read_batches(spark, _path(root), schemas.LOAN_MONTHS), products).accepted
 
 
 def start_history_stream(spark: SparkSession, source: str, root: str, files_per_batch: int | None = None, available_now: bool = True):

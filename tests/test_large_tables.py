@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from loanlens import workspace
+from loanlens import batches, workspace
 from loanlens.operators import history, spread
 from loanlens.operators.latest import latest_versions
 from loanlens.operators.transitions import bucket_transitions
@@ -59,14 +59,24 @@ def test_latest_versions_need_one_exchange_and_no_hash_table(spark):
     assert plan.count("Exchange") == 1 and plan.count("Sort [") == 1 and "Aggregate" not in plan
 
 
+def test_backtest_windows_get_more_tasks_with_more_rows(spark, small_tasks):
+    months = snapshots(spark).withColumn("year_month", F.date_format("due_date", "yyyy-MM"))
+    assert ", 12), REPARTITION_BY_NUM" in plan_of(provision.backtest(spark, months))
+
+
+def test_batches_are_not_gathered_by_number(spark):
+    path = workspace.scratch_path(spark, "batches")
+    schema = spark.range(0).schema
+    for k in range(2):
+        batches.write_batch(spark.range(5), path, k)
+    rows = batches.read_batches(spark, path, schema)
+    assert rows.count() == 10
+    assert "BroadcastHashJoin" in plan_of(rows) and "SortMergeJoin" not in plan_of(rows)
+
+
 def test_many_small_files_share_a_micro_batch(spark):
     source, root = workspace.scratch_path(spark, "arrivals"), workspace.scratch_path(spark, "stream")
     snapshots(spark).repartition(7).write.parquet(source)
     seen = []
     start_batches(snapshot_stream(spark, source), root, True, lambda batch, number: seen.append(batch.count())).awaitTermination()
     assert seen == [120]
-
-
-def test_backtest_windows_get_more_tasks_with_more_rows(spark, small_tasks):
-    months = snapshots(spark).withColumn("year_month", F.date_format("due_date", "yyyy-MM"))
-    assert ", 12), REPARTITION_BY_NUM" in plan_of(provision.backtest(spark, months))
